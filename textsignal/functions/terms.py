@@ -28,7 +28,7 @@ def char_ngrams(text: Column, n: int = 3) -> Column:
     A shorter text is its own only window, and the empty text has none. One look-ahead scan keeps
     the cost linear, whereas a ``substring`` per position walks the text from its start each time.
     """
-    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{n}}}|\A.+))"), 1)
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{n}}}|\A.+))."), 1)
 
 
 def bucket(term: Column, width: int | Column) -> Column:

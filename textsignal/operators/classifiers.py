@@ -3,8 +3,6 @@
 The fits read their examples more than once, so callers keep them ``persisted``.
 """
 
-import math
-
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame
@@ -33,16 +31,19 @@ def labeled_features(rows: DataFrame, width: int, label: str = "label") -> DataF
     )
 
 
-def fit_logistic(
-    examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS
-) -> LinearModel:
+def count_examples(examples: DataFrame) -> int:
+    """Count training examples, and refuse them if any label is not a class."""
+    n_examples, n_valid = examples.agg(F.count("*"), F.count_if(F.col("label").isin(*CLASSES))).first()
+    if n_valid < n_examples:
+        raise ValueError(f"{n_examples - n_valid} training labels are not among {CLASSES}")
+    return n_examples
+
+
+def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """Fit multinomial logistic regression without intercept or penalty."""
-    n_examples = _count_examples(examples)
-    if n_examples == 0:
-        return LinearModel(np.zeros((len(CLASSES), width)))
+    rows = _estimator_input(examples, count_examples(examples), width, last_label=max(CLASSES))
     estimator = LogisticRegression(family="multinomial", fitIntercept=False, maxIter=max_iterations)
-    fitted = estimator.fit(_estimator_input(examples, n_examples, width))
-    return LinearModel(fitted.coefficientMatrix.toArray())
+    return LinearModel(estimator.fit(rows).coefficientMatrix.toArray())
 
 
 def fit_svm(
@@ -52,10 +53,7 @@ def fit_svm(
 
     Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights.
     """
-    n_examples = _count_examples(examples)
-    if n_examples == 0:
-        return LinearModel(np.zeros((len(CLASSES), width)))
-    rows = _estimator_input(examples, n_examples, width)
+    n_examples = count_examples(examples)
 
     def fit_class(class_no: int) -> np.ndarray:
         estimator = LinearSVC(
@@ -65,30 +63,22 @@ def fit_svm(
             fitIntercept=False,
             maxIter=max_iterations,
         )
-        is_member = (F.col("label") == class_no).cast("double")
-        return estimator.fit(rows.withColumn("label", is_member)).coefficients.toArray()
+        members = examples.withColumn("label", (F.col("label") == class_no).cast("double"))
+        return estimator.fit(_estimator_input(members, n_examples, width, last_label=1)).coefficients.toArray()
 
     return LinearModel(np.stack(map_concurrently(examples.sparkSession, fit_class, CLASSES)))
 
 
-def _count_examples(examples: DataFrame) -> int:
-    n_examples, n_valid = examples.agg(F.count("*"), F.count_if(F.col("label").isin(*CLASSES))).first()
-    if n_valid < n_examples:
-        raise ValueError(f"{n_examples - n_valid} training labels are not among {CLASSES}")
-    return n_examples
-
-
-def _estimator_input(examples: DataFrame, n_examples: int, width: int) -> DataFrame:
-    """Give ``label`` and ``features``, with one wordless row of the last class added.
+def _estimator_input(examples: DataFrame, n_examples: int, width: int, last_label: int) -> DataFrame:
+    """Give ``label`` and ``features``, with one wordless row of the last label added.
 
-    That row's loss does not depend on the weights. It makes the estimator fit all three classes
-    even if the last is missing, and keep words that it would drop for occurring equally in every row.
+    That row's loss does not depend on the weights. It makes the estimator fit every class even if the
+    last is missing, and keep words that it would drop for occurring equally often in every row.
     """
     wordless = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(float(max(CLASSES))).alias("label"),
-        F.struct(F.array(), F.array()).cast(COUNTS_TYPE).alias("counts"),
+        F.lit(float(last_label)).alias("label"), F.struct(F.array(), F.array()).cast(COUNTS_TYPE).alias("counts")
     )
     rows = examples.select("label", "counts").unionByName(wordless)
-    return rows.coalesce(math.ceil(n_examples / MIN_EXAMPLES_PER_TASK)).select(
+    return rows.coalesce(n_examples // MIN_EXAMPLES_PER_TASK + 1).select(
         "label", as_ml_vector(F.col("counts"), width).alias("features")
     )

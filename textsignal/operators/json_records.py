@@ -81,7 +81,8 @@ def accepted_records(checked: DataFrame) -> DataFrame:
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """Give the other lines that are not blank, with their place, text and ``reason``."""
     refused = checked.where(~F.col("status").isin("accepted", "blank"))
-    return refused.select("file_name", "line_no", "line_text", F.col("status").alias("reason"))
+    readable = F.make_valid_utf8("line_text").alias("line_text")
+    return refused.select("file_name", "line_no", readable, F.col("status").alias("reason"))
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:

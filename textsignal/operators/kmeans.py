@@ -89,7 +89,7 @@ def fit_kmeans(
             .repartition(math.ceil(n_sampled / MIN_ROWS_PER_TASK))
             .withColumn("features", as_ml_vector(counts, width))
         )
-        fits = _converge(blocks, _starting_centres(sample, starts, max_iterations), max_iterations)
+        fits = _converge(blocks, _starting_centres(sample, width, starts, max_iterations), max_iterations)
         for index, start in enumerate(starts):
             while (centres := _refill(texts, terms, fits[index], start.k)) is not None:
                 [fits[index]] = _converge(blocks, [centres], max_iterations)
@@ -133,14 +133,16 @@ def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[
 
 
 def _starting_centres(
-    sample: DataFrame, starts: Sequence[Start], max_iterations: int
+    sample: DataFrame, width: int, starts: Sequence[Start], max_iterations: int
 ) -> list[np.ndarray]:
     def fit(start: Start) -> np.ndarray:
-        estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE)
+        # The block solver fails on fewer than k distinct vectors.
+        estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
         return np.array(estimator.fit(sample.select("features")).clusterCenters())
 
     with persisted(sample):
-        sample.count()
+        if sample.count() == 0:
+            return [np.zeros((1, width)) for _ in starts]
         return map_concurrently(sample.sparkSession, fit, starts)
 
 

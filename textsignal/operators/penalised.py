@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
 from textsignal.functions.vectors import CountMatrix
+from textsignal.operators.classifiers import count_examples
 from textsignal.operators.models import LinearModel
 from textsignal.operators.passes import VectorBlocks, vector_blocks
 
@@ -38,8 +39,10 @@ def fit_penalised(
     examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
 ) -> LinearModel:
     """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights."""
+    origin = np.zeros((len(CLASSES), width))
+    if count_examples(examples) == 0:
+        return LinearModel(origin)
     with vector_blocks(examples.select("label", "counts")) as blocks:
-        origin = np.zeros((len(CLASSES), width))
         return LinearModel(minimize_loss(blocks, origin, penalty, max_iterations).weights)
 
 
