@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.sample_tables import read_rows, write_tables
 from textsignal.jobs import clustering as jobs
 from textsignal.operators import kmeans, passes
-from textsignal.operators.kmeans import Start, continue_kmeans, fit_kmeans
+from textsignal.operators.kmeans import continue_kmeans, fill_clusters, fit_cluster_model, measure_clusters
 from textsignal.operators.models import ClusterModel
 from textsignal.operators.silhouette import silhouettes
 from textsignal.plans import cluster_analysis, clustering, views
@@ -110,13 +110,12 @@ def test_best_of_restarts(spark, data_dir):
     assert [row.attempt for row in rows if row.best] == [cheapest.attempt] * 3
 
 
-@pytest.mark.parametrize("starting_rows", [1, 100])
-def test_fit_started_from_a_sample_converges_on_all_rows(spark, small_tables, starting_rows):
+def test_missing_clusters_are_filled_and_converge(spark, small_tables):
     texts = views.cleaned(spark, small_tables)
-    fits = fit_kmeans(texts, "trigram", [Start(2), Start(3)], starting_rows=starting_rows)
-    assert [len(fit.centres) for fit in fits] == [2, 3]
-    for fit in fits:
-        assert_converged(brute_force.tweet_vectors(small_tables), fit.centres, fit.sizes, fit.costs)
+    filled = fill_clusters(texts, ClusterModel("trigram", np.zeros((1, 2_000))), k=3)
+    [fit] = measure_clusters(texts, [filled])
+    assert len(fit.centres) == 3
+    assert_converged(brute_force.tweet_vectors(small_tables), fit.centres, fit.sizes, fit.costs)
 
 
 @pytest.mark.parametrize(
@@ -124,7 +123,8 @@ def test_fit_started_from_a_sample_converges_on_all_rows(spark, small_tables, st
     [([], []), ([" "] * 4, [4]), (["a b", "b a", "c"], [1, 2]), (["a"] * 3_000 + ["b", " "], [1, 1, 3_000])],
 )
 def test_as_many_clusters_as_distinct_vectors_allow(spark, texts, sizes):
-    [fit] = fit_kmeans(texts_frame(spark, texts), "word", starting_rows=20)
+    rows = texts_frame(spark, texts)
+    [fit] = measure_clusters(rows, [fit_cluster_model(rows, "word")])
     assert sorted(fit.sizes) == sizes
 
 

@@ -132,19 +132,12 @@ def test_arrow_counts_equal_built_in_counts(spark, texts, width):
         return F.array(*(terms.hashed_counts(split(text), width) for split in (terms.char_ngrams, terms.words)))
 
     def arrow(text):
-        return F.array(trigrams.trigram_counts(text, width), vectors.word_counts(text, width))
+        return F.array(trigrams.trigram_vectors(text, width).counts(), vectors.word_vectors(text, width).counts())
 
     expected = [[None, None] if text is None else counts for text, counts in zip(texts, apply(spark, built_in, texts))]
     assert apply(spark, arrow, texts) == expected
 
 
-def test_trigram_codes_spell_their_trigrams(spark):
-    def spelled(text):
-        return F.sort_array(F.transform(trigrams.trigram_code_counts(text).bucket_nos, trigrams.trigram_of_code))
-
-    assert_maps(spark, spelled, {"": [], "a": ["a"], "ab": ["ab"], "aaaa LINK": [" LI", "INK", "LIN", "a L", "aa ", "aaa"]})
-
-
 def test_trigram_counts_refuse_uncleaned_text(spark):
     with pytest.raises(PythonException, match="cleaned text"):
-        apply(spark, lambda text: trigrams.trigram_counts(text, 10), ["café"])
+        apply(spark, lambda text: trigrams.trigram_vectors(text, 10).counts(), ["café"])

@@ -5,24 +5,26 @@ the text and is what the jobs use. Every rule maps null to null.
 """
 
 from collections.abc import Callable, Iterable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textsignal.functions.terms import words
 
-# What the rules match, as Java regular expressions (\s and \w are ASCII only), and the placeholders
-# that they put in. The retweet pattern starts with its literal, so that the look-behind runs only
-# where "rt" occurs.
+# What the rules match, as Java regular expressions (\s and \S are ASCII only), and the placeholders that
+# they put in. Java scans fastest for patterns that start with a literal and for classes that spell out
+# their characters, so they are written that way.
 MENTION = r"@\S+"
-LINK = r"(?:www\.|https?://)\S+"
+LINK_FORMS = (r"www\.\S+", r"https?://\S+")
+LINK = "|".join(LINK_FORMS)
 HASHTAG = r"#(\S+)"
 RETWEET_MARKER = r"rt(?<![\p{L}\p{Nd}_]rt)(?![\p{L}\p{Nd}_])"
-DOT_RUN = r"\.\.+"
-PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+DOT_RUN = r"\.\.\.*"
 WHITESPACE_RUN = r"\s+"
-PUNCTUATION = r"[^\w .$]"
-WORD_LIKE = r"[A-Za-z][\w.]*+"
+PADDING = "".join(map(chr, range(ord(" ") + 1)))
+PUNCTUATION = f"[^{ascii_letters}{digits}_ .$]"
+WORD_LIKE = f"[{ascii_letters}](?>[{ascii_letters}{digits}_.]*)"
 MENTION_PLACEHOLDER = "USER_MENTION"
 LINK_PLACEHOLDER = "LINK"
 
@@ -41,7 +43,9 @@ def mask_mentions(text: Column) -> Column:
 
 def mask_urls(text: Column) -> Column:
     """Replace ``www.``, ``http://`` or ``https://`` and the non-space run after it by ``LINK``."""
-    return F.regexp_replace(text, LINK, LINK_PLACEHOLDER)
+    for form in LINK_FORMS:
+        text = F.regexp_replace(text, form, LINK_PLACEHOLDER)
+    return text
 
 
 def unwrap_hashtags(text: Column) -> Column:
@@ -61,7 +65,7 @@ def collapse_dots(text: Column) -> Column:
 
 def normalize_whitespace(text: Column) -> Column:
     """Trim spaces and control characters, then turn each white-space run into one space."""
-    return F.regexp_replace(F.regexp_replace(text, PADDING, ""), WHITESPACE_RUN, " ")
+    return F.regexp_replace(F.btrim(text, F.lit(PADDING)), WHITESPACE_RUN, " ")
 
 
 def strip_punctuation(text: Column) -> Column:
@@ -117,8 +121,8 @@ def clean_lowercased(text: Column) -> Column:
     they are left out. Unwanted tokens are deleted in place with the space before them, which also
     collapses space runs and needs no array.
     """
-    unmarked = drop_retweet_marker(mask_urls(mask_mentions(text)))
-    plain = strip_punctuation(F.regexp_replace(unmarked, rf"{DOT_RUN}|[\t-\r]", " "))
+    unmarked = collapse_dots(drop_retweet_marker(mask_urls(mask_mentions(text))))
+    plain = strip_punctuation(F.regexp_replace(unmarked, r"[\t-\r]", " "))
     unwanted_token = rf" (?!{WORD_LIKE}(?!\$))[^ ]*"
     return F.ltrim(F.regexp_replace(F.concat(F.lit(" "), plain), unwanted_token, ""))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textsignal.functions.vectors import COUNTS_TYPE, CountMatrix
+from textsignal.functions.vectors import CountMatrix, Vectors
 
 # A trigram's code holds its characters as digits in this base, first character lowest. A digit is
 # the ASCII value plus one, which leaves zero for "no character" in texts shorter than three.
@@ -18,36 +18,25 @@ _BASE = 129
 _CODES = _BASE**3
 
 
-def trigram_counts(cleaned: Column, width: int) -> Column:
-    """Give a cleaned text's sparse vector of hashed trigram counts."""
+def trigram_vectors(cleaned: Column, width: int) -> Vectors:
+    """Give a cleaned text's hashed trigram counts."""
 
-    @F.arrow_udf(COUNTS_TYPE)
-    def count_buckets(texts: pa.Array) -> pa.Array:
-        return trigram_matrix(texts, width).to_arrow(texts.is_null())
+    def read(texts: pa.Array) -> CountMatrix:
+        per_text, digits = _windows(texts)
+        return CountMatrix.tally(per_text, _murmur3(digits) % width, width)
 
-    return count_buckets(cleaned)
+    return Vectors(cleaned, width, read)
 
 
-def trigram_matrix(cleaned: pa.Array, width: int) -> CountMatrix:
-    """Give the vectors of ``trigram_counts`` for one batch, inside a task."""
+def trigram_codes(cleaned: pa.Array) -> CountMatrix:
+    """Count a batch's trigrams without hashing: each has its code as a bucket of its own."""
     per_text, digits = _windows(cleaned)
-    return CountMatrix.tally(per_text, _murmur3(digits) % width, width)
-
-
-def trigram_code_counts(cleaned: Column) -> Column:
-    """Like ``trigram_counts``, but every trigram has a bucket of its own; see ``trigram_of_code``."""
-
-    @F.arrow_udf(COUNTS_TYPE)
-    def count_codes(texts: pa.Array) -> pa.Array:
-        per_text, digits = _windows(texts)
-        codes = sum(digit.astype(np.int32) * _BASE**place for place, digit in enumerate(digits))
-        return CountMatrix.tally(per_text, codes, _CODES).to_arrow(texts.is_null())
-
-    return count_codes(cleaned)
+    codes = sum(digit.astype(np.int32) * _BASE**place for place, digit in enumerate(digits))
+    return CountMatrix.tally(per_text, codes, _CODES)
 
 
 def trigram_of_code(code: Column) -> Column:
-    """Spell out a bucket number of ``trigram_code_counts``."""
+    """Spell out a trigram's code."""
     digits = (F.floor(code / _BASE**place) % _BASE for place in range(3))
     return F.concat_ws("", *(F.when(digit > 0, F.char(digit - 1)) for digit in digits))
 

@@ -5,6 +5,7 @@ structs is already a compressed sparse row matrix, so NumPy works on it without
 rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ COUNTS_TYPE = T.StructType(
 NEAREST_TYPE = T.StructType(
     [T.StructField("cluster_no", T.IntegerType()), T.StructField("sq_distance", T.DoubleType())]
 )
+# The tag by which ``pyspark.ml`` tells a stored sparse vector from a dense one.
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,6 @@ class CountMatrix:
     buckets: np.ndarray
     tfs: np.ndarray
 
-    @classmethod
-    def from_arrow(cls, counts: pa.StructArray) -> "CountMatrix":
-        """View a column of count vectors as a matrix. A null vector is an empty row."""
-        buckets, tfs = counts.flatten()
-        lengths = buckets.value_lengths().fill_null(0).to_numpy()
-        return cls(np.r_[0, lengths.cumsum()], buckets.flatten().to_numpy(), tfs.flatten().to_numpy())
-
     @classmethod
     def tally(cls, lengths: np.ndarray, buckets: np.ndarray, width: int) -> "CountMatrix":
         """Count equal buckets within each row, where ``lengths`` cuts ``buckets`` into rows."""
@@ -51,14 +47,11 @@ class CountMatrix:
         offsets = np.searchsorted(cells, row_starts)
         return cls(offsets, cells - np.repeat(row_starts[:-1], np.diff(offsets)), tfs)
 
-    def to_arrow(self, missing: pa.BooleanArray) -> pa.StructArray:
-        """Give the rows as a column of count vectors, null where ``missing`` is true."""
+    def as_lists(self, tf_type: type) -> list[pa.ListArray]:
+        """Give each row's buckets and each row's counts as Arrow lists."""
         offsets = pa.array(self.offsets.astype(np.int32))
-        lists = [
-            pa.ListArray.from_arrays(offsets, entries.astype(np.int32, copy=False))
-            for entries in (self.buckets, self.tfs)
-        ]
-        return pa.StructArray.from_arrays(lists, COUNTS_TYPE.names, mask=missing)
+        entries = self.buckets.astype(np.int32, copy=False), self.tfs.astype(tf_type, copy=False)
+        return [pa.ListArray.from_arrays(offsets, values) for values in entries]
 
     def per_entry(self, per_row: np.ndarray) -> np.ndarray:
         """Repeat each row's value for each of its entries."""
@@ -93,46 +86,93 @@ class CountMatrix:
         return np.bincount(cells, self.tfs, n_groups * width).reshape(n_groups, width)
 
 
-def word_counts(text: Column, width: int) -> Column:
-    """Give the vector of ``terms.hashed_counts(terms.words(text), width)`` as input to this module.
+@dataclass(frozen=True, eq=False)
+class Vectors:
+    """One count vector per row: a column for Spark to compute, and how a task reads a batch of it.
 
-    Spark hashes the words. Counting them here, in the same call as the arithmetic, halves the cost.
+    Counting and arithmetic then happen in one call, and vectors never travel between the two.
     """
 
-    @F.arrow_udf(COUNTS_TYPE)
-    def count_buckets(batch: pa.Array) -> pa.Array:
-        lengths = batch.value_lengths().fill_null(0).to_numpy()
-        return CountMatrix.tally(lengths, batch.flatten().to_numpy(), width).to_arrow(batch.is_null())
+    column: Column
+    width: int
+    read: Callable[[pa.Array], CountMatrix]
+
+    def counts(self) -> Column:
+        """Give the vectors as structs of ``bucket_nos`` and ``tfs``."""
+        return self._map(COUNTS_TYPE, lambda matrix: matrix.as_lists(np.int32))
+
+    def as_ml_vector(self) -> Column:
+        """Give the sparse vectors that ``pyspark.ml`` estimators take."""
+        width = self.width
+
+        def sparse_fields(matrix: CountMatrix) -> list:
+            buckets, tfs = matrix.as_lists(float)
+            n_rows = len(buckets)
+            return [np.full(n_rows, _SPARSE, np.int8), np.full(n_rows, width, np.int32), buckets, tfs]
+
+        return self._map(VectorUDT(), sparse_fields)
+
+    def nearest(self, centres: np.ndarray) -> Column:
+        """Give the nearest ``cluster_no``, the lowest on ties, and the ``sq_distance`` to it."""
+
+        def nearest_fields(matrix: CountMatrix) -> list:
+            offsets = matrix.distance_offsets(centres)
+            sq_distances = np.maximum(offsets.min(axis=0) + matrix.sq_norms(), 0.0)
+            return [offsets.argmin(axis=0).astype(np.int32), sq_distances]
+
+        return self._map(NEAREST_TYPE, nearest_fields)
+
+    def _map(self, result_type: T.DataType, fields: Callable[[CountMatrix], list]) -> Column:
+        """Compute a struct's fields from each batch. Null input gives a null struct."""
+        read = self.read
+        names = (result_type.sqlType() if isinstance(result_type, VectorUDT) else result_type).names
 
-    return count_buckets(F.transform(words(text), lambda word: bucket(word, width)))
+        @F.arrow_udf(result_type)
+        def map_vectors(batch: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(fields(read(batch)), names, mask=batch.is_null())
 
+        return map_vectors(self.column)
+
+
+def to_ml_vector(counts: Column, width: int) -> Column:
+    """Turn a struct of ``bucket_nos`` and ``tfs`` into a sparse ``pyspark.ml`` vector, without Python.
+
+    Spark has no cast to its vector type, but it reads one from JSON.
+    """
+    fields = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(width).alias("size"),
+        counts["bucket_nos"].alias("indices"),
+        counts["tfs"].alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(fields)), T.ArrayType(VectorUDT()))[0]
+
+
+def from_ml_vector(vector: Column) -> Column:
+    """Undo ``to_ml_vector``."""
+    fields = F.unwrap_udt(vector)
+    return F.struct(fields["indices"].alias("bucket_nos"), fields["values"].cast("array<int>").alias("tfs"))
+
+
+def ml_vectors(vector: Column, width: int) -> Vectors:
+    """Take the vectors from a column of ``to_ml_vector``."""
+
+    def read(counts: pa.StructArray) -> CountMatrix:
+        buckets, tfs = counts.flatten()
+        offsets = np.r_[0, _lengths(buckets).cumsum()]
+        return CountMatrix(offsets, buckets.flatten().to_numpy(), tfs.flatten().to_numpy())
 
-def nearest_centre(counts: Column, centres: np.ndarray) -> Column:
-    """Give a vector's nearest ``cluster_no``, the lowest on ties, and its ``sq_distance``."""
+    return Vectors(from_ml_vector(vector), width, read)
 
-    @F.arrow_udf(NEAREST_TYPE)
-    def nearest(batch: pa.Array) -> pa.Array:
-        matrix = CountMatrix.from_arrow(batch)
-        offsets = matrix.distance_offsets(centres)
-        sq_distances = np.maximum(offsets.min(axis=0) + matrix.sq_norms(), 0.0)
-        fields = [offsets.argmin(axis=0).astype(np.int32), sq_distances]
-        return pa.StructArray.from_arrays(fields, NEAREST_TYPE.names, mask=batch.is_null())
 
-    return nearest(counts)
+def word_vectors(text: Column, width: int) -> Vectors:
+    """Give a text's hashed word counts. Spark hashes the words, and the task counts the buckets."""
 
+    def read(buckets: pa.ListArray) -> CountMatrix:
+        return CountMatrix.tally(_lengths(buckets), buckets.flatten().to_numpy(), width)
 
-def as_ml_vector(counts: Column, width: int) -> Column:
-    """Give a count vector as the sparse vector that ``pyspark.ml`` estimators take."""
+    return Vectors(F.transform(words(text), lambda word: bucket(word, width)), width, read)
 
-    @F.arrow_udf(VectorUDT())
-    def sparse_vector(batch: pa.Array) -> pa.Array:
-        buckets, tfs = batch.flatten()
-        fields = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), width, np.int32),
-            "indices": buckets,
-            "values": tfs.cast(pa.list_(pa.float64())),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=batch.is_null())
 
-    return sparse_vector(counts)
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
@@ -13,7 +13,7 @@ from textsignal.jobs.clustering import cluster_tweets
 from textsignal.jobs.inputs import Source, labelled_corpus, usable_rows
 from textsignal.jobs.training import Fit, train
 from textsignal.operators.classifiers import fit_logistic, labeled_features
-from textsignal.operators.execution import map_concurrently, persisted
+from textsignal.operators.execution import map_concurrently, persisted, small_table
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.models import LinearModel
 from textsignal.operators.penalised import fit_penalised
@@ -104,18 +104,15 @@ def tune_width_and_penalty(
             width: caches.enter_context(persisted(labeled_features(training, width))) for width in widths
         }
 
-        def try_setting(setting: tuple[int, float]) -> dict:
+        def try_setting(setting: tuple[int, float]) -> Row:
             width, penalty = setting
-            if penalty:
-                model = fit_penalised(examples[width], width, penalty)
-            else:
-                model = fit_logistic(examples[width], width)
-            summary = accuracy_summary(model.predict(test)).first()
-            return {"width": width, "penalty": float(penalty), **summary.asDict()}
-
-        trials = map_concurrently(spark, try_setting, list(product(widths, penalties)))
-    best = max(trials, key=lambda trial: (trial["n_correct"], -trial["width"], trial["penalty"]))
-    return spark.createDataFrame([{**trial, "best": trial is best} for trial in trials], TUNING_SCHEMA)
+            fit = partial(fit_penalised, penalty=penalty) if penalty else fit_logistic
+            return accuracy_summary(fit(examples[width], width).predict(test)).first()
+
+        settings = list(product(widths, penalties))
+        results = dict(zip(settings, map_concurrently(spark, try_setting, settings)))
+    best = max(settings, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
+    return small_table(spark, [(*setting, *results[setting], setting == best) for setting in settings], TUNING_SCHEMA)
 
 
 def _sides(rows: DataFrame, train_share: float) -> tuple[DataFrame, DataFrame]:

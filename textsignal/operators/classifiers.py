@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
 from textsignal.functions.terms import hashed_counts, words
-from textsignal.functions.vectors import COUNTS_TYPE, as_ml_vector
+from textsignal.functions.vectors import to_ml_vector
 from textsignal.operators.execution import map_concurrently
 from textsignal.operators.models import LinearModel
 
@@ -19,15 +19,13 @@ MIN_EXAMPLES_PER_TASK = 80_000
 
 
 def labeled_features(rows: DataFrame, width: int, label: str = "label") -> DataFrame:
-    """Turn labelled texts into examples: ``label`` as a double and the word ``counts``.
+    """Turn labelled texts into examples: ``label`` as a double and the word counts as ``features``.
 
     Other columns pass through.
     """
     others = [column for column in rows.columns if column not in (label, "tweets")]
-    return rows.select(
-        *others,
-        F.col(label).cast("double").alias("label"),
-        hashed_counts(words(F.col("tweets")), width).alias("counts"),
+    return rows.withColumn("counts", hashed_counts(words(F.col("tweets")), width)).select(
+        *others, F.col(label).cast("double").alias("label"), to_ml_vector(F.col("counts"), width).alias("features")
     )
 
 
@@ -76,9 +74,7 @@ def _estimator_input(examples: DataFrame, n_examples: int, width: int, last_labe
     last is missing, and keep words that it would drop for occurring equally often in every row.
     """
     wordless = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(float(last_label)).alias("label"), F.struct(F.array(), F.array()).cast(COUNTS_TYPE).alias("counts")
-    )
-    rows = examples.select("label", "counts").unionByName(wordless)
-    return rows.coalesce(n_examples // MIN_EXAMPLES_PER_TASK + 1).select(
-        "label", as_ml_vector(F.col("counts"), width).alias("features")
+        F.lit(last_label).alias("label"), F.lit(" ").alias("tweets")
     )
+    rows = examples.select("label", "features").unionByName(labeled_features(wordless, width))
+    return rows.coalesce(n_examples // MIN_EXAMPLES_PER_TASK + 1)

@@ -1,17 +1,22 @@
-"""Scoped caching and concurrent jobs."""
+"""Scoped caching, concurrent jobs and small results."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_FITS = 8
+_TASKS_PER_CORE = 4
 
 
 @contextmanager
@@ -25,9 +30,20 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], tasks_each: int = 1
 ) -> list[Result]:
-    """Run iterative fits side by side, so that one's passes fill the pauses between another's."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    """Run iterative fits side by side, so that one's passes fill the pauses between another's.
+
+    Fits whose ``tasks_each`` keep every core busy anyway run one by one, which saves their caches.
+    """
+    at_once = math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks_each)
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_FITS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Turn a model-sized result into a DataFrame that Spark can read without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

@@ -1,10 +1,9 @@
 """Euclidean k-means over hashed term counts.
 
-``pyspark.ml`` finds the starting centres. It cannot continue from given centres, share a pass
-between fits or refill an empty cluster, so the passes over all rows are made here.
+``pyspark.ml`` makes the fits. It cannot go on from given centres, so refreshing a model and refilling an
+empty cluster take their own passes over the rows.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLUSTER_COUNT, MAX_ITERATIONS, NARROW_WIDTH, SEED
-from textsignal.functions.vectors import CountMatrix, as_ml_vector
+from textsignal.functions.vectors import CountMatrix
 from textsignal.operators.execution import map_concurrently, persisted
-from textsignal.operators.models import TERM_COUNTERS, ClusterModel
+from textsignal.operators.models import VECTORS_BY_TERMS, ClusterModel
 from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, vector_blocks
 
 # A fit has converged once no centre moves farther than this.
 TOLERANCE = 1e-4
-# Starting centres come from about this many rows. The fit itself always runs on all rows.
-STARTING_ROWS = 100_000
 
 
 class Start(NamedTuple):
@@ -67,50 +64,72 @@ class Clusters:
 def fit_kmeans(
     texts: DataFrame,
     terms: str,
-    starts: Sequence[Start] = (Start(),),
+    starts: Sequence[Start],
     width: int = NARROW_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
-    starting_rows: int = STARTING_ROWS,
-) -> list[Clusters]:
+) -> list[ClusterModel]:
     """Cluster the column ``tweets`` by its ``trigram`` or ``word`` counts, once per start.
 
-    All fits share their passes over the data. Each ends with ``k`` clusters that have rows, unless
-    fewer distinct vectors exist. ``texts`` is read more than once, so store it if it is costly.
+    The fits share one set of vectors. Each ends with ``k`` clusters that have rows, unless fewer distinct
+    vectors exist.
     """
-    counts = TERM_COUNTERS[terms](F.col("tweets"), width).alias("counts")
-    with vector_blocks(texts.select(counts)) as blocks:
-        if blocks.n_rows == 0:
-            nothing = Clusters.from_totals(np.zeros((0, width)), np.zeros((0, width + 2)))
-            return [nothing for _ in starts]
-        n_sampled = min(starting_rows, blocks.n_rows)
-        sample = (
-            texts.select("tweets")
-            .sample(n_sampled / blocks.n_rows, seed=SEED)
-            .repartition(math.ceil(n_sampled / MIN_ROWS_PER_TASK))
-            .withColumn("features", as_ml_vector(counts, width))
-        )
-        fits = _converge(blocks, _starting_centres(sample, width, starts, max_iterations), max_iterations)
-        for index, start in enumerate(starts):
-            while (centres := _refill(texts, terms, fits[index], start.k)) is not None:
-                [fits[index]] = _converge(blocks, [centres], max_iterations)
-        return fits
+    features = VECTORS_BY_TERMS[terms](F.col("tweets"), width).as_ml_vector()
+    with persisted(texts.select(features.alias("features"))) as vectors:
+        n_rows = vectors.count()
+        if n_rows == 0:
+            return [ClusterModel(terms, np.zeros((0, width))) for _ in starts]
+        n_tasks = n_rows // MIN_ROWS_PER_TASK + 1
+
+        def fit(start: Start) -> ClusterModel:
+            # The block solver is slower on sparse rows, and fails on fewer than k distinct ones.
+            estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
+            fitted = estimator.fit(vectors.coalesce(n_tasks))
+            centres = [centre for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
+            return fill_clusters(texts, ClusterModel(terms, np.array(centres)), start.k)
+
+        return map_concurrently(texts.sparkSession, fit, starts, n_tasks)
 
 
 def fit_cluster_model(texts: DataFrame, terms: str, start: Start = Start()) -> ClusterModel:
-    """Make one fit of ``fit_kmeans`` and give its model."""
-    [clusters] = fit_kmeans(texts, terms, [start])
-    return ClusterModel(terms, clusters.centres)
+    """Make one fit of ``fit_kmeans``."""
+    return fit_kmeans(texts, terms, [start])[0]
 
 
-def continue_kmeans(
-    texts: DataFrame, model: ClusterModel, max_iterations: int = MAX_ITERATIONS
-) -> Clusters:
+def continue_kmeans(texts: DataFrame, model: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> Clusters:
     """Run k-means on from a model's centres, so that cluster numbers keep their meaning.
 
     Gives the last iteration's clusters, whose ``means`` are the new centres.
     """
-    with vector_blocks(texts.select(model.counts().alias("counts"))) as blocks:
-        return _converge(blocks, [model.centres], max_iterations)[0]
+    with vector_blocks(texts, model.vectors()) as blocks:
+        [clusters] = gather_clusters(blocks, [model.centres])
+        for _ in range(max_iterations - 1):
+            if np.linalg.norm(clusters.means - clusters.centres, axis=1).max() <= TOLERANCE:
+                break
+            [clusters] = gather_clusters(blocks, [clusters.means])
+        return clusters
+
+
+def fill_clusters(texts: DataFrame, model: ClusterModel, k: int) -> ClusterModel:
+    """Add clusters until there are ``k``, or until every distinct vector has its own.
+
+    The row farthest from its centre founds each new cluster. That lowers the cost, so filling ends.
+    """
+    while len(model.centres) < k:
+        farthest = model.assign(texts.select("tweets")).orderBy(F.desc("sq_distance"), "tweets").limit(1)
+        sq_distance, counts = farthest.select("sq_distance", model.vectors().counts()).first()
+        # Distinct count vectors are at least 1 apart, so one of any two is 0.5 or more from their centre.
+        if sq_distance < 0.2:
+            break
+        centres = np.vstack([model.centres, np.bincount(counts.bucket_nos, counts.tfs, model.width)])
+        clusters = continue_kmeans(texts, ClusterModel(model.terms, centres))
+        model = ClusterModel(model.terms, clusters.centres[clusters.sizes > 0])
+    return model
+
+
+def measure_clusters(texts: DataFrame, models: Sequence[ClusterModel]) -> list[Clusters]:
+    """Give the clusters that models of the same terms and width make of the texts."""
+    with vector_blocks(texts, models[0].vectors()) as blocks:
+        return gather_clusters(blocks, [model.centres for model in models])
 
 
 def cluster_totals(matrix: CountMatrix, centres: np.ndarray) -> np.ndarray:
@@ -130,54 +149,3 @@ def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[
         shape=(ends[-1], models[0].shape[1] + 2),
     )
     return list(map(Clusters.from_totals, models, np.split(totals, ends[:-1])))
-
-
-def _starting_centres(
-    sample: DataFrame, width: int, starts: Sequence[Start], max_iterations: int
-) -> list[np.ndarray]:
-    def fit(start: Start) -> np.ndarray:
-        # The block solver fails on fewer than k distinct vectors.
-        estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
-        return np.array(estimator.fit(sample.select("features")).clusterCenters())
-
-    with persisted(sample):
-        if sample.count() == 0:
-            return [np.zeros((1, width)) for _ in starts]
-        return map_concurrently(sample.sparkSession, fit, starts)
-
-
-def _converge(
-    blocks: VectorBlocks, models: Sequence[np.ndarray], max_iterations: int
-) -> list[Clusters]:
-    """Move centres to their clusters' means until they rest. A model at rest leaves the passes."""
-    moving, latest = dict(enumerate(models)), {}
-    for _ in range(max_iterations):
-        gathered = dict(zip(moving, gather_clusters(blocks, list(moving.values()))))
-        latest |= gathered
-        moving = {
-            index: clusters.means
-            for index, clusters in gathered.items()
-            if np.linalg.norm(clusters.means - clusters.centres, axis=1).max() > TOLERANCE
-        }
-        if not moving:
-            break
-    return list(latest.values())
-
-
-def _refill(texts: DataFrame, terms: str, clusters: Clusters, k: int) -> np.ndarray | None:
-    """Give the centres to go on from if a fit has an empty cluster or too few, else ``None``.
-
-    The row farthest from its centre founds a new cluster. That lowers the cost, so refilling ends.
-    """
-    if not clusters.sizes.all():
-        return clusters.centres[clusters.sizes > 0]
-    if len(clusters.centres) == k:
-        return None
-    model = ClusterModel(terms, clusters.centres)
-    assigned = model.assign(texts.select("tweets"))
-    farthest = assigned.orderBy(F.desc("sq_distance"), "tweets").limit(1)
-    sq_distance, counts = farthest.select("sq_distance", model.counts()).first()
-    # Distinct count vectors are at least 1 apart, so one of any two is 0.5 or more from their centre.
-    if sq_distance < 0.2:
-        return None
-    return np.vstack([clusters.centres, np.bincount(counts.bucket_nos, counts.tfs, model.width)])

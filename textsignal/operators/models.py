@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from textsignal.defaults import CLASSES
 from textsignal.functions.classes import argmax, top_probability
 from textsignal.functions.terms import bucket, words
-from textsignal.functions.trigrams import trigram_counts
-from textsignal.functions.vectors import nearest_centre, word_counts
+from textsignal.functions.trigrams import trigram_vectors
+from textsignal.functions.vectors import Vectors, word_vectors
 
-TERM_COUNTERS = {"trigram": trigram_counts, "word": word_counts}
+VECTORS_BY_TERMS = {"trigram": trigram_vectors, "word": word_vectors}
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,13 +31,13 @@ class ClusterModel:
         """The number of hash buckets."""
         return self.centres.shape[1]
 
-    def counts(self, text: str = "tweets") -> Column:
-        """Give the named text column's count vector in this model's terms and width."""
-        return TERM_COUNTERS[self.terms](F.col(text), self.width)
+    def vectors(self, text: str = "tweets") -> Vectors:
+        """Give the named text column's count vectors in this model's terms and width."""
+        return VECTORS_BY_TERMS[self.terms](F.col(text), self.width)
 
     def assign(self, rows: DataFrame, text: str = "tweets") -> DataFrame:
         """Add the nearest ``cluster_no``, the lowest on ties, and the ``sq_distance`` to it."""
-        nearest = nearest_centre(self.counts(text), self.centres)
+        nearest = self.vectors(text).nearest(self.centres)
         return rows.withColumn("nearest", nearest).select(*rows.columns, "nearest.*")
 
     def label(self, rows: DataFrame, text: str = "tweets") -> DataFrame:
@@ -57,15 +57,15 @@ class LinearModel:
         return self.weights.shape[1]
 
     def word_weights(self, word: Column) -> Column:
-        """Give the array of a word's weights, one per class."""
-        # Spark folds this into one constant. An array built from literals would be a tree of
-        # tens of thousands of expressions.
-        by_bucket = F.from_json(F.lit(json.dumps(self.weights.T.tolist())), "array<array<double>>")
-        return by_bucket[bucket(word, self.width)]
+        """Give the array of a word's weights, one per class, or null if they are all zero."""
+        # Spark folds this into one constant. An array built from literals would be a tree of tens of
+        # thousands of expressions.
+        table = json.dumps([weights if any(weights) else None for weights in self.weights.T.tolist()])
+        return F.from_json(F.lit(table), "array<array<double>>")[bucket(word, self.width)]
 
     def scores(self, text: str = "tweets") -> Column:
         """Give the array of class scores: each class's weights summed over the text's words."""
-        per_word = F.transform(words(F.col(text)), self.word_weights)
+        per_word = F.array_compact(F.transform(words(F.col(text)), self.word_weights))
         return F.aggregate(
             per_word,
             F.array_repeat(F.lit(0.0), len(CLASSES)).cast("array<double>"),

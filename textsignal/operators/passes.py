@@ -9,6 +9,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textsignal.functions.vectors import CountMatrix
+from textsignal.functions.vectors import CountMatrix, Vectors
 from textsignal.operators.execution import persisted
 
 # No task, and not the caller, adds up more partial results than this.
@@ -65,9 +66,13 @@ class VectorBlocks:
 
 
 @contextmanager
-def vector_blocks(vectors: DataFrame) -> Iterator[VectorBlocks]:
-    """Cache a column ``counts``, and ``label`` if there is one, for a block of work."""
-    with persisted(vectors.mapInArrow(_pack, "n_rows bigint, block binary")) as blocks:
+def vector_blocks(rows: DataFrame, vectors: Vectors, label: str | None = None) -> Iterator[VectorBlocks]:
+    """Cache the rows' vectors, and the classes in the column ``label`` if named, for a block of work."""
+    labels = [F.col(label).cast("int")] if label else []
+    packed = rows.select(vectors.column.alias("vector"), *labels).mapInArrow(
+        partial(_pack, vectors.read), "n_rows bigint, block binary"
+    )
+    with persisted(packed) as blocks:
         n_rows = blocks.agg(F.sum("n_rows")).first()[0] or 0
         wanted = math.ceil(n_rows / MIN_ROWS_PER_TASK)
         n_partitions = max(1, min(wanted, blocks.rdd.getNumPartitions()))
@@ -76,25 +81,23 @@ def vector_blocks(vectors: DataFrame) -> Iterator[VectorBlocks]:
 
 def _sum_partitions(rows: DataFrame, summarize: BatchSummary) -> DataFrame:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = sum(summarize(batch) for batch in batches if batch.num_rows)
-        if isinstance(partial, np.ndarray):
-            yield pa.record_batch({"partial": [partial.astype(float).tobytes()]})
+        subtotal = sum(summarize(batch) for batch in batches if batch.num_rows)
+        if isinstance(subtotal, np.ndarray):
+            yield pa.record_batch({"partial": [subtotal.astype(float).tobytes()]})
 
     return rows.mapInArrow(sum_partition, _PARTIAL)
 
 
 def _add_arrays(partials: list[bytes], shape: tuple[int, ...]) -> np.ndarray:
-    return sum((np.frombuffer(partial).reshape(shape) for partial in partials), np.zeros(shape))
+    return sum((np.frombuffer(data).reshape(shape) for data in partials), np.zeros(shape))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(read: Callable[[pa.Array], CountMatrix], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
             rows = batch.slice(start, ROWS_PER_BLOCK)
-            matrix = CountMatrix.from_arrow(rows["counts"])
-            arrays = [matrix.offsets, matrix.buckets, matrix.tfs]
-            if "label" in rows.schema.names:
-                arrays.append(rows["label"].to_numpy())
+            matrix = read(rows["vector"])
+            arrays = [matrix.offsets, matrix.buckets, matrix.tfs, *(labels.to_numpy() for labels in rows.columns[1:])]
             narrow = [array.astype(np.min_scalar_type(int(array.max(initial=0)))) for array in arrays]
             yield pa.record_batch({"n_rows": [rows.num_rows], "block": [pickle.dumps(narrow)]})
 

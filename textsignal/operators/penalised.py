@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
-from textsignal.functions.vectors import CountMatrix
+from textsignal.functions.vectors import CountMatrix, ml_vectors
 from textsignal.operators.classifiers import count_examples
 from textsignal.operators.models import LinearModel
 from textsignal.operators.passes import VectorBlocks, vector_blocks
@@ -42,7 +43,7 @@ def fit_penalised(
     origin = np.zeros((len(CLASSES), width))
     if count_examples(examples) == 0:
         return LinearModel(origin)
-    with vector_blocks(examples.select("label", "counts")) as blocks:
+    with vector_blocks(examples, ml_vectors(F.col("features"), width), "label") as blocks:
         return LinearModel(minimize_loss(blocks, origin, penalty, max_iterations).weights)
 
 

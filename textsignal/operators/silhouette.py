@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from textsignal.functions.vectors import CountMatrix
+from textsignal.operators.execution import small_table
 from textsignal.operators.kmeans import gather_clusters
 from textsignal.operators.models import ClusterModel
 from textsignal.operators.passes import vector_blocks
@@ -21,7 +22,7 @@ def silhouettes(texts: DataFrame, model: ClusterModel) -> DataFrame:
     A row scores 0 if it is alone in its cluster or no other cluster has rows.
     """
     centres = model.centres
-    with vector_blocks(texts.select(model.counts().alias("counts"))) as blocks:
+    with vector_blocks(texts, model.vectors()) as blocks:
         [clusters] = gather_clusters(blocks, [centres])
         sizes, means = clusters.sizes, clusters.means
         variances = np.where(sizes > 0, clusters.scatter(means) / np.maximum(sizes, 1), np.inf)
@@ -43,4 +44,4 @@ def silhouettes(texts: DataFrame, model: ClusterModel) -> DataFrame:
         for cluster_no, (size, total) in enumerate(zip(sizes, sums))
         if size
     ]
-    return texts.sparkSession.createDataFrame(rows, SILHOUETTE_SCHEMA)
+    return small_table(texts.sparkSession, rows, SILHOUETTE_SCHEMA)

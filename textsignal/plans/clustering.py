@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from textsignal.defaults import SEED
 from textsignal.functions.times import MICROS_PER_DAY
 from textsignal.jobs import clustering as jobs
-from textsignal.operators.kmeans import Clusters, Start, continue_kmeans, fit_kmeans
+from textsignal.operators.execution import small_table
+from textsignal.operators.kmeans import (
+    Clusters,
+    Start,
+    continue_kmeans,
+    fit_cluster_model,
+    fit_kmeans,
+    measure_clusters,
+)
 from textsignal.operators.models import ClusterModel
 from textsignal.plans import views
 from textsignal.sources.folders import materialize, scratch_path
@@ -60,11 +68,11 @@ def upsert_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trigram_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three centres to the raw tweets, save them for later loads, and describe the saved model."""
-    [fitted] = fit_kmeans(_stored_cleaned(spark, data_dir), "trigram")
+    cleaned = _stored_cleaned(spark, data_dir)
     path = f"{scratch_path(spark, 'centres')}/model.json"
-    save_cluster_model(spark, ClusterModel("trigram", fitted.centres), path)
-    saved = Clusters(load_cluster_model(spark, path).centres, fitted.sizes, fitted.sums, fitted.sq_norms)
-    return _describe_fits(spark, [1], [saved]).drop("fit", "total_cost")
+    save_cluster_model(spark, fit_cluster_model(cleaned, "trigram"), path)
+    fits = measure_clusters(cleaned, [load_cluster_model(spark, path)])
+    return _describe_fits(spark, [1], fits).drop("fit", "total_cost")
 
 
 def refine_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +85,15 @@ def refine_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two to six word clusters to the corpus, to see from the costs whether three is enough."""
     corpus = read_texts(spark, data_dir, "labeled_tweets")
-    fits = fit_kmeans(corpus, "word", [Start(k) for k in SWEPT_CLUSTER_COUNTS])
+    fits = measure_clusters(corpus, fit_kmeans(corpus, "word", [Start(k) for k in SWEPT_CLUSTER_COUNTS]))
     return _describe_fits(spark, SWEPT_CLUSTER_COUNTS, fits).withColumnRenamed("fit", "k")
 
 
 def cluster_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the raw tweets from five random starts and mark the cheapest fit, the first on ties."""
     starts = [Start(seed=SEED + offset) for offset in range(RESTARTS)]
-    fits = fit_kmeans(_stored_cleaned(spark, data_dir), "trigram", starts)
+    cleaned = _stored_cleaned(spark, data_dir)
+    fits = measure_clusters(cleaned, fit_kmeans(cleaned, "trigram", starts))
     attempts = range(1, RESTARTS + 1)
     best = min(attempts, key=lambda attempt: fits[attempt - 1].costs.sum())
     return _describe_fits(spark, attempts, fits).select(
@@ -107,4 +116,4 @@ def _describe_fits(spark: SparkSession, names: Sequence[int], fits: Sequence[Clu
         for name, fit in zip(names, fits)
         for cluster_no, (size, cost, centre) in enumerate(zip(fit.sizes, fit.costs, fit.centres))
     ]
-    return spark.createDataFrame(rows, _FITS_SCHEMA)
+    return small_table(spark, rows, _FITS_SCHEMA)

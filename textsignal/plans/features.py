@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
 from textsignal.functions.terms import hashed_counts, words
-from textsignal.functions.trigrams import trigram_counts
+from textsignal.functions.trigrams import trigram_vectors
+from textsignal.functions.vectors import from_ml_vector
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.operators import splitting
 from textsignal.operators.classifiers import labeled_features
@@ -24,7 +25,7 @@ def hashed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw tweet's sparse vector of trigram counts, which the clustering works on."""
-    counts = trigram_counts(F.col("tweets"), NARROW_WIDTH)
+    counts = trigram_vectors(F.col("tweets"), NARROW_WIDTH).counts()
     return views.cleaned(spark, data_dir).withColumn("counts", counts).select("tweet_id", "counts.*")
 
 
@@ -33,7 +34,8 @@ def labeled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "examples")
     corpus = spread(read_table(spark, data_dir, "labeled_tweets"))
     examples = labeled_features(labelled_corpus(spark, corpus, rejects=f"{folder}/rejects"), NARROW_WIDTH)
-    return write_table(examples, f"{folder}/examples").select("tweet_id", "label", "counts.*")
+    stored = write_table(examples, f"{folder}/examples")
+    return stored.withColumn("counts", from_ml_vector(F.col("features"))).select("tweet_id", "label", "counts.*")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from textsignal.jobs.training import score_tweets
 from textsignal.operators.metrics import classification_report
 from textsignal.operators.ranking import top_per_group
 from textsignal.operators.roc import roc_auc
+from textsignal.operators.term_counts import word_uses
 from textsignal.operators.validation import valid_rows
 from textsignal.plans.views import CORPUS_LABELS
-from textsignal.plans.vocabulary import word_uses
 from textsignal.sources.folders import scratch_path
 from textsignal.sources.model_store import stored_linear_model
 from textsignal.sources.tables import read_texts

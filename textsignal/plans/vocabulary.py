@@ -1,17 +1,16 @@
-"""Queries about the words and trigrams in the texts.
+"""Queries about the words and trigrams in the texts."""
 
-Terms are counted in each task before the shuffle, so the most frequent word costs no more than any
-other.
-"""
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
-from textsignal.functions.terms import bucket, char_ngrams, non_empty_words, words
-from textsignal.functions.trigrams import trigram_code_counts, trigram_of_code
+from textsignal.functions.terms import bucket, non_empty_words, words
+from textsignal.operators.term_counts import trigram_uses_and_rows, word_uses, word_uses_and_rows
 from textsignal.operators.validation import valid_rows
 from textsignal.plans import views
+from textsignal.sources.folders import materialize
 from textsignal.sources.tables import read_texts
 
 # A word is frequent if it makes up at least one in this many word occurrences.
@@ -26,43 +25,19 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.select("tweet_id", F.posexplode(words(F.col("tweets"))).alias("word_pos", "word"))
 
 
-def word_uses(texts: DataFrame, *keys: str) -> DataFrame:
-    """Count the occurrences of each ``word`` as ``n_uses``, per value of ``keys``."""
-    occurrences = texts.select(*keys, F.explode(words(F.col("tweets"))).alias("word"))
-    return occurrences.groupBy(*keys, "word").agg(F.count("*").alias("n_uses"))
-
-
 def word_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each word's uses and rows per annotated class, with its share of the class's words."""
     corpus = valid_rows(read_texts(spark, data_dir, "labeled_tweets"), ["label_a"])
-    texts = corpus.select("label_a", words(F.col("tweets")).alias("words"))
-    ordered = F.col("ordered")
-    occurrences = F.transform(
-        ordered,
-        lambda word, i: F.struct(
-            word.alias("word"), (~word.eqNullSafe(F.get(ordered, i - 1))).alias("first_in_row")
-        ),
-    )
-    counted = (
-        texts.withColumn("ordered", F.sort_array("words"))
-        .select("label_a", F.inline(occurrences))
-        .groupBy("label_a", "word")
-        .agg(F.count("*").alias("n_uses"), F.count_if("first_in_row").alias("n_rows"))
-    )
-    per_class = texts.groupBy("label_a").agg(F.sum(F.size("words")).alias("class_uses"))
+    counted = word_uses_and_rows(corpus, "label_a")
+    per_class = corpus.groupBy("label_a").agg(F.sum(F.size(words(F.col("tweets")))).alias("class_uses"))
     share = (F.col("n_uses") / F.col("class_uses")).alias("share")
-    # One row per class is broadcast.
+    # Only valid labels are left, so at most three rows are broadcast.
     return counted.join(F.broadcast(per_class), "label_a").select(*counted.columns, share)
 
 
 def trigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each character trigram's uses and rows in the cleaned tweets."""
-    counts = views.cleaned(spark, data_dir).select(trigram_code_counts(F.col("tweets")).alias("counts"))
-    entries = counts.select("counts.tfs", F.posexplode_outer("counts.bucket_nos").alias("place", "code"))
-    totals = entries.where(F.isnotnull("code")).groupBy("code").agg(
-        F.sum(F.get("tfs", "place")).alias("n_uses"), F.count("*").alias("n_rows")
-    )
-    return totals.select(trigram_of_code(F.col("code")).alias("trigram"), "n_uses", "n_rows")
+    return trigram_uses_and_rows(views.cleaned(spark, data_dir))
 
 
 def hash_collision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,31 +75,29 @@ def cross_corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct words and trigrams per topic and overall, to size the hash widths.
 
-    The overall figures come from merging the topics' sketches, so the texts are read once.
+    The overall figures come from merging the topics' sketches.
     """
-    text = F.col("tweets")
-    # Each row brings one empty term, which counts the row, then its words and its trigrams.
-    term_lists = F.array(F.array(F.lit("")), non_empty_words(text), char_ngrams(text))
-    terms = (
-        views.cleaned(spark, data_dir)
-        .select("topic", F.posexplode(term_lists).alias("kind", "terms"))
-        .select("topic", "kind", F.explode("terms").alias("term"))
-        .groupBy("topic", "kind", "term")
-        .count()
-    )
-    kind, term = F.col("kind"), F.col("term")
-    topics = terms.groupBy("topic").agg(
-        F.sum(F.when(kind == 0, F.col("count"))).alias("n_rows"),
-        F.hll_sketch_agg(F.when(kind == 1, term), SKETCH_BITS).alias("words"),
-        F.hll_sketch_agg(F.when(kind == 2, term), SKETCH_BITS).alias("trigrams"),
+    cleaned = materialize(views.cleaned(spark, data_dir).select("topic", "tweets"), "cleaned")
+    parts = [
+        cleaned.groupBy("topic").count(),
+        word_uses(cleaned.where("tweets != ''"), "topic").select("topic", "word"),
+        trigram_uses_and_rows(cleaned, "topic").select("topic", "trigram"),
+    ]
+    found = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    topics = found.groupBy("topic").agg(
+        F.sum("count").alias("n_rows"),
+        F.hll_sketch_agg("word", SKETCH_BITS).alias("words"),
+        F.hll_sketch_agg("trigram", SKETCH_BITS).alias("trigrams"),
     )
-    sizes = topics.rollup("topic").agg(
-        (F.grouping("topic") == 1).alias("is_total"),
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("words")).alias("n_words"),
-        F.hll_sketch_estimate(F.hll_union_agg("trigrams")).alias("n_trigrams"),
+    overall = topics.agg(
+        F.lit(None).alias("topic"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_union_agg("words").alias("words"),
+        F.hll_union_agg("trigrams").alias("trigrams"),
     )
-    return sizes.select("is_total", "topic", "n_rows", "n_words", "n_trigrams")
+    sketches = topics.withColumn("is_total", F.lit(False)).unionByName(overall.withColumn("is_total", F.lit(True)))
+    estimates = [F.hll_sketch_estimate(name).alias(f"n_{name}") for name in ("words", "trigrams")]
+    return sketches.select("is_total", "topic", "n_rows", *estimates)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

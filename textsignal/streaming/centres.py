@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textsignal.functions.cleaning import clean_text
 from textsignal.functions.times import utc_date
-from textsignal.functions.trigrams import trigram_matrix
+from textsignal.functions.trigrams import trigram_vectors
 from textsignal.operators.execution import persisted
 from textsignal.operators.kmeans import Clusters, cluster_totals
 from textsignal.operators.models import ClusterModel
@@ -93,11 +93,9 @@ def _apply_day(state: CentreState, rows: DataFrame, day: int, n_partitions: int)
     if state.day is None or day > state.day:
         state = replace(state.closed(), day=day)
     centres = state.centres
+    read = trigram_vectors(F.col("tweets"), width=centres.shape[1]).read
     totals = sum_over_batches(
-        rows,
-        lambda batch: cluster_totals(trigram_matrix(batch["tweets"], centres.shape[1]), centres),
-        state.day_totals.shape,
-        n_partitions,
+        rows, lambda batch: cluster_totals(read(batch["tweets"]), centres), state.day_totals.shape, n_partitions
     )
     return replace(state, day_totals=state.day_totals + totals)
 

@@ -7,10 +7,11 @@ curvature that earlier batches gave it, so well-known words move little and new
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textsignal.defaults import CLASSES, WIDE_WIDTH
-from textsignal.operators.classifiers import labeled_features
+from textsignal.functions.vectors import word_vectors
 from textsignal.operators.models import LinearModel
 from textsignal.operators.passes import vector_blocks
 from textsignal.operators.penalised import minimize_loss
@@ -37,7 +38,7 @@ def start_training(
         if batch_id <= state["batch_id"]:
             return
         weights, precision = np.array(state["weights"]), np.array(state["precision"])
-        with vector_blocks(labeled_features(batch, WIDE_WIDTH, label)) as blocks:
+        with vector_blocks(batch, word_vectors(F.col("tweets"), WIDE_WIDTH), label) as blocks:
             if blocks.n_rows:
                 fitted = minimize_loss(blocks, weights, precision / blocks.n_rows, ITERATIONS_PER_BATCH)
                 weights, precision = fitted.weights, fitted.curvature * blocks.n_rows
