@@ -102,10 +102,11 @@ def awkward_rows() -> dict[str, list[tuple]]:
     """Give rows for every table, with nulls, bad labels, ties, repeated keys and exact copies."""
     pick = random.Random(7).choice
     labels = [0, 0, 1, 1, 2, 2, None, -1, 3]
+    authors, topics = [None, 1, 1, 2, 3], [None, "", "x", "X", " x"]
     hours = [-0.5, 0, 0.5, 1, 2, 23.99, 24, 50]
     posted = [None, datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc), *map(at, hours)]
     raw = [
-        (pick(range(25)), pick([None, 1, 1, 2, 3]), pick([None, "", "x", "X", " x"]), pick(posted), at(pick(hours)), text)
+        (pick(range(25)), pick(authors), pick(topics), pick(posted), at(pick(hours)), text)
         for text in AWKWARD_TEXTS * 3
     ]
     corpus = [(pick(range(40)), pick(labels), pick(labels), text) for text in AWKWARD_TEXTS * 3]

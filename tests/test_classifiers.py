@@ -4,14 +4,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import assert_consistent_report, is_fair_share
 from tests.sample_tables import read_rows
+from textsignal.jobs.inputs import labelled_corpus
 from textsignal.jobs.training import train
-from textsignal.operators.classifiers import fit_logistic, fit_svm
-from textsignal.operators.penalised import fit_penalised
+from textsignal.operators.classifiers import fit_logistic, labeled_features
+from textsignal.operators.passes import VectorBlocks
+from textsignal.operators.penalised import fit_penalised, fit_svm
 from textsignal.plans import training
+from textsignal.sources.tables import read_table
 
 FITS = [fit_logistic, fit_penalised, fit_svm]
 
@@ -45,7 +50,8 @@ def test_held_out_reports(spark, tables, query, label, least_accuracy):
 def test_word_classifier_learns_the_clusters(spark, tables):
     report = assert_consistent_report(training.pseudo_label_report(spark, tables).collect())
     overall = report.pop("all")
-    assert is_fair_share(overall.support, sum(row["tweets"] is not None for row in read_rows(tables, "raw_tweets")), 0.2)
+    n_usable = sum(row["tweets"] is not None for row in read_rows(tables, "raw_tweets"))
+    assert is_fair_share(overall.support, n_usable, 0.2)
     assert overall.accuracy >= 0.5
     assert all(row.recall >= row.fpr + 0.1 for row in report.values() if 0.1 <= row.support / overall.support <= 0.9)
 
@@ -107,6 +113,28 @@ def test_penalised_weights_are_at_the_optimum(spark, request, folder):
     assert table.count() == 3 * points.any(axis=0).sum()
 
 
+def test_svm_objective_is_as_low_as_that_of_pyspark_ml(spark, tables):
+    points, labels = brute_force.corpus_examples(tables, 10_000)
+
+    def objective(weights):
+        return np.maximum(0, 1 - np.where(labels == 1, 1, -1) * (points @ weights)).mean() + 0.005 * weights @ weights
+
+    rows = labelled_corpus(spark, read_table(spark, tables, "labeled_tweets"))
+    members = labeled_features(rows.withColumn("label", F.col("label") == 1), 10_000)
+    peer = LinearSVC(regParam=0.01, standardization=False, fitIntercept=False).fit(members)
+    assert objective(train(rows, fit=fit_svm).weights[1]) <= 1.001 * objective(peer.coefficients.toArray())
+
+
+@pytest.mark.parametrize("fit", [fit_penalised, fit_svm])
+def test_a_very_frequent_text_does_not_stall_a_fit(spark, small_tables, monkeypatch, fit):
+    passes, take_pass = [], VectorBlocks.sum
+    monkeypatch.setattr(VectorBlocks, "sum", lambda *args, **kwargs: passes.append(1) or take_pass(*args, **kwargs))
+    rows = labelled_corpus(spark, read_table(spark, small_tables, "labeled_tweets")).drop("tweet_id")
+    frequent = labelled(spark, [(2, "the same words again")] * 200)
+    assert train(rows.union(frequent), fit=fit).predict(frequent).first().prediction == 2
+    assert len(passes) < 150
+
+
 def test_raw_tweets_get_the_class_of_the_corpus_model(spark, small_tables):
     rows = training.train_and_label_raw_tweets(spark, small_tables).collect()
     usable = [row for row in read_rows(small_tables, "raw_tweets") if row["tweets"] is not None]

@@ -14,11 +14,9 @@ TEXTS = ["bad awful day", "plain old noon", "good lovely night"]
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Run a command in which ``@name`` stands for a path, and give what it printed."""
+    times = {"created_at": "2024-03-04T10:00:00Z", "collected_at": "2024-03-04T10:01:00Z"}
     inputs = {
-        "tweets": [
-            {"tweet_id": no, "created_at": "2024-03-04T10:00:00Z", "collected_at": "2024-03-04T10:01:00Z", "tweets": text}
-            for no, text in enumerate([*TEXTS * 10, None])
-        ],
+        "tweets": [{"tweet_id": no, "tweets": text, **times} for no, text in enumerate([*TEXTS * 10, None])],
         "corpus": [{"label_a": no % 3, "label_b": 2 - no % 3, "tweets": text} for no, text in enumerate(TEXTS * 20)],
     }
     for name, records in inputs.items():

@@ -66,6 +66,7 @@ QUERIES_AND_SQL = [
     (clustering.assign_nearest_centre, clustering_sql.NEAREST_CENTRES),
     (clustering.upsert_cluster_labels, clustering_sql.LATEST_CLUSTER_LABELS),
     (cluster_analysis.cluster_profile, cluster_analysis_sql.CLUSTER_PROFILES),
+    (cluster_analysis.daily_cluster_drift, cluster_analysis_sql.DAILY_DRIFT),
     (cluster_analysis.cluster_top_words, cluster_analysis_sql.OVER_REPRESENTED_WORDS),
     (cluster_analysis.cluster_exemplars, cluster_analysis_sql.EXEMPLARS),
     (cluster_analysis.cluster_label_alignment, cluster_analysis_sql.LABEL_ALIGNMENT),
@@ -73,6 +74,8 @@ QUERIES_AND_SQL = [
     (scoring.predict_corpus_labels, scoring_sql.CORPUS_PREDICTIONS),
     (scoring.score_raw_tweets, scoring_sql.TWEET_PREDICTIONS),
     (scoring.stored_model_report, scoring_sql.MODEL_REPORTS),
+    (scoring.probability_calibration, scoring_sql.CALIBRATION_BANDS),
+    (scoring.cross_corpus_alignment, scoring_sql.CLUSTERS_ALIGNED_WITH_CLASSES),
     (scoring.class_top_words, scoring_sql.INFLUENTIAL_WORDS),
     (scoring.roc_auc_by_class, scoring_sql.ROC_AREAS),
     (run_metrics.confusion_matrix, run_metrics_sql.CONFUSION_COUNTS),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from textsignal.defaults import CLUSTER_COUNT, MAX_JSON_FILES, SEED
 from textsignal.jobs import clustering, evaluation, handover, intake, training
 from textsignal.jobs.inputs import cleaned_tweets, labelled_corpus
-from textsignal.operators.classifiers import fit_logistic, fit_svm
+from textsignal.operators.classifiers import fit_logistic
 from textsignal.operators.kmeans import Start, fit_cluster_model
 from textsignal.operators.metrics import classification_report
-from textsignal.operators.penalised import fit_penalised
+from textsignal.operators.penalised import fit_penalised, fit_svm
 from textsignal.plans.catalog import named_queries
 from textsignal.plans.views import CORPUS_LABELS
 from textsignal.sources import model_store

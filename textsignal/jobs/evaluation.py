@@ -1,7 +1,6 @@
 """Jobs that measure a classifier on rows it was not trained on."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import product
 
@@ -13,7 +12,7 @@ from textsignal.jobs.clustering import cluster_tweets
 from textsignal.jobs.inputs import Source, labelled_corpus, usable_rows
 from textsignal.jobs.training import Fit, train
 from textsignal.operators.classifiers import fit_logistic, labeled_features
-from textsignal.operators.execution import map_concurrently, persisted, small_table
+from textsignal.operators.execution import cache_scope, map_concurrently, small_table
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.models import LinearModel
 from textsignal.operators.penalised import fit_penalised
@@ -76,7 +75,8 @@ def cross_validate(
     fold_nos = range(1, n_folds + 1)
     rows = labelled_corpus(spark, corpus, label, rejects)
     dealt = materialize(random_split(rows, dict.fromkeys(fold_nos, 1), "fold_no"), "folds")
-    with persisted(labeled_features(dealt.drop("tweet_id"), WIDE_WIDTH)) as examples:
+    with cache_scope() as cache:
+        examples = cache(labeled_features(dealt.drop("tweet_id"), WIDE_WIDTH))
 
         def fit_without(fold_no: int) -> LinearModel:
             return fit_logistic(examples.where(F.col("fold_no") != fold_no), WIDE_WIDTH)
@@ -99,10 +99,8 @@ def tune_width_and_penalty(
     ``best`` marks the most right predictions; then the smaller width, then the larger penalty.
     """
     training, test = _sides(labelled_corpus(spark, corpus, label, rejects), 0.7)
-    with ExitStack() as caches:
-        examples = {
-            width: caches.enter_context(persisted(labeled_features(training, width))) for width in widths
-        }
+    with cache_scope() as cache:
+        examples = {width: cache(labeled_features(training, width)) for width in widths}
 
         def try_setting(setting: tuple[int, float]) -> Row:
             width, penalty = setting

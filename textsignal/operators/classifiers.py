@@ -1,17 +1,16 @@
-"""Three-class linear classifiers on hashed word counts, fitted by ``pyspark.ml``.
+"""Training examples, and three-class logistic regression on them by ``pyspark.ml``.
 
-The fits read their examples more than once, so callers keep them ``persisted``.
+Fits read their examples more than once, so callers keep them ``persisted``.
 """
 
-import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
 from textsignal.functions.terms import hashed_counts, words
 from textsignal.functions.vectors import to_ml_vector
-from textsignal.operators.execution import map_concurrently
+from textsignal.operators.execution import small_table
 from textsignal.operators.models import LinearModel
 
 # Every task returns a whole gradient, which outweighs the work on fewer rows than this.
@@ -39,42 +38,10 @@ def count_examples(examples: DataFrame) -> int:
 
 def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """Fit multinomial logistic regression without intercept or penalty."""
-    rows = _estimator_input(examples, count_examples(examples), width, last_label=max(CLASSES))
-    estimator = LogisticRegression(family="multinomial", fitIntercept=False, maxIter=max_iterations)
-    return LinearModel(estimator.fit(rows).coefficientMatrix.toArray())
-
-
-def fit_svm(
-    examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
-) -> LinearModel:
-    """Fit one linear support-vector scorer per class against the others, without intercept.
-
-    Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights.
-    """
-    n_examples = count_examples(examples)
-
-    def fit_class(class_no: int) -> np.ndarray:
-        estimator = LinearSVC(
-            # The estimator's mean is over one more row than there are examples.
-            regParam=penalty * n_examples / (n_examples + 1),
-            standardization=False,
-            fitIntercept=False,
-            maxIter=max_iterations,
-        )
-        members = examples.withColumn("label", (F.col("label") == class_no).cast("double"))
-        return estimator.fit(_estimator_input(members, n_examples, width, last_label=1)).coefficients.toArray()
-
-    return LinearModel(np.stack(map_concurrently(examples.sparkSession, fit_class, CLASSES)))
-
-
-def _estimator_input(examples: DataFrame, n_examples: int, width: int, last_label: int) -> DataFrame:
-    """Give ``label`` and ``features``, with one wordless row of the last label added.
-
-    That row's loss does not depend on the weights. It makes the estimator fit every class even if the
-    last is missing, and keep words that it would drop for occurring equally often in every row.
-    """
-    wordless = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(last_label).alias("label"), F.lit(" ").alias("tweets")
-    )
+    n_tasks = count_examples(examples) // MIN_EXAMPLES_PER_TASK + 1
+    # A row without words has the same loss under any weights. It makes the estimator fit every class even
+    # if the last is missing, and keep words that it would drop for occurring equally often in every row.
+    wordless = small_table(examples.sparkSession, [(max(CLASSES), " ")], "label int, tweets string")
     rows = examples.select("label", "features").unionByName(labeled_features(wordless, width))
-    return rows.coalesce(n_examples // MIN_EXAMPLES_PER_TASK + 1)
+    estimator = LogisticRegression(family="multinomial", fitIntercept=False, maxIter=max_iterations)
+    return LinearModel(estimator.fit(rows.coalesce(n_tasks)).coefficientMatrix.toArray())

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +29,18 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cache_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that computes and caches DataFrames until the block ends."""
+    with ExitStack() as caches:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            caches.enter_context(persisted(rows)).count()
+            return rows
+
+        yield cache
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], tasks_each: int = 1
 ) -> list[Result]:

@@ -136,10 +136,11 @@ def _syntax_status() -> Column:
 def _with_records(
     parsed: DataFrame, status: Column, values: dict[str, Column], schema: T.StructType
 ) -> DataFrame:
-    """Add the status, and the declared fields, which are null unless the line is accepted."""
+    """Add the status. An accepted line gets the declared fields in place of its text; others get nulls."""
     is_accepted = F.col("status") == "accepted"
     record = {
         field.name: F.when(is_accepted, typed_value(values[field.name], field.dataType))
         for field in schema
     }
+    record["line_text"] = F.when(~is_accepted, F.col("line_text"))
     return parsed.withColumn("status", status).withColumns(record).drop("fields")

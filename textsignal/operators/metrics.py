@@ -139,3 +139,18 @@ def agreement_report(rows: DataFrame, first: str, second: str) -> DataFrame:
         .withColumn("kappa", contingency.cohen_kappa(table))
         .drop("table")
     )
+
+
+def alignment_report(rows: DataFrame, cluster: str, label: str) -> DataFrame:
+    """Count rows by cluster and class in nine cells, and mark the best one-to-one renaming as ``matched``.
+
+    ``aligned_accuracy`` is the matched cells' share of all rows.
+    """
+    table = F.col("table")
+    matched = (
+        rows.agg(contingency.tabulate(cluster, label).alias("table"))
+        .withColumn("matching", contingency.best_matching(table))
+        .withColumn("aligned_accuracy", F.try_divide("matching.n_matched", contingency.grand_total(table)))
+    )
+    is_matched = (F.get("matching.columns", cluster) == F.col(label)).alias("matched")
+    return table_cells(matched, cluster, label).select(cluster, label, "n_rows", is_matched, "aligned_accuracy")

@@ -1,14 +1,15 @@
-"""Logistic regression with a quadratic penalty on the weights of raw counts.
+"""Linear classifiers with a quadratic penalty on the weights of raw counts.
 
-``pyspark.ml`` optimises in standardised coordinates, where such a penalty on a rare word grows with
-the corpus. It then needs hundreds of passes, and it can neither stop on the gradient nor start from
-earlier weights. L-BFGS scaled by the diagonal of the Hessian needs ten to thirty passes at any size
-(Nocedal and Wright, Numerical Optimization, chapter 7).
+``pyspark.ml`` optimises in standardised coordinates, where such a penalty on a rare word grows with the
+corpus, and its line search stalls on the hinge when one text is very frequent. It then takes hundreds or
+thousands of passes. L-BFGS scaled by the diagonal of the Hessian takes tens at any size (Nocedal and
+Wright, Numerical Optimization, chapter 7), and it can start from earlier weights.
 """
 
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,13 +23,36 @@ from textsignal.operators.passes import VectorBlocks, vector_blocks
 
 # A fit has converged once no partial derivative of the objective is larger than this.
 GRADIENT_TOLERANCE = 5e-5
+# The hinge's corner is smoothed over ever narrower bands of scores, each fit starting from the last.
+HINGE_BANDS = (1.0, 0.2, 0.04)
+
 _REMEMBERED_STEPS = 10
-_MAX_HALVINGS = 40
+_MAX_BACKTRACKS = 30
+
+# Maps class scores and true classes, both of shape (classes, rows), to the summed loss and its first and
+# second derivatives by each score.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+
+
+def softmax_loss(scores: np.ndarray, is_true: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The ``Loss`` of multinomial logistic regression."""
+    shifted = scores - scores.max(axis=0)
+    log_probabilities = shifted - np.log(np.exp(shifted).sum(axis=0))
+    probabilities = np.exp(log_probabilities)
+    return -log_probabilities[is_true].sum(), probabilities - is_true, probabilities * (1 - probabilities)
+
+
+def hinge_loss(scores: np.ndarray, is_true: np.ndarray, band: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The ``Loss`` of each class against the others: the hinge, with a parabola within ``band`` of scores."""
+    signs = np.where(is_true, 1.0, -1.0)
+    shortfalls = 1 - signs * scores + band / 2
+    slopes = np.clip(shortfalls / band, 0, 1)
+    return (slopes * (shortfalls - slopes * band / 2)).sum(), -signs * slopes, (slopes % 1 > 0) / band
 
 
 @dataclass(frozen=True, eq=False)
 class Evaluation:
-    """The objective at ``weights``, with its gradient and the diagonal of its Hessian."""
+    """An objective at ``weights``, with its gradient and each bucket's curvature."""
 
     weights: np.ndarray
     value: float
@@ -36,64 +60,87 @@ class Evaluation:
     curvature: np.ndarray
 
 
+@dataclass(frozen=True, eq=False)
+class Objective:
+    """The mean loss over labelled blocks, plus the sum of ``penalty / 2 * (weights - anchor) ** 2``.
+
+    ``penalty`` is one positive number, or one per bucket.
+    """
+
+    blocks: VectorBlocks
+    loss: Loss
+    penalty: float | np.ndarray
+    anchor: float | np.ndarray = 0.0
+
+    def evaluate(self, weights: np.ndarray) -> Evaluation:
+        """Take one pass over the blocks."""
+        width = weights.shape[1]
+        totals = self.blocks.sum(partial(_loss_totals, self.loss, weights), shape=(1 + width + weights.size,))
+        loss, curvature, gradient = np.split(totals / max(self.blocks.n_rows, 1), [1, 1 + width])
+        pull = self.penalty * (weights - self.anchor)
+        value = loss.item() + (pull * (weights - self.anchor)).sum() / 2
+        return Evaluation(weights, value, gradient.reshape(weights.shape) + pull, curvature + self.penalty)
+
+    def minimize(self, start: np.ndarray, max_iterations: int, least_gain: float = 0.0) -> Evaluation:
+        """Descend until the gradient vanishes or a step lowers the objective by ``least_gain`` or less."""
+        if np.min(self.penalty) <= 0:
+            raise ValueError("the penalty must be positive")
+        current = self.evaluate(start)
+        history = deque(maxlen=_REMEMBERED_STEPS)
+        for _ in range(max_iterations):
+            if np.abs(current.gradient).max() <= GRADIENT_TOLERANCE:
+                break
+            previous, current = current, self._backtrack(current, _direction(current, history))
+            if previous.value - current.value <= least_gain:
+                break
+            history.append((current.weights - previous.weights, current.gradient - previous.gradient))
+        return current
+
+    def _backtrack(self, start: Evaluation, direction: np.ndarray) -> Evaluation:
+        """Shorten the step to the low point of a fitted parabola until the objective falls enough."""
+        slope, length = (start.gradient * direction).sum(), 1.0
+        for _ in range(_MAX_BACKTRACKS):
+            candidate = self.evaluate(start.weights + length * direction)
+            gained_share = (candidate.value - start.value) / (length * slope)
+            if gained_share > 1e-4:
+                return candidate
+            length *= max(0.1, 0.5 / (1 - gained_share))
+        return start
+
+
 def fit_penalised(
     examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
 ) -> LinearModel:
     """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights."""
-    origin = np.zeros((len(CLASSES), width))
-    if count_examples(examples) == 0:
-        return LinearModel(origin)
+    count_examples(examples)
     with vector_blocks(examples, ml_vectors(F.col("features"), width), "label") as blocks:
-        return LinearModel(minimize_loss(blocks, origin, penalty, max_iterations).weights)
+        objective = Objective(blocks, softmax_loss, penalty)
+        return LinearModel(objective.minimize(np.zeros((len(CLASSES), width)), max_iterations).weights)
 
 
-def minimize_loss(
-    blocks: VectorBlocks, anchor: np.ndarray, penalty: float | np.ndarray, max_iterations: int
-) -> Evaluation:
-    """Minimise the mean softmax loss plus the sum of ``penalty / 2 * (weights - anchor) ** 2``.
+def fit_svm(
+    examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
+) -> LinearModel:
+    """Fit one linear support-vector scorer per class against the others, all in the same passes.
 
-    ``penalty`` is one positive number, or one per bucket.
+    Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights.
     """
-    if np.min(penalty) <= 0:
-        raise ValueError("the penalty must be positive")
-
-    def evaluate(weights: np.ndarray) -> Evaluation:
-        n_classes, width = weights.shape
-        totals = blocks.sum(
-            lambda matrix, labels: _loss_totals(matrix, labels, weights),
-            shape=(1 + width + weights.size,),
-        )
-        loss, curvature, gradient = np.split(totals / max(blocks.n_rows, 1), [1, 1 + width])
-        pull = penalty * (weights - anchor)
-        value = loss.item() + (pull * (weights - anchor)).sum() / 2
-        return Evaluation(weights, value, gradient.reshape(n_classes, width) + pull, curvature + penalty)
-
-    current = evaluate(anchor)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(max_iterations):
-        if np.abs(current.gradient).max() <= GRADIENT_TOLERANCE:
-            break
-        following = _backtrack(evaluate, current, _direction(current, history))
-        if following is None:
-            break
-        history.append((following.weights - current.weights, following.gradient - current.gradient))
-        current = following
-    return current
-
-
-def _loss_totals(matrix: CountMatrix, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    count_examples(examples)
+    weights = np.zeros((len(CLASSES), width))
+    with vector_blocks(examples, ml_vectors(F.col("features"), width), "label") as blocks:
+        for band in HINGE_BANDS:
+            objective = Objective(blocks, partial(hinge_loss, band=band), penalty)
+            weights = objective.minimize(weights, max_iterations // len(HINGE_BANDS), 1e-4 * band).weights
+    return LinearModel(weights)
+
+
+def _loss_totals(loss: Loss, weights: np.ndarray, matrix: CountMatrix, labels: np.ndarray) -> np.ndarray:
     """Sum a block's loss, curvature per bucket and gradient per weight into one flat array."""
-    width = weights.shape[1]
-    true_cells = labels, np.arange(len(labels))
-    scores = matrix.dot(weights)
-    scores -= scores.max(axis=0)
-    log_probabilities = scores - np.log(np.exp(scores).sum(axis=0))
-    errors = np.exp(log_probabilities)
+    n_classes, width = weights.shape
+    value, slopes, bends = loss(matrix.dot(weights), np.arange(n_classes)[:, None] == labels)
     squares = CountMatrix(matrix.offsets, matrix.buckets, np.square(matrix.tfs))
-    curvature = squares.weighted_sum((errors * (1 - errors)).mean(axis=0), width)
-    errors[true_cells] -= 1
-    gradients = [matrix.weighted_sum(class_errors, width) for class_errors in errors]
-    return np.concatenate([[-log_probabilities[true_cells].sum()], curvature, *gradients])
+    gradients = [matrix.weighted_sum(class_slopes, width) for class_slopes in slopes]
+    return np.concatenate([[value], squares.weighted_sum(bends.mean(axis=0), width), *gradients])
 
 
 def _direction(point: Evaluation, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -109,15 +156,3 @@ def _direction(point: Evaluation, history: Sequence[tuple[np.ndarray, np.ndarray
     for step, change in history:
         direction += (shares.pop() - (change * direction).sum() / (step * change).sum()) * step
     return direction
-
-
-def _backtrack(
-    evaluate: Callable[[np.ndarray], Evaluation], start: Evaluation, direction: np.ndarray
-) -> Evaluation | None:
-    """Halve the step until the objective falls enough; ``None`` at the limit of precision."""
-    slope = (start.gradient * direction).sum()
-    for length in 0.5 ** np.arange(_MAX_HALVINGS):
-        candidate = evaluate(start.weights + length * direction)
-        if candidate.value < start.value + 1e-4 * length * slope:
-            return candidate
-    return None

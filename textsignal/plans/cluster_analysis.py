@@ -1,12 +1,13 @@
 """Queries that say what the stored clusters hold and how they relate to the sentiment labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLUSTER_COUNT
 from textsignal.functions import contingency
 from textsignal.functions.terms import non_empty_words
-from textsignal.operators.metrics import table_cells
+from textsignal.functions.times import utc_date
+from textsignal.operators.metrics import alignment_report
 from textsignal.operators.ranking import top_per_group
 from textsignal.operators.silhouette import silhouettes
 from textsignal.operators.validation import valid_rows
@@ -32,6 +33,13 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each cluster's share and mean distance by day, to see when the centres need a refresh."""
+    days = views.assigned(spark, data_dir).groupBy(utc_date("collected_at").alias("collected_on"), "cluster_no")
+    counted = days.agg(F.count("*").alias("n_rows"), F.avg("sq_distance").alias("mean_sq_distance"))
+    return counted.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("collected_on")))
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the trigram clusters are separated, by the mean silhouette of all tweets."""
     return silhouettes(views.cleaned(spark, data_dir), stored_cluster_model(spark, data_dir, "trigram"))
@@ -97,19 +105,7 @@ def cluster_label_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate word clusters with annotated classes, and mark the best one-to-one renaming."""
     corpus = valid_rows(read_texts(spark, data_dir, "labeled_tweets"), ["label_a"])
     assigned = stored_cluster_model(spark, data_dir, "word").assign(corpus)
-    table = F.col("table")
-    matched = (
-        assigned.agg(contingency.tabulate("cluster_no", "label_a").alias("table"))
-        .withColumn("matching", contingency.best_matching(table))
-        .withColumn("aligned_accuracy", F.try_divide("matching.n_matched", contingency.grand_total(table)))
-    )
-    return table_cells(matched, "cluster_no", "label_a").select(
-        "cluster_no",
-        F.col("label_a").cast("bigint"),
-        "n_rows",
-        (F.get("matching.columns", "cluster_no") == F.col("label_a")).alias("matched"),
-        "aligned_accuracy",
-    )
+    return alignment_report(assigned, "cluster_no", "label_a").withColumn("label_a", F.col("label_a").cast("bigint"))
 
 
 def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements of the queries about the stored clusters."""
 
-from textsignal.plans.views_sql import ASSIGNED, CORPUS, nearest, words
+from textsignal.plans.run_metrics_sql import alignment
+from textsignal.plans.views_sql import ASSIGNED, CORPUS, nearest, utc_date, words
 
 _WORD_CLUSTERS = f"{CORPUS}, assigned AS MATERIALIZED {nearest('corpus', words('tweets'), 'word')}"
 
@@ -10,6 +11,12 @@ SELECT cluster_no, count(*) AS n_rows, count(DISTINCT author_id) AS n_authors, s
     max(sq_distance) AS max_sq_distance, avg(len(text)) AS mean_length
 FROM assigned GROUP BY ALL"""
 
+DAILY_DRIFT = f"""
+WITH {ASSIGNED}
+SELECT {utc_date("collected_at")} AS collected_on, cluster_no, count(*) AS n_rows,
+    avg(sq_distance) AS mean_sq_distance, n_rows / sum(n_rows) OVER (PARTITION BY collected_on) AS share
+FROM assigned GROUP BY collected_on, cluster_no"""
+
 OVER_REPRESENTED_WORDS = f"""
 WITH {ASSIGNED},
 sizes AS (SELECT cluster_no, count(*) AS size, sum(count(*)) OVER () AS total FROM assigned GROUP BY cluster_no),
@@ -32,20 +39,7 @@ SELECT cluster_no, kind,
     text AS cleaned, sq_distance, n_rows, tweet_id
 FROM texts, (VALUES ('nearest', 1), ('farthest', -1)) kinds(kind, direction) QUALIFY rank_no <= 10"""
 
-LABEL_ALIGNMENT = f"""
-WITH {_WORD_CLUSTERS},
-cells AS (
-    SELECT cluster_no::INT AS cluster_no, label_a, count(row_no) AS n_rows
-    FROM range(3) clusters(cluster_no) CROSS JOIN range(3) classes(label_a)
-    LEFT JOIN assigned USING (cluster_no, label_a) GROUP BY ALL),
-best AS (
-    SELECT [a, b, 3 - a - b] AS renaming, sum(n_rows) AS n_matched
-    FROM range(3) firsts(a), range(3) seconds(b), cells
-    WHERE a <> b AND label_a = [a, b, 3 - a - b][cluster_no + 1]
-    GROUP BY ALL ORDER BY n_matched DESC, renaming LIMIT 1)
-SELECT cells.*, label_a = renaming[cluster_no + 1] AS matched,
-    n_matched / nullif(sum(n_rows) OVER (), 0) AS aligned_accuracy
-FROM cells, best"""
+LABEL_ALIGNMENT = f"WITH {_WORD_CLUSTERS} SELECT * FROM {alignment('assigned', 'label_a', 'BIGINT')}"
 
 LABEL_AGREEMENT_SCORES = f"""
 WITH {_WORD_CLUSTERS},

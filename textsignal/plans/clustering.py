@@ -17,7 +17,6 @@ from textsignal.operators.kmeans import (
     fit_kmeans,
     measure_clusters,
 )
-from textsignal.operators.models import ClusterModel
 from textsignal.plans import views
 from textsignal.sources.folders import materialize, scratch_path
 from textsignal.sources.model_store import (

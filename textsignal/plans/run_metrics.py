@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.functions import contingency
 from textsignal.operators import metrics
 from textsignal.operators.significance import compare_runs, f1_intervals
 from textsignal.sources.tables import read_table

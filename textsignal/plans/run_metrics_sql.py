@@ -12,7 +12,8 @@ def report(pairs: str, key: str) -> str:
             count(*) FILTER (prediction = 0) AS pred_0, count(*) FILTER (prediction = 1) AS pred_1,
             count(*) FILTER (prediction = 2) AS pred_2, sum(count(*)) OVER (PARTITION BY {key}) AS total
         FROM pairs GROUP BY {key}, label),
-    errors AS (SELECT {key}, prediction AS label, count(*) AS n FROM pairs WHERE prediction <> pairs.label GROUP BY ALL),
+    errors AS (
+        SELECT {key}, prediction AS label, count(*) AS n FROM pairs WHERE prediction <> pairs.label GROUP BY ALL),
     classes AS (
         SELECT *, coalesce(n, 0) AS fp, if(tp + fp = 0, 0, tp / (tp + fp)) AS "precision", tp / support AS recall,
             fp / nullif(total - support, 0) AS fpr, 2 * tp / (support + tp + fp) AS f1
@@ -27,6 +28,23 @@ def report(pairs: str, key: str) -> str:
     FROM classes GROUP BY {key}"""
 
 
+def alignment(rows: str, label: str, label_type: str) -> str:
+    """Count rows by ``cluster_no`` and a class column, and mark the best one-to-one renaming."""
+    return f"""(
+    WITH cells AS (
+        SELECT cluster_no::INT AS cluster_no, {label}::{label_type} AS {label}, count(row_no) AS n_rows
+        FROM range(3) clusters(cluster_no) CROSS JOIN range(3) classes({label})
+        LEFT JOIN {rows} USING (cluster_no, {label}) GROUP BY ALL),
+    best AS (
+        SELECT [a, b, 3 - a - b] AS renaming, sum(n_rows) AS n_matched
+        FROM range(3) firsts(a), range(3) seconds(b), cells
+        WHERE a <> b AND {label} = [a, b, 3 - a - b][cluster_no + 1]
+        GROUP BY ALL ORDER BY n_matched DESC, renaming LIMIT 1)
+    SELECT cells.*, {label} = renaming[cluster_no + 1] AS matched,
+        n_matched / nullif(sum(n_rows) OVER (), 0) AS aligned_accuracy
+    FROM cells, best)"""
+
+
 CLASSIFICATION_REPORTS = report(AUDITED, "run_id")
 
 

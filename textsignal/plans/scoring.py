@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsignal.defaults import CLASSES
 from textsignal.functions.classes import log_loss, margin
 from textsignal.jobs.training import score_tweets
-from textsignal.operators.metrics import classification_report
+from textsignal.operators.metrics import alignment_report, classification_report
 from textsignal.operators.ranking import top_per_group
 from textsignal.operators.roc import roc_auc
 from textsignal.operators.term_counts import word_uses
@@ -53,6 +53,31 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_class.join(areas, keys, "left").fillna(0, ["n_positive", "n_negative"])
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each stored classifier's probabilities with its accuracy, to see how far they can be trusted.
+
+    A ``band`` holds the predictions whose probability is from that many tenths up to the next.
+    """
+    scored = valid_rows(_scored_corpus(spark, data_dir), ["label"])
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int").alias("band")
+    return scored.groupBy("model_name", band).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+
+
+def cross_corpus_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate the second corpus's clusters with predicted classes, and mark the best renaming.
+
+    Plain accuracy against cluster numbers depends on how the clusters happened to be numbered;
+    ``aligned_accuracy`` does not.
+    """
+    clustered = valid_rows(read_texts(spark, data_dir, "clustered_tweets"), ["label"])
+    scored = stored_linear_model(spark, data_dir).predict(clustered.withColumnRenamed("label", "cluster_no"))
+    return alignment_report(scored, "cluster_no", "prediction")
+
+
 def class_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty corpus words that push each stored classifier most towards each class.
 

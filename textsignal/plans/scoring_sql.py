@@ -1,6 +1,6 @@
 """DuckDB statements of the queries about the stored classifiers."""
 
-from textsignal.plans.run_metrics_sql import report
+from textsignal.plans.run_metrics_sql import alignment, report
 from textsignal.plans.views_sql import CORPUS, PREDICTED, bucket, scored
 from textsignal.plans.vocabulary_sql import HASHED_VOCABULARY
 
@@ -8,7 +8,8 @@ _SCORED_CORPUS = f"""{CORPUS}, scored AS MATERIALIZED (
     SELECT 'label_a' AS model_name, label_a AS label, * FROM {scored("corpus", "tweets", "label_a")}
     UNION ALL SELECT 'label_b', label_b, * FROM {scored("corpus", "tweets", "label_b")})"""
 
-_MODELS_AND_CLASSES = "(VALUES ('label_a'), ('label_b')) models(model_name) CROSS JOIN (VALUES (0), (1), (2)) classes(class_no)"
+_MODELS_AND_CLASSES = """(VALUES ('label_a'), ('label_b')) models(model_name)
+    CROSS JOIN (VALUES (0), (1), (2)) classes(class_no)"""
 
 _MARGIN = "scores[class_no + 1] - greatest(scores[(class_no + 1) % 3 + 1], scores[(class_no + 2) % 3 + 1])"
 
@@ -40,6 +41,17 @@ SELECT model_name, class_no, count(*) FILTER (positive) AS n_positive, count(*)
     (sum(middle_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
 FROM ranked GROUP BY model_name, class_no"""
 
+CALIBRATION_BANDS = f"""
+WITH {_SCORED_CORPUS}
+SELECT model_name, least(floor(probability * 10), 9)::INT AS band, count(*) AS n_rows,
+    avg(probability) AS mean_probability, count(*) FILTER (prediction = label) / n_rows AS accuracy
+FROM scored WHERE label BETWEEN 0 AND 2 GROUP BY model_name, band"""
+
+CLUSTERS_ALIGNED_WITH_CLASSES = f"""
+WITH clustered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, label AS cluster_no, tweets FROM clustered_tweets WHERE tweets IS NOT NULL)
+SELECT * FROM {alignment(scored("clustered", "tweets", "label_a"), "prediction", "INT")}"""
+
 INFLUENTIAL_WORDS = f"""
 WITH weights AS (
     SELECT model_name, bucket_no,

@@ -7,9 +7,8 @@ from textsignal.functions.terms import bucket, words
 from textsignal.jobs import evaluation
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.jobs.training import train, train_and_label
-from textsignal.operators.classifiers import fit_svm
 from textsignal.operators.metrics import accuracy_summary, classification_report
-from textsignal.operators.penalised import fit_penalised
+from textsignal.operators.penalised import fit_penalised, fit_svm
 from textsignal.sources.folders import scratch_path
 from textsignal.sources.model_store import load_linear_model, save_linear_model, weight_table
 from textsignal.sources.tables import read_table, spread

@@ -9,7 +9,6 @@ import posixpath
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,23 +105,32 @@ def read_document(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-@dataclass(frozen=True)
 class DocumentLog:
-    """A folder of numbered JSON documents, of which the last is the current one."""
+    """A folder of numbered JSON documents, of which the last is the current one.
 
-    spark: SparkSession
-    folder: str
+    The folder is listed only once, so a long history does not slow down the stream that adds to it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._last = max((int(name.removesuffix(".json")) for name in list_names(spark, folder)), default=-1)
 
     def latest(self) -> dict | None:
         """Read the current document, if there is one."""
-        names = list_names(self.spark, self.folder)
-        return read_document(self.spark, f"{self.folder}/{names[-1]}") if names else None
+        self._catch_up()
+        return read_document(self._spark, self._path(self._last)) if self._last >= 0 else None
 
     def append(self, document: dict) -> None:
-        """Make a document the current one."""
-        names = list_names(self.spark, self.folder)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        write_document(self.spark, f"{self.folder}/{number:010d}.json", document)
+        """Make a document the current one. Fails if another writer added one since this log last looked."""
+        write_document(self._spark, self._path(self._last + 1), document)
+        self._last += 1
+
+    def _catch_up(self) -> None:
+        while exists(self._spark, self._path(self._last + 1)):
+            self._last += 1
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
 
 def _pending_beside(path: str) -> str:

@@ -1,6 +1,8 @@
 """JSON Lines files: as records, or as numbered lines for strict intake."""
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ def write_json_lines(rows: DataFrame, folder: str, max_files: int | None = MAX_J
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or all under a folder, as ``file_name``, ``line_no`` and ``line_text``."""
-    return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)), path)
+    lines = with_origin(spark.read.text(path, recursiveFileLookup=True))
+    return number_lines(lines, path, keep=partial(materialize, purpose="lines"))
 
 
 def with_origin(text_scan: DataFrame) -> DataFrame:
@@ -42,15 +45,17 @@ def with_origin(text_scan: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, root: str) -> DataFrame:
+def number_lines(lines: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number the lines of ``with_origin`` from 1 within each file, and name files below ``root``.
 
     A subfolder of ``part-`` files, as Spark writes it, counts as one file. No task needs a whole
     file: each split numbers its own lines, and a running total over the splits' line counts shifts
     the numbers into place.
+
+    ``keep`` stores or caches a DataFrame. Both steps then see the same serial numbers, and Spark knows the
+    size of the shifts and broadcasts them only while that is under its threshold.
     """
-    # Both steps must see the same serial numbers, so they are stored first.
-    serials = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    serials = keep(lines.withColumn("serial", F.monotonically_increasing_id()))
     splits = (
         serials.groupBy("path", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
@@ -60,8 +65,7 @@ def number_lines(lines: DataFrame, root: str) -> DataFrame:
     shifts = splits.select(
         "path", "split_start", "file_name", (last_line - F.col("last_serial")).alias("shift")
     )
-    # Spark knows a stored table's size, and broadcasts it only while it is under the threshold.
-    return serials.join(materialize(shifts, "splits"), ["path", "split_start"]).select(
+    return serials.join(keep(shifts), ["path", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 

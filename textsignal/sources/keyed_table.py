@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ class KeyedTable:
         files = self._current_files()
         folder = uuid.uuid4().hex
         with persisted(changes):
+            if changes.count() == 0:
+                return
             touched = self._files_holding(changes, files)
             rows = changes.unionByName(self._read_files(touched)) if touched else changes
             merged = self.newest_rows(rows.repartitionByRange(*self.keys))
@@ -52,7 +55,7 @@ class KeyedTable:
         order = [F.desc(column) for column in self.newest_by]
         return top_per_group(rows, self.keys, order, limit=1).drop("rank_no")
 
-    @property
+    @cached_property
     def _commits(self) -> DocumentLog:
         return DocumentLog(self.spark, f"{self.path}/commits")
 

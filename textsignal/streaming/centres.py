@@ -62,10 +62,10 @@ def start_centre_updates(
     of an earlier date count towards the current one. The state is saved after each date of a batch,
     so a batch that is run again after a stop goes on with the first date not yet applied.
     """
-    spark = tweets.sparkSession
+    states = DocumentLog(tweets.sparkSession, f"{folder}/states")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state = _load_state(spark, folder, model)
+        state = _load_state(states, model)
         day_no = F.coalesce(F.unix_date(utc_date("collected_at")), F.lit(0)).alias("day")
         cleaned = spread(batch).select(day_no, clean_text(F.col("tweets")).alias("tweets"))
         with persisted(cleaned):
@@ -75,7 +75,7 @@ def start_centre_updates(
                 if (batch_id, day) > state.applied:
                     state = _apply_day(state, cleaned.where(F.col("day") == day), day, n_partitions)
                     state = replace(state, applied=(batch_id, day))
-                    _save_state(spark, folder, state)
+                    _save_state(states, state)
 
     rows = valid_rows(tweets).select("collected_at", "tweets")
     return start(rows.writeStream.foreachBatch(apply_batch), folder, every)
@@ -85,7 +85,7 @@ def current_centres(
     spark: SparkSession, folder: str, model: ClusterModel
 ) -> tuple[ClusterModel, np.ndarray]:
     """Give ``model`` as the stream has moved it, and the number of rows that each centre got."""
-    state = _load_state(spark, folder, model).closed()
+    state = _load_state(DocumentLog(spark, f"{folder}/states"), model).closed()
     return ClusterModel(model.terms, state.centres), state.masses.astype(np.int64) - 1
 
 
@@ -100,13 +100,13 @@ def _apply_day(state: CentreState, rows: DataFrame, day: int, n_partitions: int)
     return replace(state, day_totals=state.day_totals + totals)
 
 
-def _save_state(spark: SparkSession, folder: str, state: CentreState) -> None:
+def _save_state(states: DocumentLog, state: CentreState) -> None:
     arrays = {name: getattr(state, name).tolist() for name in _ARRAYS}
-    DocumentLog(spark, f"{folder}/states").append({"day": state.day, "applied": state.applied, **arrays})
+    states.append({"day": state.day, "applied": state.applied, **arrays})
 
 
-def _load_state(spark: SparkSession, folder: str, model: ClusterModel) -> CentreState:
-    saved = DocumentLog(spark, f"{folder}/states").latest()
+def _load_state(states: DocumentLog, model: ClusterModel) -> CentreState:
+    saved = states.latest()
     if saved is None:
         return CentreState.initial(model)
     return CentreState(*(np.array(saved[name]) for name in _ARRAYS), saved["day"], tuple(saved["applied"]))

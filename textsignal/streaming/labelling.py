@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textsignal.functions.cleaning import clean_text
-from textsignal.operators.execution import persisted
+from textsignal.operators.execution import cache_scope
 from textsignal.operators.json_records import accepted_records, check_tweet_lines, quarantined_lines
 from textsignal.operators.models import ClusterModel
 from textsignal.operators.validation import valid_rows
@@ -28,7 +28,8 @@ def start_cleaning(
     """
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        with persisted(check_tweet_lines(number_lines(lines, inbox))) as checked:
+        with cache_scope() as cache:
+            checked = cache(check_tweet_lines(number_lines(lines, inbox, keep=cache)))
             cleaned = accepted_records(checked).withColumn("cleaned", clean_text(F.col("tweets")))
             write_table_once(cleaned.drop("tweets"), f"{folder}/cleaned/batch={batch_id}")
             write_table_once(quarantined_lines(checked), f"{folder}/quarantine/batch={batch_id}")

@@ -14,7 +14,7 @@ from textsignal.defaults import CLASSES, WIDE_WIDTH
 from textsignal.functions.vectors import word_vectors
 from textsignal.operators.models import LinearModel
 from textsignal.operators.passes import vector_blocks
-from textsignal.operators.penalised import minimize_loss
+from textsignal.operators.penalised import Objective, softmax_loss
 from textsignal.operators.validation import valid_rows
 from textsignal.sources.folders import DocumentLog
 from textsignal.streaming.runner import start
@@ -31,20 +31,19 @@ def start_training(
 
     The model is saved with its batch number, so a batch that is run again after a stop is skipped.
     """
-    spark = corpus.sparkSession
+    models = DocumentLog(corpus.sparkSession, f"{folder}/models")
 
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
-        state = _load_state(spark, folder)
+        state = _load_state(models)
         if batch_id <= state["batch_id"]:
             return
         weights, precision = np.array(state["weights"]), np.array(state["precision"])
         with vector_blocks(batch, word_vectors(F.col("tweets"), WIDE_WIDTH), label) as blocks:
             if blocks.n_rows:
-                fitted = minimize_loss(blocks, weights, precision / blocks.n_rows, ITERATIONS_PER_BATCH)
+                objective = Objective(blocks, softmax_loss, precision / blocks.n_rows, anchor=weights)
+                fitted = objective.minimize(weights, ITERATIONS_PER_BATCH)
                 weights, precision = fitted.weights, fitted.curvature * blocks.n_rows
-        _models(spark, folder).append(
-            {"batch_id": batch_id, "weights": weights.tolist(), "precision": precision.tolist()}
-        )
+        models.append({"batch_id": batch_id, "weights": weights.tolist(), "precision": precision.tolist()})
 
     rows = valid_rows(corpus, [label]).select(label, "tweets")
     return start(rows.writeStream.foreachBatch(learn_batch), folder, every)
@@ -52,15 +51,11 @@ def start_training(
 
 def current_classifier(spark: SparkSession, folder: str) -> LinearModel:
     """Give the model that ``start_training`` saved last."""
-    return LinearModel(np.array(_load_state(spark, folder)["weights"]))
+    return LinearModel(np.array(_load_state(DocumentLog(spark, f"{folder}/models"))["weights"]))
 
 
-def _models(spark: SparkSession, folder: str) -> DocumentLog:
-    return DocumentLog(spark, f"{folder}/models")
-
-
-def _load_state(spark: SparkSession, folder: str) -> dict:
-    return _models(spark, folder).latest() or {
+def _load_state(models: DocumentLog) -> dict:
+    return models.latest() or {
         "batch_id": -1,
         "weights": np.zeros((len(CLASSES), WIDE_WIDTH)),
         "precision": np.full(WIDE_WIDTH, PRIOR_PRECISION),
