@@ -1,8 +1,9 @@
 """Jobs that measure a classifier on rows it was not trained on."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from textsignal.operators.classifiers import fit_logistic, labeled_features
 from textsignal.operators.execution import cache_scope, map_concurrently, small_table
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.models import LinearModel
-from textsignal.operators.penalised import fit_penalised
+from textsignal.operators.penalised import fit_penalties
 from textsignal.operators.splitting import random_split, train_test_split
 from textsignal.sources.folders import materialize
 
@@ -102,15 +103,19 @@ def tune_width_and_penalty(
     with cache_scope() as cache:
         examples = {width: cache(labeled_features(training, width)) for width in widths}
 
-        def try_setting(setting: tuple[int, float]) -> Row:
-            width, penalty = setting
-            fit = partial(fit_penalised, penalty=penalty) if penalty else fit_logistic
-            return accuracy_summary(fit(examples[width], width).predict(test)).first()
-
-        settings = list(product(widths, penalties))
-        results = dict(zip(settings, map_concurrently(spark, try_setting, settings)))
-    best = max(settings, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
-    return small_table(spark, [(*setting, *results[setting], setting == best) for setting in settings], TUNING_SCHEMA)
+        def try_penalties(plan: tuple[int, bool]) -> dict[tuple[int, float], Row]:
+            width, is_penalised = plan
+            if is_penalised:
+                models = fit_penalties(examples[width], width, [penalty for penalty in penalties if penalty])
+            else:
+                models = {0.0: fit_logistic(examples[width], width)}
+            return {(width, penalty): accuracy_summary(models[penalty].predict(test)).first() for penalty in models}
+
+        plans = sorted({(width, bool(penalty)) for width, penalty in product(widths, penalties)})
+        results = reduce(or_, map_concurrently(spark, try_penalties, plans))
+    best = max(results, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
+    rows = [(*setting, *results[setting], setting == best) for setting in sorted(results)]
+    return small_table(spark, rows, TUNING_SCHEMA)
 
 
 def _sides(rows: DataFrame, train_share: float) -> tuple[DataFrame, DataFrame]:

@@ -28,8 +28,8 @@ def labeled_features(rows: DataFrame, width: int, label: str = "label") -> DataF
     )
 
 
-def count_examples(examples: DataFrame) -> int:
-    """Count training examples, and refuse them if any label is not a class."""
+def check_examples(examples: DataFrame) -> int:
+    """Refuse training examples if any label is not a class, and give their number."""
     n_examples, n_valid = examples.agg(F.count("*"), F.count_if(F.col("label").isin(*CLASSES))).first()
     if n_valid < n_examples:
         raise ValueError(f"{n_examples - n_valid} training labels are not among {CLASSES}")
@@ -38,7 +38,7 @@ def count_examples(examples: DataFrame) -> int:
 
 def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """Fit multinomial logistic regression without intercept or penalty."""
-    n_tasks = count_examples(examples) // MIN_EXAMPLES_PER_TASK + 1
+    n_tasks = check_examples(examples) // MIN_EXAMPLES_PER_TASK + 1
     # A row without words has the same loss under any weights. It makes the estimator fit every class even
     # if the last is missing, and keep words that it would drop for occurring equally often in every row.
     wordless = small_table(examples.sparkSession, [(max(CLASSES), " ")], "label int, tweets string")

@@ -1,6 +1,7 @@
 """Scoped caching, concurrent jobs and small results."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -17,12 +18,27 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_FITS = 8
 _TASKS_PER_CORE = 4
+_SETTINGS_LOCK = threading.RLock()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the moment in which Spark copies it into a cache or a stream."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a block of work. Their lineage stays, so lost partitions are rebuilt."""
-    rows.persist()
+    # Otherwise a cache keeps every shuffle partition, however small, and each pass starts a task for it.
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,6 +8,7 @@ Wright, Numerical Optimization, chapter 7), and it can start from earlier weight
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
 from textsignal.functions.vectors import CountMatrix, ml_vectors
-from textsignal.operators.classifiers import count_examples
+from textsignal.operators.classifiers import check_examples
 from textsignal.operators.models import LinearModel
 from textsignal.operators.passes import VectorBlocks, vector_blocks
 
@@ -112,10 +113,19 @@ def fit_penalised(
     examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
 ) -> LinearModel:
     """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights."""
-    count_examples(examples)
-    with vector_blocks(examples, ml_vectors(F.col("features"), width), "label") as blocks:
-        objective = Objective(blocks, softmax_loss, penalty)
-        return LinearModel(objective.minimize(np.zeros((len(CLASSES), width)), max_iterations).weights)
+    return fit_penalties(examples, width, [penalty], max_iterations)[penalty]
+
+
+def fit_penalties(
+    examples: DataFrame, width: int, penalties: Sequence[float], max_iterations: int = MAX_ITERATIONS
+) -> dict[float, LinearModel]:
+    """Make the fit of ``fit_penalised`` for several penalties, each starting from the next larger one's."""
+    weights, models = np.zeros((len(CLASSES), width)), {}
+    with _example_blocks(examples, width) as blocks:
+        for penalty in sorted(penalties, reverse=True):
+            weights = Objective(blocks, softmax_loss, penalty).minimize(weights, max_iterations).weights
+            models[penalty] = LinearModel(weights)
+    return models
 
 
 def fit_svm(
@@ -125,15 +135,19 @@ def fit_svm(
 
     Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights.
     """
-    count_examples(examples)
     weights = np.zeros((len(CLASSES), width))
-    with vector_blocks(examples, ml_vectors(F.col("features"), width), "label") as blocks:
+    with _example_blocks(examples, width) as blocks:
         for band in HINGE_BANDS:
             objective = Objective(blocks, partial(hinge_loss, band=band), penalty)
             weights = objective.minimize(weights, max_iterations // len(HINGE_BANDS), 1e-4 * band).weights
     return LinearModel(weights)
 
 
+def _example_blocks(examples: DataFrame, width: int) -> AbstractContextManager[VectorBlocks]:
+    check_examples(examples)
+    return vector_blocks(examples, ml_vectors(F.col("features"), width), "label")
+
+
 def _loss_totals(loss: Loss, weights: np.ndarray, matrix: CountMatrix, labels: np.ndarray) -> np.ndarray:
     """Sum a block's loss, curvature per bucket and gradient per weight into one flat array."""
     n_classes, width = weights.shape

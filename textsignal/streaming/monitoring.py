@@ -11,11 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from textsignal.functions import contingency
 from textsignal.functions.cleaning import clean_text
 from textsignal.functions.times import MICROS_PER_HOUR, utc_date
+from textsignal.operators.execution import session_setting
 from textsignal.operators.models import LinearModel
 from textsignal.operators.validation import valid_rows
 from textsignal.sources.keyed_table import KeyedTable
 from textsignal.streaming.runner import start
 
+# Tasks add up their rows before the shuffle, so only totals reach the state, and every partition of it
+# costs a file per batch.
+STATE_PARTITIONS = 4
+
 
 def hourly_sentiment_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the result of ``start_hourly_sentiment``."""
@@ -73,4 +78,5 @@ def start_daily_metrics(scored: DataFrame, folder: str, every: str | None = None
 def _keep_current(totals: DataFrame, table: KeyedTable, folder: str, every: str | None) -> StreamingQuery:
     """Merge each batch's changed totals. Counts only grow, so the larger count is the newer row."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    return start(writer, folder, every)
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return start(writer, folder, every)
