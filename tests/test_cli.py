@@ -44,6 +44,17 @@ def test_sentiment_report(run):
     assert overall_row(run("sentiment-report @corpus --label label_b --classifier penalised"))[-1] == "1.0"
 
 
+def test_corpus_fields_can_be_taken_by_position(run, tmp_path):
+    records = [{"first": no % 3, "second": 0, "text": text} for no, text in enumerate(TEXTS * 20)]
+    (tmp_path / "unnamed.json").write_text("\n".join(map(json.dumps, records)))
+    assert overall_row(run("sentiment-report @unnamed.json --by-position"))[-1] == "1.0"
+
+
+def test_a_streamed_classifier_drives_the_hourly_counts(run):
+    run("stream-training @corpus @training --save @model.json")
+    assert run("stream-sentiment @tweets @model.json @hourly").count("|    10|     0|") == 3
+
+
 def test_ingest_train_and_score(run, spark, tmp_path):
     assert "accepted|   60" in run("ingest-corpus @corpus @table @quarantine")
     run("train @table @model.json --format parquet")

@@ -10,7 +10,13 @@ from tests import brute_force
 from tests.sample_tables import read_rows, write_tables
 from textsignal.jobs import clustering as jobs
 from textsignal.operators import kmeans, passes
-from textsignal.operators.kmeans import continue_kmeans, fill_clusters, fit_cluster_model, measure_clusters
+from textsignal.operators.kmeans import (
+    continue_kmeans,
+    fill_clusters,
+    fit_cluster_model,
+    gather_clusters,
+    measure_clusters,
+)
 from textsignal.operators.models import ClusterModel
 from textsignal.operators.silhouette import silhouettes
 from textsignal.plans import cluster_analysis, clustering, views
@@ -146,6 +152,18 @@ def test_continued_fit_equals_brute_force(spark, data_dir, max_iterations):
     assert clusters.sizes.tolist() == np.bincount(nearest, minlength=3).tolist()
 
 
+def test_a_fit_survives_losing_its_cached_rows(spark, awkward_tables, monkeypatch):
+    def lose_caches_and_gather(*args):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return gather_clusters(*args)
+
+    texts, model = views.cleaned(spark, awkward_tables), stored_cluster_model(spark, awkward_tables, "trigram")
+    expected = continue_kmeans(texts, model).means
+    monkeypatch.setattr(kmeans, "gather_clusters", lose_caches_and_gather)
+    assert (continue_kmeans(texts, model).means == expected).all()
+
+
 def test_refined_centres_are_their_clusters_means(spark, small_tables):
     table = clustering.refine_stored_centres(spark, small_tables)
     centres, points = brute_force.dense_table(table, 2_000), brute_force.tweet_vectors(small_tables)

@@ -13,16 +13,15 @@ from textsignal.operators.classifiers import fit_logistic
 from textsignal.operators.kmeans import Start, fit_cluster_model
 from textsignal.operators.metrics import classification_report
 from textsignal.operators.penalised import fit_penalised, fit_svm
+from textsignal.operators.validation import select_corpus
 from textsignal.plans.catalog import named_queries
 from textsignal.plans.views import CORPUS_LABELS
 from textsignal.sources import model_store
 from textsignal.sources.folders import materialize, require_absent, write_table
 from textsignal.sources.tables import SCHEMAS, spread
-from textsignal.streaming.centres import start_centre_updates
-from textsignal.streaming.labelling import start_cleaning, start_cluster_labelling
-from textsignal.streaming.monitoring import start_daily_metrics, start_hourly_sentiment
+from textsignal.streaming import centres, labelling, monitoring
 from textsignal.streaming.runner import watch_folder
-from textsignal.streaming.training import start_training
+from textsignal.streaming.training import current_classifier, start_training
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -43,6 +42,10 @@ ARGUMENTS = {
     "name": {"help": "query name; the command queries lists them"},
     "data_dir": {"help": "folder of Parquet tables"},
     "--format": {"choices": ["json", "parquet"], "default": "json", "help": "input format (default: json)"},
+    "--by-position": {
+        "action": "store_true",
+        "help": "infer the corpus's schema and take its first three fields as the two labels and the text",
+    },
     "--label": {"choices": CORPUS_LABELS, "default": "label_a", "help": "label to learn (default: label_a)"},
     "--classifier": {"choices": list(CLASSIFIERS), "default": "logistic", "help": "(default: logistic)"},
     "--clusters": {"type": int, "default": CLUSTER_COUNT, "help": "(default: %(default)s)"},
@@ -54,6 +57,7 @@ ARGUMENTS = {
     },
     "--rejects": {"help": "new folder for unusable rows and their reasons"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: stop when caught up)"},
+    "--save": {"help": "new file for the model as it stands when the stream stops"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -90,7 +94,7 @@ def cluster_tweets(spark: SparkSession, args: Arguments) -> None:
     clustering.cluster_label_tweets(spark, tweets, args.output, args.rejects, start, args.max_files)
 
 
-@_command("corpus", "output", "--format", "--rejects", "--clusters", "--seed")
+@_command("corpus", "output", "--format", "--by-position", "--rejects", "--clusters", "--seed")
 def cluster_corpus(spark: SparkSession, args: Arguments) -> None:
     """Cluster the corpus by its words, and write each row's cluster beside its label."""
     require_absent(spark, args.output)
@@ -105,14 +109,14 @@ def pseudo_label_report(spark: SparkSession, args: Arguments) -> DataFrame:
     return evaluation.pseudo_label_report(spark, tweets, args.rejects).orderBy("scope")
 
 
-@_command("corpus", "--format", "--rejects", "--label", "--classifier")
+@_command("corpus", "--format", "--by-position", "--rejects", "--label", "--classifier")
 def sentiment_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on part of the corpus, and report the metrics on the rest."""
     corpus, fit = _corpus(spark, args), CLASSIFIERS[args.classifier]
     return evaluation.sentiment_report(spark, corpus, args.label, args.rejects, fit).orderBy("scope")
 
 
-@_command("corpus", "clustered", "--format", "--rejects", "--label")
+@_command("corpus", "clustered", "--format", "--by-position", "--rejects", "--label")
 def cross_corpus_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the corpus, and report against the cluster numbers of a second one."""
     corpus, clustered = _corpus(spark, args), _read(spark, args, args.clustered, "clustered_tweets")
@@ -155,7 +159,7 @@ def upsert_labels(spark: SparkSession, args: Arguments) -> None:
     clustering.upsert_cluster_labels(table, load, model_store.load_cluster_model(spark, args.model))
 
 
-@_command("corpus", "model", "--format", "--rejects", "--label", "--classifier")
+@_command("corpus", "model", "--format", "--by-position", "--rejects", "--label", "--classifier")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train a sentiment classifier on the whole corpus, and save it as a new model file."""
     require_absent(spark, args.model)
@@ -173,40 +177,47 @@ def score(spark: SparkSession, args: Arguments) -> None:
 @_command("inbox", "folder", "--every")
 def stream_clean(spark: SparkSession, args: Arguments) -> None:
     """Clean the tweets of arriving JSON Lines files, and quarantine the bad lines."""
-    start_cleaning(spark, args.inbox, args.folder, args.every).awaitTermination()
+    labelling.start_cleaning(spark, args.inbox, args.folder, args.every).awaitTermination()
 
 
 @_command("inbox", "model", "folder", "--format", "--every")
 def stream_labels(spark: SparkSession, args: Arguments) -> None:
     """Label arriving raw tweets with saved centres."""
-    model = model_store.load_cluster_model(spark, args.model)
-    start_cluster_labelling(_watch(spark, args, "raw_tweets"), model, args.folder, args.every).awaitTermination()
+    tweets, model = _watch(spark, args, "raw_tweets"), model_store.load_cluster_model(spark, args.model)
+    labelling.start_cluster_labelling(tweets, model, args.folder, args.every).awaitTermination()
 
 
-@_command("inbox", "model", "folder", "--format", "--every")
+@_command("inbox", "model", "folder", "--format", "--every", "--save")
 def stream_centres(spark: SparkSession, args: Arguments) -> None:
     """Let saved centres follow arriving raw tweets day by day."""
-    model = model_store.load_cluster_model(spark, args.model)
-    start_centre_updates(_watch(spark, args, "raw_tweets"), model, args.folder, args.every).awaitTermination()
+    tweets, model = _watch(spark, args, "raw_tweets"), model_store.load_cluster_model(spark, args.model)
+    centres.start_centre_updates(tweets, model, args.folder, args.every).awaitTermination()
+    if args.save:
+        moved, _ = centres.current_centres(spark, args.folder, model)
+        model_store.save_cluster_model(spark, moved, args.save)
 
 
 @_command("inbox", "model", "folder", "--format", "--every")
-def stream_sentiment(spark: SparkSession, args: Arguments) -> None:
+def stream_sentiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep hourly sentiment counts of arriving raw tweets under a saved classifier."""
-    model = model_store.load_linear_model(spark, args.model)
-    start_hourly_sentiment(_watch(spark, args, "raw_tweets"), model, args.folder, args.every).awaitTermination()
+    tweets, model = _watch(spark, args, "raw_tweets"), model_store.load_linear_model(spark, args.model)
+    monitoring.start_hourly_sentiment(tweets, model, args.folder, args.every).awaitTermination()
+    return monitoring.hourly_sentiment_table(spark, args.folder).read().orderBy("hour_start", ascending=False)
 
 
 @_command("inbox", "folder", "--format", "--every")
-def stream_metrics(spark: SparkSession, args: Arguments) -> None:
+def stream_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each classifier run's daily metrics as audited predictions arrive."""
-    start_daily_metrics(_watch(spark, args, "scored_tweets"), args.folder, args.every).awaitTermination()
+    monitoring.start_daily_metrics(_watch(spark, args, "scored_tweets"), args.folder, args.every).awaitTermination()
+    return monitoring.daily_metrics_table(spark, args.folder).read().orderBy("scored_on", ascending=False)
 
 
-@_command("inbox", "folder", "--format", "--every", "--label")
+@_command("inbox", "folder", "--format", "--every", "--label", "--save")
 def stream_training(spark: SparkSession, args: Arguments) -> None:
     """Keep training a sentiment classifier as labelled tweets arrive."""
     start_training(_watch(spark, args, "labeled_tweets"), args.folder, args.every, args.label).awaitTermination()
+    if args.save:
+        model_store.save_linear_model(spark, current_classifier(spark, args.folder), args.save)
 
 
 @_command("name", "data_dir", "--output")
@@ -235,6 +246,8 @@ def _read(spark: SparkSession, args: Arguments, path: str, table: str) -> DataFr
 
 
 def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.by_position:
+        return select_corpus(spread(spark.read.load(args.corpus, format=args.format)))
     return _read(spark, args, args.corpus, "labeled_tweets")
 
 

@@ -82,27 +82,28 @@ def _fields(decoder: json.JSONDecoder, raw: bytes, names: Collection[str] | None
         return None
     if not isinstance(record, dict):
         return None
-    fields = {}
+    fields, written = {}, None
     for name, value in record.items():
         if names is not None and name not in names:
             continue
-        if value is not None:
-            text = value if isinstance(value, str) else _as_written(decoder, line, name)
-            value = (_KINDS[type(value)], _encodable(text))
+        if isinstance(value, str):
+            value = (_KINDS[type(value)], _encodable(value))
+        elif value is not None:
+            written = written or _as_written(decoder, line)
+            value = (_KINDS[type(value)], written[name])
         fields[_encodable(name)] = value
     return list(fields.items())
 
 
-def _as_written(decoder: json.JSONDecoder, line: str, wanted: str) -> str:
-    """Cut the text of a field's last value out of a well-formed line."""
-    end, text = 0, ""
+def _as_written(decoder: json.JSONDecoder, line: str) -> dict[str, str]:
+    """Cut the text of each field's value out of a well-formed line that has fields."""
+    end, texts = 0, {}
     while separator := _SEPARATOR.match(line, end):
         name, end = decoder.raw_decode(line, separator.end())
         start = _SEPARATOR.match(line, end).end()
         _, end = decoder.raw_decode(line, start)
-        if name == wanted:
-            text = line[start:end]
-    return text
+        texts[name] = line[start:end]
+    return texts
 
 
 def _encodable(text: str) -> str:

@@ -1,6 +1,6 @@
 """Jobs that measure a classifier on rows it was not trained on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 from operator import or_
@@ -103,16 +103,19 @@ def tune_width_and_penalty(
     with cache_scope() as cache:
         examples = {width: cache(labeled_features(training, width)) for width in widths}
 
-        def try_penalties(plan: tuple[int, bool]) -> dict[tuple[int, float], Row]:
-            width, is_penalised = plan
-            if is_penalised:
-                models = fit_penalties(examples[width], width, [penalty for penalty in penalties if penalty])
-            else:
-                models = {0.0: fit_logistic(examples[width], width)}
-            return {(width, penalty): accuracy_summary(models[penalty].predict(test)).first() for penalty in models}
+        def fit_unpenalised(width: int) -> dict[float, LinearModel]:
+            return {0.0: fit_logistic(examples[width], width)} if 0 in penalties else {}
 
-        plans = sorted({(width, bool(penalty)) for width, penalty in product(widths, penalties)})
-        results = reduce(or_, map_concurrently(spark, try_penalties, plans))
+        def fit_with_penalties(width: int) -> dict[float, LinearModel]:
+            return fit_penalties(examples[width], width, [penalty for penalty in penalties if penalty])
+
+        def fit_and_test(trial: tuple[int, Callable]) -> dict[tuple[int, float], Row]:
+            width, fit = trial
+            scored = {penalty: model.predict(test) for penalty, model in fit(width).items()}
+            return {(width, penalty): accuracy_summary(rows).first() for penalty, rows in scored.items()}
+
+        trials = list(product(widths, [fit_unpenalised, fit_with_penalties]))
+        results = reduce(or_, map_concurrently(spark, fit_and_test, trials))
     best = max(results, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
     rows = [(*setting, *results[setting], setting == best) for setting in sorted(results)]
     return small_table(spark, rows, TUNING_SCHEMA)

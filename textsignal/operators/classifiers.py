@@ -3,6 +3,8 @@
 Fits read their examples more than once, so callers keep them ``persisted``.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from textsignal.operators.models import LinearModel
 # Every task returns a whole gradient, which outweighs the work on fewer rows than this.
 MIN_EXAMPLES_PER_TASK = 80_000
 
+_LOG = logging.getLogger(__name__)
+
 
 def labeled_features(rows: DataFrame, width: int, label: str = "label") -> DataFrame:
     """Turn labelled texts into examples: ``label`` as a double and the word counts as ``features``.
@@ -33,6 +37,8 @@ def check_examples(examples: DataFrame) -> int:
     n_examples, n_valid = examples.agg(F.count("*"), F.count_if(F.col("label").isin(*CLASSES))).first()
     if n_valid < n_examples:
         raise ValueError(f"{n_examples - n_valid} training labels are not among {CLASSES}")
+    if n_examples == 0:
+        _LOG.warning("there are no training examples, so every weight will be zero")
     return n_examples
 
 

@@ -6,6 +6,7 @@ thousands of passes. L-BFGS scaled by the diagonal of the Hessian takes tens at
 Wright, Numerical Optimization, chapter 7), and it can start from earlier weights.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
@@ -27,8 +28,10 @@ GRADIENT_TOLERANCE = 5e-5
 # The hinge's corner is smoothed over ever narrower bands of scores, each fit starting from the last.
 HINGE_BANDS = (1.0, 0.2, 0.04)
 
+_ITERATIONS_TO_CONVERGE = 1_000
 _REMEMBERED_STEPS = 10
 _MAX_BACKTRACKS = 30
+_LOG = logging.getLogger(__name__)
 
 # Maps class scores and true classes, both of shape (classes, rows), to the summed loss and its first and
 # second derivatives by each score.
@@ -60,6 +63,11 @@ class Evaluation:
     gradient: np.ndarray
     curvature: np.ndarray
 
+    @property
+    def is_optimal(self) -> bool:
+        """Whether the gradient has vanished."""
+        return np.abs(self.gradient).max() <= GRADIENT_TOLERANCE
+
 
 @dataclass(frozen=True, eq=False)
 class Objective:
@@ -89,7 +97,7 @@ class Objective:
         current = self.evaluate(start)
         history = deque(maxlen=_REMEMBERED_STEPS)
         for _ in range(max_iterations):
-            if np.abs(current.gradient).max() <= GRADIENT_TOLERANCE:
+            if current.is_optimal:
                 break
             previous, current = current, self._backtrack(current, _direction(current, history))
             if previous.value - current.value <= least_gain:
@@ -109,11 +117,9 @@ class Objective:
         return start
 
 
-def fit_penalised(
-    examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
-) -> LinearModel:
+def fit_penalised(examples: DataFrame, width: int, penalty: float = 0.01) -> LinearModel:
     """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights."""
-    return fit_penalties(examples, width, [penalty], max_iterations)[penalty]
+    return fit_penalties(examples, width, [penalty], _ITERATIONS_TO_CONVERGE)[penalty]
 
 
 def fit_penalties(
@@ -123,7 +129,10 @@ def fit_penalties(
     weights, models = np.zeros((len(CLASSES), width)), {}
     with _example_blocks(examples, width) as blocks:
         for penalty in sorted(penalties, reverse=True):
-            weights = Objective(blocks, softmax_loss, penalty).minimize(weights, max_iterations).weights
+            fitted = Objective(blocks, softmax_loss, penalty).minimize(weights, max_iterations)
+            if not fitted.is_optimal:
+                _LOG.warning("the fit with penalty %s stopped before it converged", penalty)
+            weights = fitted.weights
             models[penalty] = LinearModel(weights)
     return models
 

@@ -1,4 +1,4 @@
-"""Counts of the words and trigrams in the column ``tweets``, per value of some keys.
+"""Counts of the words and trigrams in the column ``tweets``.
 
 Terms are counted in each task before the shuffle, so the most frequent costs no more than any other.
 """
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +15,12 @@ from pyspark.sql import types as T
 from textsignal.functions.terms import words
 from textsignal.functions.trigrams import trigram_codes, trigram_of_code
 
+# A sketch of 2 ** 14 registers counts distinct terms with a standard error under 1%.
+SKETCH_BITS = 14
+
 
 def word_uses(texts: DataFrame, *keys: str) -> DataFrame:
-    """Count each ``word``'s occurrences as ``n_uses``."""
+    """Count each ``word``'s occurrences as ``n_uses``, per value of ``keys``."""
     occurrences = texts.select(*keys, F.explode(words(F.col("tweets"))).alias("word"))
     return occurrences.groupBy(*keys, "word").agg(F.count("*").alias("n_uses"))
 
@@ -32,20 +36,51 @@ def word_uses_and_rows(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def trigram_uses_and_rows(cleaned: DataFrame, *keys: str) -> DataFrame:
+def trigram_uses_and_rows(cleaned: DataFrame) -> DataFrame:
     """Count each ``trigram``'s occurrences as ``n_uses``, and the rows that have it as ``n_rows``."""
-    schema = T.StructType([cleaned.schema[key] for key in keys])
-    schema = schema.add("code", "long").add("tf_sum", "long").add("tf_count", "long")
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = trigram_codes(batch["tweets"])
-            rows = matrix.per_entry(np.arange(batch.num_rows))
-            entries = {"code": matrix.buckets.astype(np.int64), "tf": matrix.tfs}
-            table = pa.table(entries | {key: batch[key].take(rows) for key in keys})
-            groups = table.group_by([*keys, "code"], use_threads=False)
-            yield from groups.aggregate([("tf", "sum"), ("tf", "count")]).select(schema.names).to_batches()
-
-    partial = cleaned.select(*keys, "tweets").mapInArrow(count_batches, schema)
-    totals = partial.groupBy(*keys, "code").agg(F.sum("tf_sum").alias("n_uses"), F.sum("tf_count").alias("n_rows"))
-    return totals.select(*keys, trigram_of_code(F.col("code")).alias("trigram"), "n_uses", "n_rows")
+            n_rows, n_uses = np.bincount(matrix.buckets), np.bincount(matrix.buckets, matrix.tfs)
+            codes = np.flatnonzero(n_rows)
+            yield pa.record_batch({"code": codes, "n_uses": n_uses[codes].astype(np.int64), "n_rows": n_rows[codes]})
+
+    per_batch = cleaned.select("tweets").mapInArrow(count_batches, "code bigint, n_uses bigint, n_rows bigint")
+    totals = per_batch.groupBy("code").agg(F.sum("n_uses").alias("n_uses"), F.sum("n_rows").alias("n_rows"))
+    return totals.select(trigram_of_code(F.col("code")).alias("trigram"), "n_uses", "n_rows")
+
+
+def vocabulary_sketches(cleaned: DataFrame, key: str) -> DataFrame:
+    """Give per ``key`` its ``n_rows`` and mergeable sketches of its distinct ``words`` and ``trigrams``.
+
+    Only sketches are shuffled, and their size does not grow with the vocabulary.
+    """
+    schema = T.StructType([cleaned.schema[key]]).add("count_all", "long").add("word", "string").add("code", "long")
+
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, matrix, pieces = batch[key], trigram_codes(batch["tweets"]), pc.split_pattern(batch["tweets"], " ")
+            found_words = pa.table({key: keys.take(pc.list_parent_indices(pieces)), "word": pieces.flatten()})
+            code_keys = keys.take(matrix.per_entry(np.arange(batch.num_rows)))
+            parts = [
+                _grouped(pa.table({key: keys}), ([], "count_all")),
+                _grouped(found_words).filter(pc.field("word") != ""),
+                _grouped(pa.table({key: code_keys, "code": matrix.buckets.astype(np.int64)})),
+            ]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    return (
+        cleaned.select(key, "tweets")
+        .mapInArrow(distinct_terms, schema)
+        .groupBy(key)
+        .agg(
+            F.sum("count_all").alias("n_rows"),
+            F.hll_sketch_agg("word", SKETCH_BITS).alias("words"),
+            F.hll_sketch_agg("code", SKETCH_BITS).alias("trigrams"),
+        )
+    )
+
+
+def _grouped(table: pa.Table, *aggregates: tuple) -> pa.Table:
+    return table.group_by(table.column_names, use_threads=False).aggregate(list(aggregates))

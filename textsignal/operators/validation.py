@@ -28,6 +28,15 @@ def select_labeled(rows: DataFrame, label: str | int, text: str | int) -> DataFr
     )
 
 
+def select_corpus(rows: DataFrame) -> DataFrame:
+    """Take the first three columns, whatever their names, as ``label_a``, ``label_b`` and ``tweets``."""
+    return rows.select(
+        _pick(rows, 0).try_cast("bigint").alias("label_a"),
+        _pick(rows, 1).try_cast("bigint").alias("label_b"),
+        _pick(rows, 2).cast("string").alias("tweets"),
+    )
+
+
 def labeled_output(rows: DataFrame, label: str = "label") -> DataFrame:
     """Give the hand-over shape of labelled texts: ``tweets``, then ``label``."""
     return rows.select("tweets", F.col(label).alias("label"))

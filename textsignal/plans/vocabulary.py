@@ -1,22 +1,17 @@
 """Queries about the words and trigrams in the texts."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
 from textsignal.functions.terms import bucket, non_empty_words, words
-from textsignal.operators.term_counts import trigram_uses_and_rows, word_uses, word_uses_and_rows
+from textsignal.operators.term_counts import trigram_uses_and_rows, vocabulary_sketches, word_uses, word_uses_and_rows
 from textsignal.operators.validation import valid_rows
 from textsignal.plans import views
-from textsignal.sources.folders import materialize
 from textsignal.sources.tables import read_texts
 
 # A word is frequent if it makes up at least one in this many word occurrences.
 FREQUENT_ONE_IN = 1_000
-# Distinct counts use sketches of 2 ** 14 registers, whose standard error is under 1%.
-SKETCH_BITS = 14
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +70,9 @@ def cross_corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct words and trigrams per topic and overall, to size the hash widths.
 
-    The overall figures come from merging the topics' sketches.
+    The overall figures come from merging the topics' sketches, so the texts are read once.
     """
-    cleaned = materialize(views.cleaned(spark, data_dir).select("topic", "tweets"), "cleaned")
-    parts = [
-        cleaned.groupBy("topic").count(),
-        word_uses(cleaned.where("tweets != ''"), "topic").select("topic", "word"),
-        trigram_uses_and_rows(cleaned, "topic").select("topic", "trigram"),
-    ]
-    found = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    topics = found.groupBy("topic").agg(
-        F.sum("count").alias("n_rows"),
-        F.hll_sketch_agg("word", SKETCH_BITS).alias("words"),
-        F.hll_sketch_agg("trigram", SKETCH_BITS).alias("trigrams"),
-    )
+    topics = vocabulary_sketches(views.cleaned(spark, data_dir), "topic")
     overall = topics.agg(
         F.lit(None).alias("topic"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
