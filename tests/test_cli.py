@@ -16,7 +16,7 @@ def run(spark, tmp_path, capsys):
     """Run a command in which ``@name`` stands for a path, and give what it printed."""
     times = {"created_at": "2024-03-04T10:00:00Z", "collected_at": "2024-03-04T10:01:00Z"}
     inputs = {
-        "tweets": [{"tweet_id": no, "tweets": text, **times} for no, text in enumerate([*TEXTS * 10, None])],
+        "tweets": [{"id": no, "tweets": text, **times} for no, text in enumerate([*TEXTS * 10, None])],
         "corpus": [{"label_a": no % 3, "label_b": 2 - no % 3, "tweets": text} for no, text in enumerate(TEXTS * 20)],
     }
     for name, records in inputs.items():
@@ -72,6 +72,17 @@ def test_saved_centres_label_loads_and_streams_alike(run, spark, tmp_path):
     assert merged.select("label").distinct().count() == 3
 
 
+def test_mistakes_get_a_short_message(run):
+    run("train @corpus @model.json --classifier penalised")
+    for command, message in {
+        "train @corpus @model.json": "already exists",
+        "score @nowhere @model.json @scored": "Path does not exist",
+        "upsert-labels @tweets @model.json @labels": "not a model with centres",
+    }.items():
+        with pytest.raises(SystemExit, match=message):
+            run(command)
+
+
 def test_named_queries(run, spark, tmp_path, small_tables):
     assert "confusion_matrix: Count each run's predictions" in run("queries")
     assert "kappa" in run(f"query label_agreement {small_tables}")

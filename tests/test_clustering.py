@@ -74,7 +74,8 @@ def test_cluster_job_reads_and_writes_json_lines(spark, tmp_path):
         (("tweets", row.tweets), ("label", row.label)) for row in rows
     )
     assert len(rows) == 5
-    assert [row.reason for row in spark.read.parquet(f"{paths[2]}/raw_tweets").collect()] == ["null_text"] * 2
+    rejects = spark.read.parquet(f"{paths[2]}/raw_tweets").select("reason", "_corrupt_record")
+    assert Counter(rejects.collect()) == {("null_text", None): 1, ("null_text", "not JSON"): 1}
 
     with pytest.raises(FileExistsError):
         jobs.cluster_label_tweets(spark, paths[0], paths[1], str(tmp_path / "more-rejects"))

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal.defaults import CLUSTER_COUNT, MAX_JSON_FILES, SEED
@@ -18,6 +19,7 @@ from textsignal.plans.catalog import named_queries
 from textsignal.plans.views import CORPUS_LABELS
 from textsignal.sources import model_store
 from textsignal.sources.folders import materialize, require_absent, write_table
+from textsignal.sources.json_lines import json_schema, read_json_table, with_tweet_ids
 from textsignal.sources.tables import SCHEMAS, spread
 from textsignal.streaming import centres, labelling, monitoring
 from textsignal.streaming.runner import watch_folder
@@ -74,7 +76,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in names:
             command.add_argument(name, **ARGUMENTS[name])
     args = parser.parse_args(argv)
-    report = args.run(SparkSession.builder.appName("textsignal").getOrCreate(), args)
+    try:
+        report = args.run(SparkSession.builder.appName("textsignal").getOrCreate(), args)
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        raise SystemExit(f"textsignal: {error}") from error
     if report is not None:
         report.show(SHOWN_ROWS, truncate=80)
 
@@ -225,7 +230,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a named query over a folder of tables."""
     queries = named_queries()
     if args.name not in queries:
-        raise SystemExit(f"there is no query {args.name}; the command queries lists them")
+        raise ValueError(f"there is no query {args.name}; the command queries lists them")
     require_absent(spark, args.output)
     result = queries[args.name](spark, args.data_dir)
     if args.output is None:
@@ -242,7 +247,9 @@ def queries(spark: SparkSession, args: Arguments) -> None:
 
 
 def _read(spark: SparkSession, args: Arguments, path: str, table: str) -> DataFrame:
-    return spread(spark.read.load(path, format=args.format, schema=SCHEMAS[table]))
+    if args.format == "json":
+        return spread(read_json_table(spark, path, table))
+    return spread(spark.read.schema(SCHEMAS[table]).parquet(path))
 
 
 def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -252,4 +259,6 @@ def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
-    return watch_folder(spark, args.inbox, SCHEMAS[table], args.format)
+    if args.format == "json":
+        return with_tweet_ids(watch_folder(spark, args.inbox, json_schema(table), "json"))
+    return watch_folder(spark, args.inbox, SCHEMAS[table])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from textsignal.functions.cleaning import clean_text
 from textsignal.operators.validation import rejected_rows, valid_rows
 from textsignal.sources.folders import write_table
-from textsignal.sources.json_lines import read_json_lines
-from textsignal.sources.tables import SCHEMAS, spread
+from textsignal.sources.json_lines import read_json_table
+from textsignal.sources.tables import spread
 
 # A table, or the path of a JSON Lines file or folder with the table's fields.
 Source = DataFrame | str
@@ -29,7 +29,7 @@ def usable_rows(
     other rows are written with their reasons to a new table ``<rejects>/<table>``.
     """
     if isinstance(source, str):
-        source = spread(read_json_lines(spark, source, SCHEMAS[table]))
+        source = spread(read_json_table(spark, source, table))
     if "tweet_id" not in source.columns:
         source = source.withColumn("tweet_id", F.lit(None).cast("bigint"))
     if rejects is not None:

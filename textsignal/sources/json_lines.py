@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import MAX_JSON_FILES
 from textsignal.sources.folders import absolute_path, materialize, require_absent
+from textsignal.sources.tables import SCHEMAS
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -19,6 +20,21 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -
     return spark.read.json(path, schema=schema)
 
 
+def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read JSON Lines with the fields of an input table. A line that does not fit keeps its text."""
+    return with_tweet_ids(read_json_lines(spark, path, json_schema(table)))
+
+
+def json_schema(table: str) -> str:
+    """Give the schema for reading a table from JSON Lines; apply ``with_tweet_ids`` to the result."""
+    return f"{SCHEMAS[table]}, id bigint, _corrupt_record string"
+
+
+def with_tweet_ids(records: DataFrame) -> DataFrame:
+    """Accept ``id``, as collectors name it, in place of ``tweet_id``."""
+    return records.withColumn("tweet_id", F.coalesce("tweet_id", "id")).drop("id")
+
+
 def write_json_lines(rows: DataFrame, folder: str, max_files: int | None = MAX_JSON_FILES) -> None:
     """Write one UTF-8 JSON object per row to a new folder. Fails without changes if it exists.
 

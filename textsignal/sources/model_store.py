@@ -22,7 +22,7 @@ def save_cluster_model(spark: SparkSession, model: ClusterModel, path: str) -> N
 
 def load_cluster_model(spark: SparkSession, path: str) -> ClusterModel:
     """Load a file of ``save_cluster_model``."""
-    document = read_document(spark, path)
+    document = _read_model(spark, path, "centres")
     return ClusterModel(document["terms"], np.reshape(document["centres"], (-1, document["width"])))
 
 
@@ -33,7 +33,7 @@ def save_linear_model(spark: SparkSession, model: LinearModel, path: str) -> Non
 
 def load_linear_model(spark: SparkSession, path: str) -> LinearModel:
     """Load a file of ``save_linear_model``."""
-    document = read_document(spark, path)
+    document = _read_model(spark, path, "weights")
     return LinearModel(np.reshape(document["weights"], (-1, document["width"])))
 
 
@@ -72,6 +72,13 @@ def weight_table(spark: SparkSession, model: LinearModel, keep_zeros: bool = Fal
     return spark.createDataFrame(pa.table(columns))
 
 
+def _read_model(spark: SparkSession, path: str, numbers: str) -> dict:
+    document = read_document(spark, path)
+    if numbers not in document:
+        raise ValueError(f"{path} is not a model with {numbers}")
+    return document
+
+
 def _dense(cells: DataFrame, height: int, width: int) -> np.ndarray:
     """Collect (row, bucket, value) cells into a matrix, refusing any that do not fit it."""
     fetched = cells.limit(height * width + 1).toArrow()
