@@ -4,6 +4,7 @@
 empty cluster take their own passes over the rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -55,6 +56,11 @@ class Clusters:
         """Each cluster's sum of squared distances to its centre."""
         return self.scatter(self.centres)
 
+    @property
+    def total_cost(self) -> float:
+        """The sum of the costs, to the last digit the same however the clusters are numbered."""
+        return math.fsum(self.costs)
+
     def scatter(self, points: np.ndarray) -> np.ndarray:
         """Give each cluster's sum of squared distances to its row of ``points``."""
         cross_terms = (points * (self.sizes[:, None] * points - 2 * self.sums)).sum(axis=1)

@@ -58,8 +58,9 @@ def upsert_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_table(spark, data_dir, "raw_tweets")
     model = stored_cluster_model(spark, data_dir, "trigram")
     table = jobs.cluster_label_table(spark, scratch_path(spark, "cluster-labels"))
-    newest = tweets.agg(F.unix_micros(F.max("collected_at"))).first()[0] or 0
-    is_recent = F.col("collected_at") > F.timestamp_micros(F.lit(newest - 7 * MICROS_PER_DAY))
+    collected = F.unix_micros("collected_at")
+    [cut] = tweets.agg(F.greatest(F.min(collected), F.max(collected) - 7 * MICROS_PER_DAY)).first()
+    is_recent = F.col("collected_at") > F.timestamp_micros(F.lit(cut or 0))
     for load in (tweets.where(~is_recent), tweets.where(is_recent)):
         jobs.upsert_cluster_labels(table, load, model)
     return table.read().drop("raw_text")
@@ -94,7 +95,7 @@ def cluster_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _stored_cleaned(spark, data_dir)
     fits = measure_clusters(cleaned, fit_kmeans(cleaned, "trigram", starts))
     attempts = range(1, RESTARTS + 1)
-    best = min(attempts, key=lambda attempt: fits[attempt - 1].costs.sum())
+    best = min(attempts, key=lambda attempt: fits[attempt - 1].total_cost)
     return _describe_fits(spark, attempts, fits).select(
         F.col("fit").alias("attempt"),
         "cluster_no",
@@ -111,7 +112,7 @@ def _stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _describe_fits(spark: SparkSession, names: Sequence[int], fits: Sequence[Clusters]) -> DataFrame:
     rows = [
-        (name, cluster_no, int(size), float(cost), float(fit.costs.sum()), centre.tolist())
+        (name, cluster_no, int(size), float(cost), fit.total_cost, centre.tolist())
         for name, fit in zip(names, fits)
         for cluster_no, (size, cost, centre) in enumerate(zip(fit.sizes, fit.costs, fit.centres))
     ]

@@ -16,7 +16,6 @@ from textsignal.operators.models import ClusterModel
 from textsignal.operators.passes import sum_over_batches
 from textsignal.operators.validation import valid_rows
 from textsignal.sources.folders import DocumentLog
-from textsignal.sources.tables import spread
 from textsignal.streaming.runner import start
 
 _ARRAYS = ("centres", "masses", "day_totals")
@@ -67,10 +66,11 @@ def start_centre_updates(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state = _load_state(states, model)
         day_no = F.coalesce(F.unix_date(utc_date("collected_at")), F.lit(0)).alias("day")
-        cleaned = spread(batch).select(day_no, clean_text(F.col("tweets")).alias("tweets"))
+        # A file holds few dates. Mixing the rows lets every date's pass use all tasks.
+        n_partitions = max(batch.rdd.getNumPartitions(), batch.sparkSession.sparkContext.defaultParallelism)
+        cleaned = batch.repartition(n_partitions).select(day_no, clean_text(F.col("tweets")).alias("tweets"))
         with persisted(cleaned):
             days = sorted(row.day for row in cleaned.select("day").distinct().collect())
-            n_partitions = cleaned.rdd.getNumPartitions()
             for day in days:
                 if (batch_id, day) > state.applied:
                     state = _apply_day(state, cleaned.where(F.col("day") == day), day, n_partitions)
