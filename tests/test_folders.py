@@ -62,10 +62,10 @@ def test_a_log_shows_other_writers_documents_and_never_replaces_one(spark, tmp_p
     assert first.latest() == DocumentLog(spark, str(tmp_path)).latest() == {"no": 2}
 
 
-def test_a_changed_setting_is_put_back(spark):
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
+@pytest.mark.parametrize("key", ["spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"])
+def test_a_changed_setting_is_put_back(spark, key):
+    before = spark.conf.getAll
     with pytest.raises(InterruptedError), session_setting(spark, key, "3"):
         assert spark.conf.get(key) == "3"
         raise InterruptedError
-    assert spark.conf.get(key) == before
+    assert spark.conf.getAll == before

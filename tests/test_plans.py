@@ -41,6 +41,12 @@ def test_no_python_and_no_cross_join(plan_of, name):
     assert not [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in plan]
 
 
+@pytest.mark.parametrize("name", ["predict_corpus_labels", "stored_model_report", "roc_auc_by_class"])
+def test_both_stored_classifiers_share_one_scan(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("FileScan"), plan.count("pmod(hash(")) == (1, 1)
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("word_counts_by_label", "formatted")
     assert "ReadSchema: struct<label_a:bigint,tweets:string>" in plan

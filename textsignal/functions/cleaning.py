@@ -121,8 +121,9 @@ def clean_lowercased(text: Column) -> Column:
     they are left out. Unwanted tokens are deleted in place with the space before them, which also
     collapses space runs and needs no array.
     """
-    unmarked = collapse_dots(drop_retweet_marker(mask_urls(mask_mentions(text))))
-    plain = strip_punctuation(F.regexp_replace(unmarked, r"[\t-\r]", " "))
+    unmarked = drop_retweet_marker(mask_urls(mask_mentions(text)))
+    dot_run_or_whitespace = r"[.\t\n\x0b\f\r](?:(?<!\.)|\.+)"
+    plain = strip_punctuation(F.regexp_replace(unmarked, dot_run_or_whitespace, " "))
     unwanted_token = rf" (?!{WORD_LIKE}(?!\$))[^ ]*"
     return F.ltrim(F.regexp_replace(F.concat(F.lit(" "), plain), unwanted_token, ""))
 

@@ -12,7 +12,7 @@ from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
 from textsignal.jobs.clustering import cluster_tweets
 from textsignal.jobs.inputs import Source, labelled_corpus, usable_rows
 from textsignal.jobs.training import Fit, train
-from textsignal.operators.classifiers import fit_logistic, labeled_features
+from textsignal.operators.classifiers import fit_logistic, labeled_features, tasks_per_pass
 from textsignal.operators.execution import cache_scope, map_concurrently, small_table
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.models import LinearModel
@@ -82,7 +82,7 @@ def cross_validate(
         def fit_without(fold_no: int) -> LinearModel:
             return fit_logistic(examples.where(F.col("fold_no") != fold_no), WIDE_WIDTH)
 
-        models = map_concurrently(spark, fit_without, fold_nos)
+        models = map_concurrently(spark, fit_without, fold_nos, tasks_per_pass(dealt.count()))
     scored = [model.predict(dealt.where(F.col("fold_no") == no)) for no, model in zip(fold_nos, models)]
     return classification_report(reduce(DataFrame.unionByName, scored), ["fold_no"])
 
@@ -115,7 +115,7 @@ def tune_width_and_penalty(
             return {(width, penalty): accuracy_summary(rows).first() for penalty, rows in scored.items()}
 
         trials = list(product(widths, [fit_unpenalised, fit_with_penalties]))
-        results = reduce(or_, map_concurrently(spark, fit_and_test, trials))
+        results = reduce(or_, map_concurrently(spark, fit_and_test, trials, tasks_per_pass(training.count())))
     best = max(results, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
     rows = [(*setting, *results[setting], setting == best) for setting in sorted(results)]
     return small_table(spark, rows, TUNING_SCHEMA)

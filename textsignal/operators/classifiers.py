@@ -42,9 +42,14 @@ def check_examples(examples: DataFrame) -> int:
     return n_examples
 
 
+def tasks_per_pass(n_examples: int) -> int:
+    """Give the most tasks that a pass over so many examples is worth."""
+    return n_examples // MIN_EXAMPLES_PER_TASK + 1
+
+
 def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
     """Fit multinomial logistic regression without intercept or penalty."""
-    n_tasks = check_examples(examples) // MIN_EXAMPLES_PER_TASK + 1
+    n_tasks = tasks_per_pass(check_examples(examples))
     # A row without words has the same loss under any weights. It makes the estimator fit every class even
     # if the last is missing, and keep words that it would drop for occurring equally often in every row.
     wordless = small_table(examples.sparkSession, [(max(CLASSES), " ")], "label int, tweets string")

@@ -25,12 +25,15 @@ _SETTINGS_LOCK = threading.RLock()
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for the moment in which Spark copies it into a cache or a stream."""
     with _SETTINGS_LOCK:
-        before = spark.conf.get(key)
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Fitted models and how they label texts. Labelling is a map: it needs no join and no shuffle."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,13 +69,26 @@ class LinearModel:
         per_word = F.array_compact(F.transform(words(F.col(text)), self.word_weights))
         return F.aggregate(
             per_word,
-            F.array_repeat(F.lit(0.0), len(CLASSES)).cast("array<double>"),
-            lambda sums, weights: F.array(*(sums[c] + weights[c] for c in CLASSES)),
+            F.array_repeat(F.lit(0.0), len(self.weights)).cast("array<double>"),
+            lambda sums, weights: F.array(*(F.get(sums, no) + F.get(weights, no) for no in range(len(self.weights)))),
         )
 
     def predict(self, rows: DataFrame, text: str = "tweets") -> DataFrame:
         """Add ``scores``, the best class as ``prediction`` (lowest on ties) and its ``probability``."""
-        scores = F.col("scores")
-        return rows.withColumn("scores", self.scores(text)).withColumns(
-            {"prediction": argmax(scores), "probability": top_probability(scores)}
-        )
+        return _with_verdict(rows.withColumn("scores", self.scores(text)))
+
+
+def predict_with_each(models: Mapping[str, LinearModel], rows: DataFrame, text: str = "tweets") -> DataFrame:
+    """Give each row once per model, with ``model_name`` and the columns of ``LinearModel.predict``.
+
+    The models must have the same width. A text is read, split and hashed once for all of them.
+    """
+    stacked = LinearModel(np.vstack([model.weights for model in models.values()]))
+    slices = [F.slice("all_scores", 1 + no * len(CLASSES), len(CLASSES)) for no in range(len(models))]
+    by_model = F.explode(F.map_from_arrays(F.lit(list(models)), F.array(*slices))).alias("model_name", "scores")
+    return _with_verdict(rows.withColumn("all_scores", stacked.scores(text)).select(*rows.columns, by_model))
+
+
+def _with_verdict(scored: DataFrame) -> DataFrame:
+    scores = F.col("scores")
+    return scored.withColumns({"prediction": argmax(scores), "probability": top_probability(scores)})

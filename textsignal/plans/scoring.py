@@ -1,7 +1,5 @@
 """Queries that apply and examine the stored classifiers."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from textsignal.defaults import CLASSES
 from textsignal.functions.classes import log_loss, margin
 from textsignal.jobs.training import score_tweets
 from textsignal.operators.metrics import alignment_report, classification_report
+from textsignal.operators.models import predict_with_each
 from textsignal.operators.ranking import top_per_group
 from textsignal.operators.roc import roc_auc
 from textsignal.operators.term_counts import word_uses
@@ -98,14 +97,11 @@ def class_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = read_texts(spark, data_dir, "labeled_tweets")
-    scored = [
-        stored_linear_model(spark, data_dir, name).predict(
-            corpus.select(F.lit(name).alias("model_name"), "tweet_id", F.col(name).alias("label"), "tweets")
-        )
-        for name in CORPUS_LABELS
-    ]
-    return reduce(DataFrame.unionByName, scored)
+    """Score the corpus with both stored classifiers; ``label`` is the column that each predicts."""
+    models = {name: stored_linear_model(spark, data_dir, name) for name in CORPUS_LABELS}
+    scored = predict_with_each(models, read_texts(spark, data_dir, "labeled_tweets"))
+    labels = F.map_from_arrays(F.lit(list(CORPUS_LABELS)), F.array(*CORPUS_LABELS))
+    return scored.withColumn("label", labels[F.col("model_name")])
 
 
 def _margins() -> Column:
