@@ -6,7 +6,7 @@ import pytest
 
 from textsignal.cli import main
 from textsignal.jobs.clustering import cluster_label_table
-from textsignal.streaming.labelling import read_labelled
+from textsignal.streaming.labelling import read_cleaned, read_labelled
 
 TEXTS = ["bad awful day", "plain old noon", "good lovely night"]
 
@@ -18,6 +18,7 @@ def run(spark, tmp_path, capsys):
     inputs = {
         "tweets": [{"id": no, "tweets": text, **times} for no, text in enumerate([*TEXTS * 10, None])],
         "corpus": [{"label_a": no % 3, "label_b": 2 - no % 3, "tweets": text} for no, text in enumerate(TEXTS * 20)],
+        "audits": [{"run_id": 7, "label": 1, "prediction": 1, "scored_at": times["created_at"]}],
     }
     for name, records in inputs.items():
         (tmp_path / name).mkdir()
@@ -72,6 +73,30 @@ def test_saved_centres_label_loads_and_streams_alike(run, spark, tmp_path):
     assert merged.select("label").distinct().count() == 3
 
 
+def test_reports_on_clusters(run, spark, tmp_path):
+    assert overall_row(run("pseudo-label-report @tweets"))[-1] == "1.0"
+    assert overall_row(run("files-to-cross-report @tweets @corpus @handover"))[-2:] == ["30", "60"]
+    run("cluster-corpus @corpus @clusters")
+    assert spark.read.parquet(str(tmp_path / "clusters")).select("label_a", "cluster_no").distinct().count() == 3
+
+
+def test_batch_and_stream_intake_accept_the_same_lines(run, spark, tmp_path):
+    assert "accepted|   30" in run("ingest-tweets @tweets @table @quarantine")
+    run("stream-clean @tweets @stream")
+    assert read_cleaned(spark, str(tmp_path / "stream")).count() == 30
+
+
+def test_centres_stay_put_on_the_tweets_they_were_fitted_to(run, tmp_path):
+    run("fit-centres @tweets @before.json")
+    run("stream-centres @tweets @before.json @stream --save @after.json")
+    before, after = (json.loads((tmp_path / name).read_text())["centres"] for name in ("before.json", "after.json"))
+    assert after == [pytest.approx(centre) for centre in before]
+
+
+def test_daily_metrics_are_shown(run):
+    assert "|7|2024-03-04|1|0|1.0|1.0|" in run("stream-metrics @audits @stream").replace(" ", "")
+
+
 def test_mistakes_get_a_short_message(run):
     run("train @corpus @model.json --classifier penalised")
     for command, message in {
