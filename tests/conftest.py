@@ -10,6 +10,13 @@ from tests.sample_tables import awkward_rows, write_tables
 pytest.register_assert_rewrite("tests.comparison", "tests.brute_force")
 
 
+def supplied_folder(name: str) -> str:
+    """Give the path of a folder of supplied tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A local session whose time zone is not UTC, so that results which depend on it show up."""
@@ -28,16 +35,24 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def scratch_purposes(tmp_path_factory, monkeypatch):
+    """Give a test scratch space of its own, and a function that lists what the folders there are for."""
+    root = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("textsignal.sources.folders.scratch_root", lambda spark: str(root))
+    return lambda: sorted(path.name.rpartition("-")[0] for path in root.iterdir())
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     """The supplied tables with 1,000 raw tweets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
     """The supplied tables with 10,000 raw tweets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,12 @@
 """Scratch space, write-once outputs and document logs."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
 
 from textsignal.operators.execution import session_setting
-from textsignal.sources.folders import DocumentLog, scratch_path, write_table_once
+from textsignal.sources.folders import DocumentLog, materialize, scratch_path, scratch_scope, write_table_once
 
 
 class Context:
@@ -37,9 +38,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_path(session(master, {}), "rows")
 
 
-def test_local_mode_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert scratch_path(session("local[2]", {}), "rows").startswith(str(tmp_path))
+def test_local_mode_falls_back_to_a_temporary_folder_and_leaves_the_context_alone():
+    local = session("local[2]", {})
+    assert scratch_path(local, "rows").startswith(tempfile.gettempdir())
+    assert local.sparkContext.getCheckpointDir() is None
+
+
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark, scratch_purposes):
+    before = materialize(spark.range(2), "before")
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        materialize(before, "outer")
+        with scratch_scope(spark):
+            materialize(before, "inner")
+        assert scratch_purposes() == ["before", "outer"]
+        raise InterruptedError
+    assert scratch_purposes() == ["before"]
+    assert before.count() == 2
 
 
 def test_a_table_is_written_once_and_whole(spark, tmp_path):

@@ -1,28 +1,58 @@
 """Shared folders: scratch space, write-once outputs and small JSON documents.
 
 Paths go through Hadoop's file system API, so they can be anything that Spark reads. Whatever must
-appear whole is written under a hidden name and then renamed. Nothing here deletes or overwrites.
+appear whole is written under a hidden name and then renamed. Nothing here overwrites, and the only
+folders that are deleted are those that ``scratch_path`` named inside a ``scratch_scope``.
 """
 
+import functools
 import json
 import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPED_PATHS: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+
+def scratch_root(spark: SparkSession) -> str:
+    """Give ``spark.checkpoint.dir``, which every executor can reach. Only local mode can do without it."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="textsignal-"))
-        root = context.getCheckpointDir()
-    return posixpath.join(root, f"{purpose}-{uuid.uuid4().hex}")
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or _local_root()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under the scratch root."""
+    path = posixpath.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    if (scoped := _SCOPED_PATHS.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the scratch folders that this thread made inside it.
+
+    Results are lazy and may read those folders, so write or collect them within the block. Scopes
+    nest: a folder belongs to the innermost one at the time it is named.
+    """
+    made: list[str] = []
+    outer = _SCOPED_PATHS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_PATHS.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -133,6 +163,11 @@ class DocumentLog:
         return f"{self._folder}/{number:010d}.json"
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="textsignal-")
+
+
 def _pending_beside(path: str) -> str:
     return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_pending-{uuid.uuid4().hex}")
 
