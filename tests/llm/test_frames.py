@@ -1,0 +1,18 @@
+"""Running totals over groups that span tasks."""
+
+import itertools
+
+from pyspark.sql import functions as F
+
+from textsignal.llm.frames import running_totals
+from textsignal.operators.execution import session_setting, small_table
+
+
+def test_a_large_group_is_summed_across_ranges(spark):
+    rows = [("hot" if no % 3 else [None, "cold"][no % 2], no, no % 7) for no in range(600)]
+    table = small_table(spark, rows, "span string, carried bigint, value bigint")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        summed = running_totals(table, ["span"], ["carried"], F.col("value"), "total").orderBy("carried").collect()
+    for key in ("hot", "cold", None):
+        expected = itertools.accumulate(value for own, _, value in rows if own == key)
+        assert [row.total for row in summed if row.span == key] == list(expected)

@@ -1,0 +1,72 @@
+"""Row numbers, lookups and running totals that hold up under repeated rows and very large groups."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from textsignal.sources.folders import materialize, scratch_root
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """Give a name for a working column that none of the frames uses."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Give ``use(value)`` with the value computed once per row, however often array lambdas refer to it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns."""
+    box = spare_name("box", rows)
+    boxed = rows.withColumn(box, struct)
+    return boxed.withColumns({name: F.col(box)[name] for name in boxed.schema[box].dataType.names}).drop(box)
+
+
+def numbered(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Give every row, repeated or not, a number of its own; return the rows and that column's name.
+
+    The rows are checkpointed, since a task that ran again could number them differently.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    row_no = spare_name("row_no", rows)
+    return rows.withColumn(row_no, F.monotonically_increasing_id()).checkpoint(), row_no
+
+
+def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
+    """Add the other columns of the lookup row whose first column equals ``key``, or nulls if none does.
+
+    With a lookup that is a stored table, Spark knows its size: it broadcasts a small one, and
+    otherwise splits the partitions of frequent keys.
+    """
+    _, *added = lookup.columns
+    link = spare_name("link", rows, lookup)
+    return rows.withColumn(link, key).drop(*added).join(lookup.toDF(link, *added), link, "left").drop(link)
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same keys, up to and including each one.
+
+    Rows are cut into ranges of even size, so a large group spans many tasks. Each range sums on its
+    own and starts from the total of the ranges before it. ``order`` must tell a group's rows apart.
+    The rows are read twice, so they should be a stored table.
+    """
+    span, carried = spare_name("span", rows), spare_name("carried", rows)
+    ranged = rows.repartitionByRange(*keys, *order)
+    group = F.struct(*keys) if keys else F.lit(0)
+    place = F.struct(group.alias("group"), F.spark_partition_id().alias("range_no"))
+    ranged = materialize(ranged.withColumn(span, place), "ranges")
+
+    earlier = Window.partitionBy(f"{span}.group").orderBy(f"{span}.range_no").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(span).agg(F.sum(value).alias(carried))
+    starts = subtotals.withColumn(carried, F.coalesce(F.sum(carried).over(earlier), F.lit(0)))
+
+    so_far = Window.partitionBy(span).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(starts, span).withColumn(name, F.col(carried) + F.sum(value).over(so_far)).drop(span, carried)
