@@ -24,6 +24,7 @@ BLOCK_GROUPS = 50_000
 TIER_RATIO = 64
 # A group that is too heavy for any shard is cut into parts of this many rows.
 PART_ROWS = 512
+MAX_SWEEPS = 16
 
 _LOADS = ("size", "n_tokens", "n_rows")
 
@@ -129,11 +130,23 @@ def _place(groups: DataFrame, totals: np.ndarray, n_shards: int, block_groups: i
 
 def _place_tier(groups: DataFrame, totals: np.ndarray, residual_per_byte: np.ndarray) -> DataFrame:
     def place_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([*((name, "descending") for name in _LOADS), ("turn", "ascending")])
+        block = block.sort_by("turn")
         loads = np.column_stack([block[name].to_numpy() for name in _LOADS])
-        shards = place_by_dot_product(loads / totals, residual_per_byte * loads[:, 0].sum())
-        return block.append_column("shard", pa.array(shards))
+        order = _placing_order(loads / totals, len(residual_per_byte))
+        shards = place_by_dot_product(loads[order] / totals, residual_per_byte * loads[:, 0].sum())
+        return block.take(order).append_column("shard", pa.array(shards))
 
     groups = groups.withColumn("turn", F.xxhash64("item"))
     schema = groups.withColumn("shard", F.lit(0)).schema
     return materialize(groups.groupBy("block").applyInArrow(place_block, schema), "tier")
+
+
+def _placing_order(loads: np.ndarray, n_shards: int) -> np.ndarray:
+    """Take the heaviest loads first, and then the rest in several sweeps from heavy to light.
+
+    Large texts bring mostly bytes and small ones mostly rows. In a single sweep, the bytes would be
+    given out before an imbalance of rows could show.
+    """
+    heaviest, rest = np.split(np.argsort(-loads.sum(axis=1), kind="stable"), [4 * n_shards])
+    n_sweeps = np.clip(len(rest) // (16 * n_shards), 1, MAX_SWEEPS)
+    return np.concatenate([heaviest, *(rest[first::n_sweeps] for first in range(n_sweeps))])
