@@ -86,16 +86,19 @@ def fit_lexicons(sample: DataFrame, n_folds: int, max_terms: int = MAX_TERMS) ->
     overall = tallies.agg(counts).first().counts
     base = F.lit([((row.toxic or 0) + 1) / ((row.total or 0) + 2) for row in overall])[F.col("fold")]
 
-    def by_fold(term: Column) -> DataFrame:
-        summed = tallies.groupBy(term.alias("term")).agg(counts)
-        return summed.select("term", F.posexplode("counts").alias("fold", "counts")).select("term", "fold", "counts.*")
+    by_fold = tallies.groupBy("term").agg(counts).select("term", F.posexplode("counts").alias("fold", "counts"))
+    words = by_fold.select("term", F.substring("term", 1, STEM_LENGTH).alias("stem"), "fold", "counts.*")
 
-    stem = F.substring("term", 1, STEM_LENGTH)
+    # As in a hierarchical Dirichlet process, a word's repeats tell ever less about its stem.
+    damping = F.try_divide(PRIOR_STRENGTH * F.log1p(F.col("total") / PRIOR_STRENGTH), "total")
+    stems = words.groupBy(F.col("stem").alias("term"), "fold").agg(
+        *(F.round(F.sum(damping * F.col(name)), 6).alias(name) for name in ("toxic", "total"))
+    )
     evidence = _evidence(base)
-    stems = by_fold(stem).where(evidence >= MIN_EVIDENCE).withColumn("share", _shrunk_share(base))
-    stems = materialize(stems.withColumn("evidence", evidence), "stems")
+    stems = stems.withColumns({"share": _shrunk_share(base), "evidence": evidence})
+    stems = materialize(stems.where(F.col("evidence") >= MIN_EVIDENCE), "stems")
     priors = stems.selectExpr("term AS stem", "fold", "share AS stem_share", "evidence AS stem_evidence")
-    words = by_fold(F.col("term")).withColumn("stem", stem).join(priors, ["stem", "fold"], "left")
+    words = words.join(priors, ["stem", "fold"], "left")
     words = words.withColumns(
         {"share": _shrunk_share(F.coalesce("stem_share", base)), "evidence": F.greatest(evidence, "stem_evidence")}
     )
