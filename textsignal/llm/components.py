@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.llm.frames import attach
+from textsignal.operators.frames import attach
 from textsignal.sources.folders import materialize
 
 

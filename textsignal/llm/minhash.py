@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.llm.frames import once
+from textsignal.functions.lambdas import once
 from textsignal.llm.texts import WORD, or_empty
 
 SHINGLE_WORDS = 5

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import SEED
-from textsignal.llm.frames import attach, numbered, running_totals, spare_name
 from textsignal.llm.texts import word_count
 from textsignal.operators.execution import small_table
+from textsignal.operators.frames import attach, numbered, running_totals, spare_name
 from textsignal.sources.folders import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]

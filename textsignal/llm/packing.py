@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.llm.byte_bpe import load_vocabulary
-from textsignal.llm.frames import attach, numbered
 from textsignal.llm.texts import Texts, as_lists, map_texts, offsets_of, positions_in
+from textsignal.operators.frames import attach, numbered
 from textsignal.sources.folders import materialize
 
 CAPACITY = 1024

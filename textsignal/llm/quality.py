@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from textsignal.defaults import SEED
 from textsignal.llm import attention
 from textsignal.llm.attention import Bags, Forward
-from textsignal.llm.frames import with_fields
 from textsignal.llm.labelled import labelled_sample
 from textsignal.llm.texts import Texts, as_lists, map_texts, offsets_of, positions_in, runs_of
+from textsignal.operators.frames import with_fields
 from textsignal.sources.folders import scratch_scope
 from textsignal.sources.tables import spread
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.llm.frames import attach, once, spare_name
+from textsignal.functions.lambdas import once
 from textsignal.llm.texts import or_empty, text_key
+from textsignal.operators.frames import attach, spare_name
 from textsignal.sources.folders import materialize
 
 # The most code points between two parts of one credential.

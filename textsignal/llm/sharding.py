@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.llm.frames import attach, numbered, running_totals
 from textsignal.llm.texts import or_empty, text_key, word_count
+from textsignal.operators.frames import attach, numbered, running_totals
 from textsignal.sources.folders import materialize
 
 # What a record takes beside its text.

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.llm.components import component_roots
-from textsignal.llm.frames import attach, spare_name
 from textsignal.llm.texts import Texts, map_texts, text_key
+from textsignal.operators.frames import attach, spare_name
 from textsignal.sources.folders import materialize, scratch_path, scratch_scope, write_table
 
 SHINGLE_WORDS = 3

@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.functions.lambdas import once
 from textsignal.llm.attention import sigmoid
-from textsignal.llm.frames import attach, once
 from textsignal.llm.labelled import labelled_sample
 from textsignal.llm.lexicon import Lexicon, Tokens, fit_lexicons
 from textsignal.llm.minhash import shingle_hashes
 from textsignal.llm.segments import ExtremeValueLaw, maximal_segments
 from textsignal.llm.texts import Texts, as_lists, map_texts, offsets_of
+from textsignal.operators.frames import attach
 from textsignal.sources.folders import materialize, scratch_scope
 from textsignal.sources.tables import spread
 
