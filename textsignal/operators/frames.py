@@ -23,6 +23,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return boxed.withColumns({name: F.col(box)[name] for name in boxed.schema[box].dataType.names}).drop(box)
 
 
+def store_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a scratch table that is small beside its corpus, in one file per core.
+
+    Shuffle partitions are sized for whole texts. For a few numbers per row, a file for each partition
+    would cost more to write, list and open than its rows do.
+    """
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def numbered(rows: DataFrame) -> tuple[DataFrame, str]:
     """Give every row, repeated or not, a number of its own; return the rows and that column's name.
 
@@ -57,7 +66,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     ranged = rows.repartitionByRange(*keys, *order)
     group = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("group"), F.spark_partition_id().alias("range_no"))
-    ranged = materialize(ranged.withColumn(span, place), "ranges")
+    ranged = store_narrow(ranged.withColumn(span, place), "ranges")
 
     earlier = Window.partitionBy(f"{span}.group").orderBy(f"{span}.range_no").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy(span).agg(F.sum(value).alias(carried))
