@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.llm.texts import or_empty
+from textsignal.operators.frames import store_narrow
 from textsignal.operators.ranking import top_per_group
-from textsignal.sources.folders import materialize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int) -> DataFrame:
@@ -20,4 +20,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_document
     texts = docs.select("doc_id", or_empty(F.col("text")).alias("text"))
     joined = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     single = top_per_group(joined, ["doc_id"], [F.xxhash64("text")], 1)
-    return materialize(single.select("doc_id", "label", "text"), "labelled")
+    return store_narrow(single.select("doc_id", "label", "text"), "labelled")

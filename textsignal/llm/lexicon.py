@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.llm.texts import Texts, as_lists, map_texts, runs_of
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import store_narrow
 
 STEM_LENGTH = 4
 # The weight of each prior, in documents.
@@ -82,7 +82,7 @@ def fit_lexicons(sample: DataFrame, n_folds: int, max_terms: int = MAX_TERMS) ->
         for name in ("toxic", "total")
     ]
     counts = F.arrays_zip(*without_folds).cast("array<struct<toxic: double, total: double>>").alias("counts")
-    tallies = materialize(tallies, "word-counts")
+    tallies = store_narrow(tallies, "word-counts")
     overall = tallies.agg(counts).first().counts
     base = F.lit([((row.toxic or 0) + 1) / ((row.total or 0) + 2) for row in overall])[F.col("fold")]
 
@@ -96,7 +96,7 @@ def fit_lexicons(sample: DataFrame, n_folds: int, max_terms: int = MAX_TERMS) ->
     )
     evidence = _evidence(base)
     stems = stems.withColumns({"share": _shrunk_share(base), "evidence": evidence})
-    stems = materialize(stems.where(F.col("evidence") >= MIN_EVIDENCE), "stems")
+    stems = store_narrow(stems.where(F.col("evidence") >= MIN_EVIDENCE), "stems")
     priors = stems.selectExpr("term AS stem", "fold", "share AS stem_share", "evidence AS stem_evidence")
     words = words.join(priors, ["stem", "fold"], "left")
     words = words.withColumns(

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from textsignal.defaults import SEED
 from textsignal.llm.texts import word_count
 from textsignal.operators.execution import small_table
-from textsignal.operators.frames import attach, numbered, running_totals, spare_name
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import attach, numbered, running_totals, spare_name, store_narrow
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -70,11 +69,11 @@ def _plan(
         raise ValueError("total_share must not be negative, and max_repeats must be at least 1")
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     tie = F.array(*(F.xxhash64(F.lit(seed), name) for name in ("doc_id", "text") if name in rows.columns))
-    line = materialize(rows.select(row_no, "source", size, tie).toDF("row_no", "source", "size", "tie"), "sizes")
+    line = store_narrow(rows.select(row_no, "source", size, tie).toDF("row_no", "source", "size", "tie"), "sizes")
 
-    sources = materialize(line.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    targets = _targets(materialize(_weighted(sources, weights), "weights"), total_share, max_repeats)
-    line = materialize(attach(line, F.struct("source"), materialize(targets, "targets")), "line")
+    sources = store_narrow(line.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    targets = _targets(store_narrow(_weighted(sources, weights), "weights"), total_share, max_repeats)
+    line = store_narrow(attach(line, F.struct("source"), store_narrow(targets, "targets")), "line")
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12).cast(_EXACT)

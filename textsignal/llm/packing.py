@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from textsignal.llm.byte_bpe import load_vocabulary
 from textsignal.llm.texts import Texts, as_lists, map_texts, offsets_of, positions_in
-from textsignal.operators.frames import attach, numbered
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import attach, numbered, store_narrow
 
 CAPACITY = 1024
 END_ID = 2
@@ -67,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = G
     rows, row_no = numbered(pieces.drop("sequence_id", "offset"))
     is_short = F.col("length").between(1, capacity - 1).eqNullSafe(True)
     short = rows.where(is_short)
-    items = materialize(short.select(F.col(row_no).alias("item"), F.col("length").cast("long")), "lengths")
+    items = store_narrow(short.select(F.col(row_no).alias("item"), F.col("length").cast("long")), "lengths")
     n_groups = max(1, math.ceil(items.count() / group_size))
     dealt = items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(n_groups)))
     packed = attach(short, F.col(row_no), _pack_level(dealt, n_groups, capacity, group_size))
@@ -117,7 +116,7 @@ def _pack_level(items: DataFrame, n_groups: int, capacity: int, group_size: int)
     """Give ``(item, sequence_id, offset)`` after the round at this level of the tree and those above."""
     most_passed_up = max(FAN_IN**2, group_size // FAN_IN)
     placed = items.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity, most_passed_up), _PLACEMENT)
-    placed = materialize(placed, "bins")
+    placed = store_narrow(placed, "bins")
     if n_groups == 1:
         return placed.select("item", "sequence_id", "offset")
     open_bins = placed.where("open_load is not null").select(

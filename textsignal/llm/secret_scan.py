@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from textsignal.functions.lambdas import once
 from textsignal.llm.texts import or_empty, text_key
-from textsignal.operators.frames import attach, spare_name
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import attach, spare_name, store_narrow
 
 # The most code points between two parts of one credential.
 MAX_GAP = 200
@@ -69,12 +68,12 @@ def scan_secrets(docs: DataFrame, max_gap: int = MAX_GAP, spans: str = "spans")
     often they repeat; each row gets the spans of its own text, whatever its id. No rows give no rows,
     and a column with the added name is replaced.
     """
-    parts = materialize(_parts(docs), "credential-parts")
+    parts = store_narrow(_parts(docs), "credential-parts")
     found = parts.where(F.col("rank") < len(STRONG_RULES)).unionByName(_linked(parts, max_gap))
     kinds = F.lit([rule.kind for rule in RULES])
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
     named = F.transform(ordered, lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"], span["end"]))
-    by_text = materialize(found.groupBy("text_key").agg(named.alias(spans)), "secrets")
+    by_text = store_narrow(found.groupBy("text_key").agg(named.alias(spans)), "secrets")
     return attach(docs, text_key(F.col("text")), by_text).withColumn(spans, F.coalesce(spans, F.expr(_NO_SPANS)))
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.llm.texts import or_empty, text_key, word_count
-from textsignal.operators.frames import attach, numbered, running_totals
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import attach, numbered, running_totals, store_narrow
 
 # What a record takes beside its text.
 RECORD_BYTES = 8
@@ -63,12 +62,12 @@ def assign_shards(loaded: DataFrame, n_shards: int, block_groups: int = BLOCK_GR
         *(F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in ("size", "n_tokens")),
         F.lit(1).alias("n_rows"),
     )
-    members = materialize(members, "loads")
+    members = store_narrow(members, "loads")
     totals = np.array([total or 1 for total in members.agg(*_sums()).first()], float)
     members = _split_heavy_groups(members, totals, n_shards)
-    shards = _place(materialize(members.groupBy("item").agg(*_sums()), "groups"), totals, n_shards, block_groups)
+    shards = _place(store_narrow(members.groupBy("item").agg(*_sums()), "groups"), totals, n_shards, block_groups)
 
-    placed = materialize(attach(members, F.col("item"), shards).select("row_no", "shard", "turn"), "placed")
+    placed = store_narrow(attach(members, F.col("item"), shards).select("row_no", "shard", "turn"), "placed")
     slotted = running_totals(placed, ["shard"], ["turn", "row_no"], F.lit(1), "place")
     slots = slotted.select("row_no", "shard", (F.col("place") - 1).alias("slot"))
     return attach(rows, F.col(row_no), slots).drop(row_no)
@@ -105,12 +104,12 @@ def _split_heavy_groups(members: DataFrame, totals: np.ndarray, n_shards: int) -
     groups = members.groupBy("item").agg(*_sums())
     heavy = groups.where((_weight(totals) > 1 / n_shards) & (F.col("n_rows") > PART_ROWS)).select("item")
     # In each of the three dimensions, fewer groups than shards can outweigh a shard.
-    heavy = F.broadcast(materialize(heavy, "heavy"))
+    heavy = F.broadcast(store_narrow(heavy, "heavy"))
     if heavy.isEmpty():
         return members
     ranked = running_totals(members.join(heavy, "item", "left_semi"), ["item"], ["turn", "row_no"], F.lit(1), "rank")
     parts = ranked.withColumn("item", F.col("item").withField("part", F.ceil(F.col("rank") / PART_ROWS))).drop("rank")
-    return materialize(members.join(heavy, "item", "left_anti").unionByName(parts), "loads")
+    return store_narrow(members.join(heavy, "item", "left_anti").unionByName(parts), "loads")
 
 
 def _place(groups: DataFrame, totals: np.ndarray, n_shards: int, block_groups: int) -> DataFrame:
@@ -125,7 +124,7 @@ def _place(groups: DataFrame, totals: np.ndarray, n_shards: int, block_groups: i
         for shard, *load in placed.groupBy("shard").agg(*_sums()).collect():
             residual[shard] -= load / totals
         shards = shards.union(placed.select("item", "shard"))
-    return materialize(shards, "shards")
+    return store_narrow(shards, "shards")
 
 
 def _place_tier(groups: DataFrame, totals: np.ndarray, residual_per_byte: np.ndarray) -> DataFrame:
@@ -138,7 +137,7 @@ def _place_tier(groups: DataFrame, totals: np.ndarray, residual_per_byte: np.nda
 
     groups = groups.withColumn("turn", F.xxhash64("item"))
     schema = groups.withColumn("shard", F.lit(0)).schema
-    return materialize(groups.groupBy("block").applyInArrow(place_block, schema), "tier")
+    return store_narrow(groups.groupBy("block").applyInArrow(place_block, schema), "tier")
 
 
 def _placing_order(loads: np.ndarray, n_shards: int) -> np.ndarray:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.llm.impact_shard import ImpactShard
+from textsignal.operators.frames import store_narrow
 from textsignal.operators.ranking import top_per_group
-from textsignal.sources.folders import materialize
 
 SCALE = 256
 # Together these bound a task's accumulators.
@@ -57,7 +57,7 @@ class ImpactIndex:
                     for query_nos, found, scores in shard.search(_matrix(vectors, shard.vectors.shape[1]), own, k):
                         yield pa.record_batch({"query_id": ids[query_nos], "vec_id": found, "score": scores})
 
-        queries = materialize(_usable(queries), "queries")
+        queries = store_narrow(_usable(queries), "queries")
         blocks = queries.groupBy(_part(queries.count(), block_queries).alias("block")).agg(
             F.collect_list(F.struct("vec_id", "vector")).alias("queries")
         )
@@ -79,10 +79,10 @@ def build_index(vectors: DataFrame, max_k: int, shard_vectors: int = SHARD_VECTO
         shard = ImpactShard.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
         return pa.table({"shard": rows["shard"][:1], "postings": [shard.to_bytes()]})
 
-    reachable = materialize(top_per_group(_usable(vectors), ["vector"], ["vec_id"], max_k + 1), "vectors")
+    reachable = store_narrow(top_per_group(_usable(vectors), ["vector"], ["vec_id"], max_k + 1), "vectors")
     n_vectors = reachable.count()
     dealt = reachable.select(_part(n_vectors, shard_vectors).alias("shard"), "vec_id", "vector")
-    shards = materialize(dealt.groupBy("shard").applyInArrow(index_shard, "shard int, postings binary"), "impacts")
+    shards = store_narrow(dealt.groupBy("shard").applyInArrow(index_shard, "shard int, postings binary"), "impacts")
     return ImpactIndex(shards, _n_parts(n_vectors, shard_vectors), max_k)
 
 

@@ -23,8 +23,8 @@ from textsignal.llm.lexicon import Lexicon, Tokens, fit_lexicons
 from textsignal.llm.minhash import shingle_hashes
 from textsignal.llm.segments import ExtremeValueLaw, maximal_segments
 from textsignal.llm.texts import Texts, as_lists, map_texts, offsets_of
-from textsignal.operators.frames import attach
-from textsignal.sources.folders import materialize, scratch_scope
+from textsignal.operators.frames import attach, store_narrow
+from textsignal.sources.folders import scratch_scope
 from textsignal.sources.tables import spread
 
 MAX_TRAINING_DOCUMENTS = 40_000
@@ -85,7 +85,7 @@ def fit_toxicity_model(
             sample.where(F.col("fold") == fold).select("label", "weight", _segments(F.col("text"), other).alias("scan"))
             for fold, other in enumerate(without_fold)
         ]
-        scanned = materialize(functools.reduce(DataFrame.union, scans), "segments")
+        scanned = store_narrow(functools.reduce(DataFrame.union, scans), "segments")
         law = _fit_law(scanned.where("label = 0"))
         evidence = _evidence(_significant(F.col("scan"), law))
         outcomes = scanned.select(evidence, "label", "weight").toArrow()
@@ -134,12 +134,12 @@ def _family_weights(sample: DataFrame) -> DataFrame:
     median number of documents that share one of the text's lowest shingle hashes.
     """
     lowest = F.slice(shingle_hashes(F.col("text")), 1, _FAMILY_PROBES)
-    probes = materialize(sample.select("doc_id", F.explode(F.array_distinct(lowest)).alias("probe")), "probes")
-    shared = attach(probes, F.col("probe"), materialize(probes.groupBy("probe").count(), "probe-counts"))
+    probes = store_narrow(sample.select("doc_id", F.explode(F.array_distinct(lowest)).alias("probe")), "probes")
+    shared = attach(probes, F.col("probe"), store_narrow(probes.groupBy("probe").count(), "probe-counts"))
     # Sums of powers of two are exact, so the model does not depend on the order of the rows.
     weight = F.pow(F.lit(2.0), -F.round(F.log2(F.median("count"))))
     fold = F.pmod(F.min("probe"), F.lit(N_FOLDS))
-    return materialize(shared.groupBy("doc_id").agg(fold.alias("fold"), weight.alias("weight")), "families")
+    return store_narrow(shared.groupBy("doc_id").agg(fold.alias("fold"), weight.alias("weight")), "families")
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
