@@ -56,7 +56,9 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize(("query", "n_folds", "fold"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 3, 1)])
+@pytest.mark.parametrize(
+    ("query", "n_folds", "fold"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 3, 1)]
+)
 def test_held_out_labels_and_other_columns_do_not_change_a_score(spark, tmp_path_factory, query, n_folds, fold):
     def is_held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % n_folds == fold
@@ -64,7 +66,7 @@ def test_held_out_labels_and_other_columns_do_not_change_a_score(spark, tmp_path
     def scores(**tables):
         return Counter(query(spark, write_corpus(tmp_path_factory.mktemp("corpus"), **tables)).collect())
 
-    flipped = [(doc_id, toxic, good) if is_held_out(doc_id) else (doc_id, good, toxic) for doc_id, good, toxic in LABELS]
+    flipped = [(row[0], row[2], row[1]) if is_held_out(row[0]) else row for row in LABELS]
     honest = scores(documents=DOCUMENTS, labels=LABELS)
     assert honest == scores(documents=[row[:2] for row in reversed(DOCUMENTS)], labels=flipped)
     assert honest.total() == len(DOCUMENTS) and all(row.held_out == is_held_out(row.doc_id) for row in honest)

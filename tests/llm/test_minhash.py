@@ -11,8 +11,13 @@ from textsignal.llm.minhash import MinHash, as_hex, shingle_hashes
 from textsignal.operators.execution import small_table
 
 
+def shingles(text):
+    words = text.split()
+    return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
+
+
 def jaccard(*texts):
-    one, other = ({tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} for words in map(str.split, texts))
+    one, other = map(shingles, texts)
     return len(one & other) / len(one | other)
 
 

@@ -67,7 +67,8 @@ def test_the_tree_merges_what_small_groups_leave_underfull(spark):
     dice = random.Random(4)
     lengths = [dice.randint(1, 20) for _ in range(400)]
     # A hundred groups, each about two fifths of a bin: without merging there would be a bin for each.
-    packed = pack_pieces(small_table(spark, [(n,) for n in lengths], "length int"), capacity=100, group_size=4).collect()
+    pieces = small_table(spark, [(n,) for n in lengths], "length int")
+    packed = pack_pieces(pieces, capacity=100, group_size=4).collect()
     assert sorted(row.length for row in packed) == sorted(lengths)
     assert len(sequence_loads(packed, 100)) <= 1.15 * sum(lengths) / 100
 

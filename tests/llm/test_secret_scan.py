@@ -76,7 +76,7 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         "user=bob\n\npassword=hunter2": [],
         "user=bob" + " " * 200 + "password=hunter2": [],
         "user=bob\npassword=hunter2": [("user", "bob"), ("password", "hunter2")],
-        "pg://bob:pw1@db.example:5432/x": [("url_user", "bob"), ("url_password", "pw1"), ("url_host", "db.example:5432")],
+        "pg://bob:pw1@db.test:5432/x": [("url_user", "bob"), ("url_password", "pw1"), ("url_host", "db.test:5432")],
         "Ab1/" * 10: [],
         f"{ACCESS_ID} {'Ab1/' * 10}": [("access", ACCESS_ID), ("opaque", "Ab1/" * 10)],
         "user=bob token=abcdefghijkl": [("user", "bob"), ("assign", "abcdefghijkl")],

@@ -24,7 +24,8 @@ def imbalances(rows):
 
 
 def split_texts(rows):
-    return {text for text, n in Counter(text for text, _ in {(row.text or "", row.shard) for row in rows}).items() if n > 1}
+    n_shards = Counter(text for text, _ in {(row.text or "", row.shard) for row in rows})
+    return {text for text, n in n_shards.items() if n > 1}
 
 
 def test_a_load_goes_where_its_dot_product_is_highest_if_it_fits():
@@ -73,5 +74,6 @@ def test_query_shards_the_supplied_documents(spark, tables):
     docs = read_table(spark, tables, "documents")
     rows = queries.shard_assignments(spark, tables).join(docs, "doc_id").collect()
     assert len(rows) == docs.count() and {row.shard for row in rows} == set(range(24))
-    assert all((row.text_crc32, row.law, row.grown_shard) == (zlib.crc32(row.text.encode()), "bytes", None) for row in rows)
+    assert all(row.text_crc32 == zlib.crc32(row.text.encode()) for row in rows)
+    assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}
     assert imbalances(rows)[0] < 0.01 and not split_texts(rows)

@@ -60,7 +60,7 @@ def test_odd_rows_are_counted_whole(spark, library_ids):
     counted = count_tokens(with_clashing_columns(documents(spark, rows, partitions=1)))
     ids = library_ids([text for _, text in rows])
     expected = [(doc_id, len(text or ""), len(own)) for (doc_id, text), own in zip(rows, ids)]
-    assert Counter(map(tuple, counted.select("doc_id", F.size("prefix_counts"), "n_tokens").collect())) == Counter(expected)
+    assert Counter(counted.select("doc_id", F.size("prefix_counts"), "n_tokens").collect()) == Counter(expected)
     assert_keeps_other_columns(counted, {"prefix_counts", "n_tokens"})
     assert count_tokens(documents(spark, [])).collect() == []
 
@@ -76,8 +76,8 @@ def test_stored_counts_answer_budget_questions(spark, library_ids, budget):
     texts = ["international understanding", "we'll  go\n\nnow", "😀😀😀", "", None]
     counted = count_tokens(documents(spark, list(enumerate(texts))))
     counts = F.col("prefix_counts")
-    answers = counted.select("text", truncate_to_budget(F.col("text"), counts, budget), tokens_in_prefix(counts, budget))
-    for text, truncated, n_tokens in answers.collect():
+    answers = truncate_to_budget(F.col("text"), counts, budget), tokens_in_prefix(counts, budget)
+    for text, truncated, n_tokens in counted.select("text", *answers).collect():
         candidates = ["", *prefixes(text or "")]
         assert truncated == [cut for cut, ids in zip(candidates, library_ids(candidates)) if len(ids) <= budget][-1]
         assert n_tokens == len(library_ids([(text or "")[:budget]])[0])

@@ -47,7 +47,8 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     dice = np.random.default_rng(1)
     usable = [(no, dice.integers(-9, 10, 6).tolist()) for no in range(120)]
     usable += [(200 + no, [9] * 6) for no in range(60)] + [(300, []), (301, [0] * 6), (302, [5]), (-4, [1] * 9)]
-    table = with_clashing_columns(small_table(spark, [*usable, usable[0], (None, [1]), (7, None), (8, [1, None])], SCHEMA))
+    unusable = [usable[0], (None, [1]), (7, None), (8, [1, None])]
+    table = with_clashing_columns(small_table(spark, usable + unusable, SCHEMA))
     found = build_index(table, max_k=4, shard_vectors=20).search(table, 4, block_queries=50).collect()
     assert sorted(map(tuple, found)) == sorted(row for query in usable for row in plain_top(*query, usable, 4))
 

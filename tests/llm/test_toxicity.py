@@ -36,7 +36,9 @@ def plain_segments(scores, start, end):
 def model(spark):
     dice = random.Random(6)
     clean = [prose(no, 80) for no in range(240)]
-    toxic = [f"{prose(no, 30)} {dice.choice(INSULTS)} {prose(-no, 50)} {dice.choice(INSULTS)}" for no in range(300, 340)]
+    toxic = [
+        f"{prose(no, 30)} {dice.choice(INSULTS)} {prose(-no, 50)} {dice.choice(INSULTS)}" for no in range(300, 340)
+    ]
     family = [f"{BYSTANDERS} {prose(999, 200)} {INSULTS[0]} copy{no}" for no in range(40)]
     texts = clean + toxic + family
     labels = small_table(spark, [(no, int(no >= len(clean))) for no in range(len(texts))], LABELS)
@@ -48,7 +50,8 @@ def test_the_scan_finds_exactly_the_maximal_segments(scores):
     totals = [0, *itertools.accumulate(scores)]
     places = [at for at, score in enumerate(scores) if score > 0]
     found = maximal_segments([totals[at] for at in places], [totals[at + 1] for at in places])
-    assert [(places[first], places[last], total) for first, last, total in found] == plain_segments(scores, 0, len(scores))
+    placed = [(places[first], places[last], total) for first, last, total in found]
+    assert placed == plain_segments(scores, 0, len(scores))
 
 
 def test_surprise_follows_the_gumbel_law_and_does_not_overflow(spark):
@@ -90,7 +93,8 @@ def test_without_both_labels_every_text_gets_their_mean(spark, labels, score):
 
 
 def test_query_is_accurate_on_held_out_documents(spark, tables):
-    scored = queries.toxicity_scores(spark, tables).where("held_out").join(read_table(spark, tables, "labels"), "doc_id")
+    labels = read_table(spark, tables, "labels")
+    scored = queries.toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in scored.collect())
     assert outcomes[1, 1] >= 4 * max(1, outcomes[1, 0])
     assert outcomes[0, 0] >= 50 * max(1, outcomes[0, 1])

@@ -81,10 +81,11 @@ class MinHash:
             value = F.coalesce(F.try_element_at(minima, bin_no), F.xxhash64(minima[donor], bin_no))
             return value.bitwiseAND((1 << self.bits_per_bin) - 1)
 
+        def append(bits: Column, bin_no: Column) -> Column:
+            return F.shiftleft(bits, self.bits_per_bin).bitwiseOR(low_bits(bin_no))
+
         def word(first_bin: Column) -> Column:
-            bins = F.sequence(first_bin, first_bin + (per_word - 1))
-            start = F.lit(0).cast("long")
-            return F.aggregate(bins, start, lambda bits, no: F.shiftleft(bits, self.bits_per_bin).bitwiseOR(low_bits(no)))
+            return F.aggregate(F.sequence(first_bin, first_bin + (per_word - 1)), F.lit(0).cast("long"), append)
 
         per_word = 64 // self.bits_per_bin
         return F.transform(F.lit(list(range(0, self.n_bins, per_word))), word)

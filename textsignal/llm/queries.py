@@ -124,4 +124,5 @@ def is_held_out(n_folds: int, fold: int) -> Column:
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.size("passages").alias("n_passages"))
+    n_passages = F.size("passages").alias("n_passages")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, n_passages)

@@ -113,7 +113,8 @@ def redacted(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Col
 
 def _running_max(values: Column) -> Column:
     """Give each element's maximum with all before it, by looking twice as far back in every step."""
-    strides = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), lambda step: F.pow(2, step).cast("int"))
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+    strides = F.transform(steps, lambda step: F.pow(2, step).cast("int"))
 
     def look_back(maxima: Column, stride: Column) -> Column:
         return F.transform(maxima, lambda value, at: F.greatest(value, F.get(maxima, at - stride)))
@@ -153,8 +154,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     placed = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     long_enough = placed.where(F.col("length") >= F.lit([rule.min_length for rule in RULES])[F.col("rank")])
     ends_scope = _role(F.col("rank")) == SCOPE_END
-    scoped = long_enough.withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy("text_key").orderBy("start")))
-    return scoped.where(~ends_scope).select("text_key", "scope", "rank", "start", "end")
+    scope = F.count_if(ends_scope).over(Window.partitionBy("text_key").orderBy("start"))
+    return long_enough.select("text_key", scope.alias("scope"), "rank", "start", "end").where(~ends_scope)
 
 
 def _role(rank: Column) -> Column:

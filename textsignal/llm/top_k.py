@@ -21,6 +21,8 @@ SCALE = 256
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 256
 
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
+
 
 def quantised(embedding: Column, scale: int = SCALE) -> Column:
     """Turn each component into ``floor(scale * x)``. A null or non-finite component makes the vector null."""
@@ -62,7 +64,7 @@ class ImpactIndex:
             F.collect_list(F.struct("vec_id", "vector")).alias("queries")
         )
         visits = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))).alias("shard"), "queries")
-        found = visits.join(self.shards, "shard").mapInArrow(search_blocks, "query_id bigint, vec_id bigint, score bigint")
+        found = visits.join(self.shards, "shard").mapInArrow(search_blocks, _FOUND)
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
