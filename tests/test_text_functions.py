@@ -11,6 +11,7 @@ from textsignal.functions import cleaning, emoticons, terms, trigrams, vectors
 
 # Pieces that start, end or straddle the cleaner's rules.
 PIECES = [*"aZ9_.$#@:()'-é İΣ\t\n\x0b\x01 ̇٣", "rt", "RT", "..", "www.", "http://", "https://", " "]
+PIECES += ["\U0001d400", "\U00020000", "\U0001d7ce", "😢"]
 tweet_batches = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=60, max_size=120)
 few_batches = settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
@@ -42,6 +43,8 @@ def test_cleaner_on_known_texts(spark, cleaner):
         "art RT #rt start": "art start",
         "rt rt rt go": "go",
         "ért rté": "rt rt",
+        "\U0001d400rt \U00020000rt \U0001d7cert rt\U0001d400": "rt rt rt rt",
+        "😢rt x": "x",
         "a.rt.b": "a b",
         "well-known,good": "wellknowngood",
         "wait..what": "wait what",

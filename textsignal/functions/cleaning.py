@@ -16,10 +16,10 @@ from textsignal.functions.terms import words
 # they put in. Java scans fastest for patterns that start with a literal and for classes that spell out
 # their characters, so they are written that way.
 MENTION = r"@\S+"
-LINK_FORMS = (r"www\.\S+", r"https?://\S+")
-LINK = "|".join(LINK_FORMS)
+LINK = r"(?:www\.|https?://)\S+"
 HASHTAG = r"#(\S+)"
-RETWEET_MARKER = r"rt(?<![\p{L}\p{Nd}_]rt)(?![\p{L}\p{Nd}_])"
+# Java looks behind by whole code points only if the pattern holds a character above U+FFFF, here a letter.
+RETWEET_MARKER = "rt(?<![\\p{L}\\p{Nd}_\U00010000]rt)(?![\\p{L}\\p{Nd}_])"
 DOT_RUN = r"\.\.\.*"
 WHITESPACE_RUN = r"\s+"
 PADDING = "".join(map(chr, range(ord(" ") + 1)))
@@ -43,9 +43,7 @@ def mask_mentions(text: Column) -> Column:
 
 def mask_urls(text: Column) -> Column:
     """Replace ``www.``, ``http://`` or ``https://`` and the non-space run after it by ``LINK``."""
-    for form in LINK_FORMS:
-        text = F.regexp_replace(text, form, LINK_PLACEHOLDER)
-    return text
+    return F.regexp_replace(text, LINK, LINK_PLACEHOLDER)
 
 
 def unwrap_hashtags(text: Column) -> Column:
