@@ -5,11 +5,14 @@ ASCII, so here a trigram is three adjacent bytes of the batch's buffer. The resu
 ``terms.hashed_counts(terms.char_ngrams(text), width)``, which takes any text, at a tenth of the cost.
 """
 
+import functools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.functions.terms import bucket
 from textsignal.functions.vectors import CountMatrix, Vectors
 
 # A trigram's code holds its characters as digits in this base, first character lowest. A digit is
@@ -20,19 +23,18 @@ _CODES = _BASE**3
 
 def trigram_vectors(cleaned: Column, width: int) -> Vectors:
     """Give a cleaned text's hashed trigram counts."""
+    buckets = _bucket_table(width)
 
     def read(texts: pa.Array) -> CountMatrix:
-        per_text, digits = _windows(texts)
-        return CountMatrix.tally(per_text, _murmur3(digits) % width, width)
+        per_text, codes = _windows(texts)
+        return CountMatrix.tally(per_text, buckets.take(codes), width)
 
     return Vectors(cleaned, width, read)
 
 
 def trigram_codes(cleaned: pa.Array) -> CountMatrix:
     """Count a batch's trigrams without hashing: each has its code as a bucket of its own."""
-    per_text, digits = _windows(cleaned)
-    codes = sum(digit.astype(np.int32) * _BASE**place for place, digit in enumerate(digits))
-    return CountMatrix.tally(per_text, codes, _CODES)
+    return CountMatrix.tally(*_windows(cleaned), _CODES)
 
 
 def trigram_of_code(code: Column) -> Column:
@@ -41,8 +43,8 @@ def trigram_of_code(code: Column) -> Column:
     return F.concat_ws("", *(F.when(digit > 0, F.char(digit - 1)) for digit in digits))
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Give the number of trigrams in each text, and the three digits of every trigram."""
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the number of trigrams in each text, and the code of every trigram."""
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -58,20 +60,13 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         digits.append(following)
     is_trigram = digits[2] > 0
     is_trigram[(ends - lengths)[lengths > 0]] = True
-    return np.maximum(lengths - 2, lengths > 0), [digit[is_trigram] for digit in digits]
-
-
-def _murmur3(digits: list[np.ndarray]) -> np.ndarray:
-    """Give the value of Spark's ``hash`` (32-bit MurmurHash3, seed 42) for up to three characters."""
-    blocks = _rotate((np.arange(_BASE, dtype=np.uint32) - 1) * 0xCC9E2D51, 15) * 0x1B873593
-    state = np.full(len(digits[0]), 42, np.uint32)
-    for digit in digits:
-        state = np.where(digit > 0, _rotate(state ^ blocks.take(digit), 13) * 5 + 0xE6546B64, state)
-    state ^= sum((digit > 0).view(np.uint8) for digit in digits)
-    state = (state ^ (state >> 16)) * 0x85EBCA6B
-    state = (state ^ (state >> 13)) * 0xC2B2AE35
-    return (state ^ (state >> 16)).view(np.int32)
+    codes = sum(digit[is_trigram].astype(np.int32) * _BASE**place for place, digit in enumerate(digits))
+    return np.maximum(lengths - 2, lengths > 0), codes
 
 
-def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
-    return (values << bits) | (values >> (32 - bits))
+@functools.cache
+def _bucket_table(width: int) -> np.ndarray:
+    """Let Spark hash every possible trigram once. The table has two million entries, whatever the data."""
+    codes = SparkSession.active().range(_CODES)
+    buckets = codes.select(bucket(trigram_of_code(F.col("id")), width)).toArrow().column(0)
+    return buckets.to_numpy().astype(np.min_scalar_type(-width))
