@@ -1,26 +1,45 @@
 """The top-level fields of a JSON line, read strictly.
 
 Spark's JSON parser ignores text after the first value, rewrites numbers and reads ``"17"`` and ``17``
-into the same string. That suits trusted files. Intake has to tell these cases apart, so it decodes
-each line with Python's ``json`` module and leaves every decision to Spark expressions.
+into the same string. That suits trusted files, but intake has to tell these cases apart. So one pattern
+checks and cuts up ordinary lines in the JVM, and Python's ``json`` module decides on the rest.
+
+Both give a map from name to value. A value is a struct of its ``kind`` (string, integer, fraction,
+boolean, array or struct) and its ``text``: the decoded string, or any other value as written. JSON null
+is a null value, and of a repeated name the last counts.
 """
 
 import json
 import re
 from collections.abc import Collection
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsignal.functions.lambdas import once
+
 FIELDS_TYPE = T.MapType(
     T.StringType(),
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())]),
 )
 _ARROW_FIELDS_TYPE = pa.map_(pa.string(), pa.struct([("kind", pa.string()), ("text", pa.string())]))
 
+# Lines that nest deeper or are longer than this are not ordinary.
+ORDINARY_DEPTH = 3
+ORDINARY_BYTES = 1 << 20
+
+# JSON's grammar as Java patterns, less the escapes of half a surrogate pair. Nothing in them backtracks.
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u(?i:(?!d[89a-f])[0-9a-f]{4}|d[89ab][0-9a-f]{2}\\(?-i:u)d[c-f][0-9a-f]{2}))'
+_STRING = f'"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"'
+_SCALAR = rf"{_STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
+
 _SEPARATOR = re.compile(r"\s*[{:,]\s*")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]+|\\.)*"?|[\[\]{}]')
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -42,25 +61,48 @@ _KINDS = {
 }
 
 
-def json_fields(line: Column, names: Collection[str] | None = None) -> Column:
-    """Map a line's top-level names to their values; null unless it is exactly one JSON object.
+def ordinary_fields(line: Column, values_of: Collection[str] | None = None) -> Column:
+    """Give the fields of an ordinary line, with built-in expressions only; null for any other line.
 
-    A value is a struct of its ``kind`` (string, integer, fraction, boolean, array or struct) and
-    its ``text``: the decoded string, or any other value as written. JSON null is a null value. Of a
-    repeated name the last counts. With ``names``, other fields are checked but not returned.
+    An ordinary line is one well-formed object whose names are distinct and free of escapes. With
+    ``values_of``, other fields are checked and listed, but their values are null.
     """
+    member = f'{_SPACE}"({_PLAIN}"{_SPACE}:{_SPACE}{_value_pattern(ORDINARY_DEPTH)}){_SPACE}'
+    # Each match starts where the last one ended. The closing brace gives an empty one, which shows that all fit.
+    pattern = rf"\G(?:(?:\A{_SPACE}\{{|(?!\A),){member}|(?!\A)\}}{_SPACE}\z)"
+
+    def value(name: Column, member: Column) -> Column:
+        decoded = once(F.ltrim(F.substr(member, F.length(name) + 2), F.lit(" \t\r\n:")), _decoded)
+        return decoded if values_of is None else F.when(name.isin(*values_of), decoded)
+
+    def fields(members: Column) -> Column:
+        def by_name(names: Column) -> Column:
+            is_distinct = F.size(F.array_distinct(names)) == F.size(names)
+            values = F.transform(names, lambda name, at: value(name, members[at]))
+            return F.when(is_distinct, F.map_from_arrays(names, values))
+
+        names = F.transform(F.array_remove(members, ""), lambda member: F.substring_index(member, '"', 1))
+        return F.when(F.try_element_at(members, F.lit(-1)) == "", once(names, by_name))
+
+    is_readable = (F.octet_length(line) <= ORDINARY_BYTES) & F.is_valid_utf8(line)
+    return F.when(is_readable, once(F.regexp_extract_all(line, F.lit(pattern), 1), fields))
+
+
+def any_fields(line: Column) -> Column:
+    """Give the fields of any line that is exactly one JSON object, or else null. Null lines cost no Python."""
 
     @F.arrow_udf(FIELDS_TYPE)
     def decode_fields(lines: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=_Integer, parse_float=_Fraction, parse_constant=_refuse)
-        decoded = [_fields(decoder, raw, names) for raw in lines.to_numpy(zero_copy_only=False)]
-        return pa.array(decoded, _ARROW_FIELDS_TYPE)
+        decoded = pa.array([_fields(decoder, raw) for raw in lines.drop_null().to_pylist()], _ARROW_FIELDS_TYPE)
+        given = lines.is_valid().to_numpy(zero_copy_only=False)
+        return decoded.take(pa.array(np.cumsum(given) - 1, mask=~given))
 
-    return decode_fields(F.coalesce(line, F.lit("")).cast("binary"))
+    return decode_fields(line.cast("binary"))
 
 
 def typed_value(value: Column, data_type: T.DataType) -> Column:
-    """Convert a value of ``json_fields`` to a declared type, or to null where it does not fit.
+    """Convert a field's value to a declared type, or to null where it does not fit.
 
     Only an unquoted integer fits an integer type. Any value fits a string.
     """
@@ -70,40 +112,69 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
     return converted
 
 
+def _value_pattern(depth: int) -> str:
+    if depth == 0:
+        return f"(?:{_SCALAR})"
+    item = rf"{_value_pattern(depth - 1)}{_SPACE}(?:,{_SPACE}(?![\]}}])|(?=[\]}}]))"
+    return rf"(?:{_SCALAR}|\[{_SPACE}(?:{item})*+\]|\{{{_SPACE}(?:{_STRING}{_SPACE}:{_SPACE}{item})*+\}})"
+
+
+def _decoded(written: Column) -> Column:
+    def value(kind: str, text: Column = written) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+
+    unescaped = F.when(written.contains("\\"), F.parse_json(written).cast("string"))
+    return (
+        F.when(written.startswith('"'), value("string", unescaped.otherwise(F.btrim(written, F.lit('"')))))
+        .when(written.startswith("["), value("array"))
+        .when(written.startswith("{"), value("struct"))
+        .when(written.isin("true", "false"), value("boolean"))
+        .when(written.rlike("[.eE]"), value("fraction"))
+        .when(written != "null", value("integer"))
+    )
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _fields(decoder: json.JSONDecoder, raw: bytes, names: Collection[str] | None) -> list | None:
+def _fields(decoder: json.JSONDecoder, raw: bytes) -> list | None:
     try:
         line = raw.decode()
-        record = decoder.decode(line)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(record, dict):
+        shallow = _hollowed(decoder, line)
+        if not isinstance(decoder.decode(shallow), dict):
+            return None
+    except ValueError:
         return None
-    fields, written = {}, None
-    for name, value in record.items():
-        if names is not None and name not in names:
-            continue
-        if isinstance(value, str):
-            value = (_KINDS[type(value)], _encodable(value))
-        elif value is not None:
-            written = written or _as_written(decoder, line)
-            value = (_KINDS[type(value)], written[name])
-        fields[_encodable(name)] = value
+    end, fields = 0, {}
+    while (separator := _SEPARATOR.match(shallow, end)) and shallow[separator.end()] == '"':
+        name, end = decoder.raw_decode(shallow, separator.end())
+        start = _SEPARATOR.match(shallow, end).end()
+        value, end = decoder.raw_decode(shallow, start)
+        text = _encodable(value) if isinstance(value, str) else line[start:end]
+        fields[_encodable(name)] = None if value is None else (_KINDS[type(value)], text)
     return list(fields.items())
 
 
-def _as_written(decoder: json.JSONDecoder, line: str) -> dict[str, str]:
-    """Cut the text of each field's value out of a well-formed line that has fields."""
-    end, texts = 0, {}
-    while separator := _SEPARATOR.match(line, end):
-        name, end = decoder.raw_decode(line, separator.end())
-        start = _SEPARATOR.match(line, end).end()
-        _, end = decoder.raw_decode(line, start)
-        texts[name] = line[start:end]
-    return texts
+def _hollowed(decoder: json.JSONDecoder, line: str) -> str:
+    """Check every nested array and object on its own, and give the line with spaces in place of their content.
+
+    The decoder then never has to descend, so any depth will do.
+    """
+    levels: list[tuple[int, list[str]]] = [(0, [])]
+    done = 0
+    for match in _STRING_OR_BRACKET.finditer(line):
+        if match[0] in ("[", "{"):
+            levels[-1][1].append(line[done : match.start()])
+            levels.append((done := match.start(), []))
+        elif match[0] in ("]", "}") and len(levels) > 2:
+            start, pieces = levels.pop()
+            decoder.decode("".join([*pieces, line[done : match.end()]]))
+            done = match.end()
+            levels[-1][1].append(line[start].ljust(done - start - 1 if len(levels) == 2 else 1) + match[0])
+    if len(levels) > 2:
+        raise ValueError("an array or object is not closed")
+    return "".join(piece for _, pieces in levels for piece in pieces) + line[done:]
 
 
 def _encodable(text: str) -> str:

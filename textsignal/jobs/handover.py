@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from textsignal.defaults import MAX_JSON_FILES
 from textsignal.jobs.clustering import cluster_label_tweets
 from textsignal.jobs.evaluation import cross_corpus_predictions
-from textsignal.jobs.intake import check_corpus_files
-from textsignal.operators.execution import persisted
-from textsignal.operators.json_records import accepted_records, check_tweet_lines, quarantined_lines
+from textsignal.jobs.intake import checked_corpus_files, checked_tweet_files
+from textsignal.operators.json_records import accepted_records, quarantined_lines
 from textsignal.operators.metrics import classification_report
 from textsignal.sources.folders import exists, write_table_once
-from textsignal.sources.json_lines import read_lines
 
 
 def files_to_cross_report(
@@ -22,27 +20,28 @@ def files_to_cross_report(
     corpus_folder: str,
     handover: str,
     max_files: int | None = MAX_JSON_FILES,
+    join_parts: bool = False,
 ) -> DataFrame:
     """Cluster the tweet files into ``handover``, and report the corpus files' classifier on them.
 
     The report also counts each input's accepted lines. Refused lines go to
     ``<handover>/quarantine``. After a stop, run again with the same folders: a finished first stage
-    is reused as it is.
+    is reused as it is. ``join_parts`` is as in ``name_files``.
     """
     clustered = clustered_folder(spark, handover)
     if not exists(spark, clustered):
-        with persisted(check_tweet_lines(read_lines(spark, tweet_folder))) as checked:
-            write_table_once(quarantined_lines(checked), f"{handover}/quarantine/tweets")
-            cluster_label_tweets(spark, accepted_records(checked), clustered, max_files=max_files)
-
-    with persisted(check_corpus_files(read_lines(spark, corpus_folder))) as checked:
-        write_table_once(quarantined_lines(checked), f"{handover}/quarantine/corpus")
-        corpus = accepted_records(checked)
-        line_counts = {
-            "n_tweet_lines": F.lit(spark.read.text(clustered).count()).cast("bigint"),
-            "n_corpus_lines": F.lit(corpus.count()).cast("bigint"),
-        }
-        scored = cross_corpus_predictions(spark, corpus, clustered)
+        checked = checked_tweet_files(spark, tweet_folder, join_parts)
+        write_table_once(quarantined_lines(checked), f"{handover}/quarantine/tweets")
+        cluster_label_tweets(spark, accepted_records(checked), clustered, max_files=max_files)
+
+    checked = checked_corpus_files(spark, corpus_folder, join_parts=join_parts)
+    write_table_once(quarantined_lines(checked), f"{handover}/quarantine/corpus")
+    corpus = accepted_records(checked)
+    line_counts = {
+        "n_tweet_lines": F.lit(spark.read.text(clustered).count()).cast("bigint"),
+        "n_corpus_lines": F.lit(corpus.count()).cast("bigint"),
+    }
+    scored = cross_corpus_predictions(spark, corpus, clustered)
     return classification_report(scored).withColumns(line_counts)
 
 

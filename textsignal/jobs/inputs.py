@@ -1,18 +1,35 @@
 """How jobs take their input."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.functions.cleaning import clean_text
+from textsignal.jobs.intake import read_by_position
+from textsignal.operators.json_records import CORPUS_POSITIONS, TEST_CORPUS_POSITIONS, Positions
 from textsignal.operators.validation import rejected_rows, valid_rows
 from textsignal.sources.folders import write_table
-from textsignal.sources.json_lines import read_json_table
+from textsignal.sources.json_lines import read_json_table, require_fields
 from textsignal.sources.tables import spread
 
-# A table, or the path of a JSON Lines file or folder with the table's fields.
-Source = DataFrame | str
+_USUAL_POSITIONS = {"labeled_tweets": CORPUS_POSITIONS, "clustered_tweets": TEST_CORPUS_POSITIONS}
+
+
+@dataclass(frozen=True)
+class ByPosition:
+    """A corpus in JSON Lines whose field names are unknown; see ``read_by_position``.
+
+    Unless ``positions`` says otherwise, the fields sorted by name begin with the labels and then the text.
+    """
+
+    path: str
+    positions: Positions | None = None
+
+
+# A table, the path of a JSON Lines file or folder with the table's fields, or such a path read by position.
+Source = DataFrame | str | ByPosition
 
 
 def usable_rows(
@@ -26,10 +43,18 @@ def usable_rows(
     """Give ``tweet_id``, ``labels`` and ``tweets`` of the rows that a job can use.
 
     ``table`` names the schema of ``source``; ids are optional. If ``rejects`` names a folder, the
-    other rows are written with their reasons to a new table ``<rejects>/<table>``.
+    other rows are written with their reasons to a new table ``<rejects>/<table>``, and lines that a
+    read by position refuses to ``<rejects>/<table>_lines``. Fails on files in which no row has the fields.
     """
-    if isinstance(source, str):
-        source = spread(read_json_table(spark, source, table))
+    needed = [*labels, "tweets"]
+    if isinstance(source, ByPosition):
+        positions = source.positions or _USUAL_POSITIONS[table]
+        quarantine = rejects and f"{rejects}/{table}_lines"
+        source = read_by_position(spark, source.path, {name: positions[name] for name in needed}, quarantine)
+    elif isinstance(source, str):
+        records = read_json_table(spark, source, table)
+        require_fields(records, needed, source)
+        source = spread(records)
     if "tweet_id" not in source.columns:
         source = source.withColumn("tweet_id", F.lit(None).cast("bigint"))
     if rejects is not None:

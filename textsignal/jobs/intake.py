@@ -1,50 +1,80 @@
 """Jobs that take in JSON Lines files strictly and keep every refused line with its reason.
 
-Each reads a file or a folder, writes the accepted records to the new table ``output`` and the other
-lines that are not blank to the new table ``quarantine``. It returns every line's ``file_name``,
+Each ``ingest`` job reads a file or a folder, writes the accepted records to the new table ``output`` and
+the other lines that are not blank to the new table ``quarantine``. It returns every line's ``file_name``,
 ``line_no`` and ``status``, with the values of the accepted ones.
+
+Spark does not read a file or folder whose name begins with ``_`` or ``.``. Each gets one row, without a
+line number, whose status is ``skipped_file``. ``join_parts`` is as in ``name_files``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.operators.execution import persisted
 from textsignal.operators.json_records import (
+    CORPUS_POSITIONS,
+    Positions,
     accepted_records,
     check_corpus_lines,
     check_tweet_lines,
     corpus_layouts,
-    is_blank,
     quarantined_lines,
 )
 from textsignal.sources.folders import materialize, require_absent, write_table
-from textsignal.sources.json_lines import read_lines
+from textsignal.sources.json_lines import read_lines, skipped_files
 
 
-def ingest_tweets(spark: SparkSession, files: str, output: str, quarantine: str) -> DataFrame:
+def ingest_tweets(spark: SparkSession, files: str, output: str, quarantine: str, join_parts: bool = False) -> DataFrame:
     """Take in raw tweets by their declared fields, ``id`` and ``tweets``."""
     require_absent(spark, output, quarantine)
-    lines = read_lines(spark, files)
-    return _store(lines, check_tweet_lines(lines), output, quarantine)
+    return _store(checked_tweet_files(spark, files, join_parts), output, quarantine)
 
 
-def ingest_corpus(spark: SparkSession, files: str, output: str, quarantine: str) -> DataFrame:
+def ingest_corpus(spark: SparkSession, files: str, output: str, quarantine: str, join_parts: bool = False) -> DataFrame:
     """Take in a corpus whose fields, sorted by name, begin with two labels and the text."""
     require_absent(spark, output, quarantine)
-    lines = read_lines(spark, files)
-    return _store(lines, check_corpus_files(lines), output, quarantine)
+    return _store(checked_corpus_files(spark, files, join_parts=join_parts), output, quarantine)
+
+
+def read_by_position(
+    spark: SparkSession, files: str, positions: Positions, quarantine: str | None = None, join_parts: bool = False
+) -> DataFrame:
+    """Give the accepted records of a corpus, each file's fields being sorted by name and picked by position.
+
+    The other lines go to the new table ``quarantine`` if one is named. Fails if all lines are refused.
+    """
+    checked = checked_corpus_files(spark, files, positions, join_parts)
+    accepted, refused = accepted_records(checked), quarantined_lines(checked)
+    if quarantine is not None:
+        refused = write_table(refused, quarantine)
+    if accepted.isEmpty() and not refused.isEmpty():
+        raise ValueError(f"no line of {files} has usable fields at the positions {dict(positions)}")
+    return accepted
+
+
+def checked_tweet_files(spark: SparkSession, files: str, join_parts: bool = False) -> DataFrame:
+    """Check and number the lines of raw tweet files."""
+    return _with_skipped(read_lines(spark, files, check_tweet_lines, join_parts), files)
+
+
+def checked_corpus_files(
+    spark: SparkSession, files: str, positions: Positions = CORPUS_POSITIONS, join_parts: bool = False
+) -> DataFrame:
+    """Find each corpus file's layout in one pass, and check and number its lines in another."""
+
+    def check(lines: DataFrame) -> DataFrame:
+        # Spark knows a stored table's size, and broadcasts it only while it is under the threshold.
+        return check_corpus_lines(lines, materialize(corpus_layouts(lines, positions), "layouts"), positions)
+
+    return _with_skipped(read_lines(spark, files, check, join_parts), files)
 
 
-def check_corpus_files(lines: DataFrame) -> DataFrame:
-    """Find each corpus file's layout in one pass, and check its lines against it in another."""
-    # Spark knows a stored table's size, and broadcasts it only while it is under the threshold.
-    return check_corpus_lines(lines, materialize(corpus_layouts(lines), "layouts"))
+def _with_skipped(checked: DataFrame, files: str) -> DataFrame:
+    skipped = skipped_files(checked.sparkSession, files).withColumn("status", F.lit("skipped_file"))
+    return checked.unionByName(skipped, allowMissingColumns=True)
 
 
-def _store(lines: DataFrame, checked: DataFrame, output: str, quarantine: str) -> DataFrame:
-    with persisted(checked):
-        accepted = write_table(accepted_records(checked), output)
-        refused = write_table(quarantined_lines(checked), quarantine)
-    blank = lines.where(is_blank()).withColumn("reason", F.lit("blank"))
-    others = refused.unionByName(blank).select("file_name", "line_no", F.col("reason").alias("status"))
-    return others.unionByName(accepted.withColumn("status", F.lit("accepted")), allowMissingColumns=True)
+def _store(checked: DataFrame, output: str, quarantine: str) -> DataFrame:
+    write_table(accepted_records(checked), output)
+    write_table(quarantined_lines(checked), quarantine)
+    return checked.drop("line_text")

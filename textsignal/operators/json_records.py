@@ -3,29 +3,36 @@
 Every line keeps its row and gets a ``status``, so none is lost without a reason.
 """
 
+from collections.abc import Collection, Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsignal.defaults import CLASSES
-from textsignal.functions.json_fields import json_fields, typed_value
+from textsignal.functions.json_fields import any_fields, ordinary_fields, typed_value
 from textsignal.operators.ranking import top_per_group
 
 # The declared fields of a raw tweet.
 TWEET_FIELDS = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("tweets", T.StringType())]
 )
-# What the first three fields of a corpus file hold once they are sorted by name.
-CORPUS_FIELDS = T.StructType(
-    [
-        T.StructField("label_a", T.LongType()),
-        T.StructField("label_b", T.LongType()),
-        T.StructField("tweets", T.StringType()),
-    ]
-)
+# Where a corpus file holds each column once its fields are sorted by name. All but ``tweets`` are labels.
+Positions = Mapping[str, int]
+CORPUS_POSITIONS = {"label_a": 0, "label_b": 1, "tweets": 2}
+TEST_CORPUS_POSITIONS = {"label": 0, "tweets": 1}
+
+
+def with_json_fields(lines: DataFrame, values_of: Collection[str] | None = None) -> DataFrame:
+    """Add ``fields``, which is null unless the line is one JSON object. Only unusual lines go to Python.
+
+    With ``values_of``, only those fields are sure to have their values.
+    """
+    parsed = lines.withColumn("fields", ordinary_fields(F.col("line_text"), values_of))
+    unusual = F.when(F.isnull("fields"), F.col("line_text"))
+    return parsed.withColumn("fields", F.coalesce("fields", any_fields(unusual)))
 
 
 def check_tweet_lines(lines: DataFrame) -> DataFrame:
@@ -33,44 +40,40 @@ def check_tweet_lines(lines: DataFrame) -> DataFrame:
 
     An id that is not a 64-bit integer becomes null and does not cost the line.
     """
-    parsed = lines.withColumn("fields", json_fields(F.col("line_text"), TWEET_FIELDS.names))
+    parsed = with_json_fields(lines, TWEET_FIELDS.names)
     values = {name: F.col("fields")[name] for name in TWEET_FIELDS.names}
     status = _syntax_status().when(F.isnull(values["tweets"]), "no_text").otherwise("accepted")
     return _with_records(parsed, status, values, TWEET_FIELDS).withColumnRenamed("id", "tweet_id")
 
 
-def corpus_layouts(lines: DataFrame) -> DataFrame:
-    """Give each file's first three field ``names`` by code point, from its well-formed lines."""
-    names = lines.select("file_name", F.explode(json_fields(F.col("line_text"))).alias("name", "value"))
-    distinct = names.select("file_name", "name").distinct()
-    leading = top_per_group(distinct, ["file_name"], ["name"], limit=len(CORPUS_FIELDS))
+def corpus_layouts(lines: DataFrame, positions: Positions = CORPUS_POSITIONS) -> DataFrame:
+    """Give each file's leading field ``names`` by code point, from its well-formed lines."""
+    names = with_json_fields(lines, values_of=()).select("file_name", F.explode(F.map_keys("fields")).alias("name"))
+    leading = top_per_group(names.distinct(), ["file_name"], ["name"], limit=max(positions.values()) + 1)
     return leading.groupBy("file_name").agg(F.sort_array(F.collect_list("name")).alias("names"))
 
 
-def check_corpus_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add ``status``, ``label_a``, ``label_b`` and ``tweets``, picked by ``corpus_layouts``.
+def check_corpus_lines(lines: DataFrame, layouts: DataFrame, positions: Positions = CORPUS_POSITIONS) -> DataFrame:
+    """Add ``status`` and the columns of ``positions``, picked by ``corpus_layouts``.
 
     The status is the first that applies of blank, malformed, missing, bad_type, bad_label and
     accepted.
     """
-    parsed = lines.join(layouts, "file_name", "left").withColumn(
-        "fields", json_fields(F.col("line_text"))
-    )
-    values = {
-        name: F.col("fields")[F.get("names", place)] for place, name in enumerate(CORPUS_FIELDS.names)
-    }
-    *labels, text = values.values()
+    parsed = with_json_fields(lines.join(layouts, "file_name", "left"))
+    values = {name: F.col("fields")[F.get("names", place)] for name, place in positions.items()}
+    labels = [value for name, value in values.items() if name != "tweets"]
     missing = [F.isnull(value) for value in values.values()]
-    bad_types = [text["kind"] != "string", *(label["kind"] != "integer" for label in labels)]
+    bad_types = [values["tweets"]["kind"] != "string", *(label["kind"] != "integer" for label in labels)]
     classes = [label["text"].try_cast("bigint").isin(*CLASSES) for label in labels]
     status = (
         _syntax_status()
         .when(reduce(or_, missing), "missing")
         .when(reduce(or_, bad_types), "bad_type")
-        .when(classes[0] & classes[1], "accepted")
+        .when(reduce(and_, classes, F.lit(True)), "accepted")
         .otherwise("bad_label")
     )
-    return _with_records(parsed, status, values, CORPUS_FIELDS).drop("names")
+    types = [T.StructField(name, T.StringType() if name == "tweets" else T.LongType()) for name in positions]
+    return _with_records(parsed, status, values, T.StructType(types)).drop("names")
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
@@ -97,9 +100,10 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .when(kind.isin("integer", "fraction"), "double")
         .otherwise(kind)
     )
-    fields = F.explode(json_fields(F.col("line_text"))).alias("field_name", "value")
     by_type = (
-        lines.select("file_name", fields)
+        with_json_fields(lines)
+        .select("file_name", F.explode(F.map_entries("fields")).alias("field"))
+        .select("file_name", F.col("field.key").alias("field_name"), "field.value")
         .groupBy("file_name", "field_name", value_type.alias("type"))
         .count()
     )

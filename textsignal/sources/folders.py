@@ -17,6 +17,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The hidden files and folders in which Spark and Hadoop keep their own records.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|\..*\.crc")
 _SCOPED_PATHS: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
@@ -103,6 +105,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_entries(spark: SparkSession, path: str) -> list[str]:
+    """List as URIs the folders and non-empty files at or under a path whose names begin with ``_`` or ``.``."""
+
+    def matching(pattern: str) -> list:
+        file_system, location = _locate(spark, pattern)
+        return file_system.globStatus(location) or []
+
+    level = path.rstrip("/")
+    found = [status for status in matching(level) if status.isFile() and status.getPath().getName()[0] in "_."]
+    while len(matching(level)):
+        found += matching(f"{level}/[_.]*")
+        level += "/[^_.]*"
+    filled = (status.getPath() for status in found if status.isDirectory() or status.getLen())
+    return [entry.toUri().toString() for entry in filled if not _BOOKKEEPING.fullmatch(entry.getName())]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     require_absent(spark, target)

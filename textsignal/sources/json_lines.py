@@ -1,14 +1,15 @@
 """JSON Lines files: as records, or as numbered lines for strict intake."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.defaults import MAX_JSON_FILES
-from textsignal.sources.folders import absolute_path, materialize, require_absent
+from textsignal.operators.execution import small_table
+from textsignal.sources.folders import absolute_path, hidden_entries, materialize, require_absent
 from textsignal.sources.tables import SCHEMAS
 
 
@@ -25,6 +26,13 @@ def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return with_tweet_ids(read_json_lines(spark, path, json_schema(table)))
 
 
+def require_fields(rows: DataFrame, names: Sequence[str], path: str) -> None:
+    """Fail if an input has rows, but none with all these fields, as when its fields have other names."""
+    fields = rows.select(*names)
+    if fields.dropna().isEmpty() and not fields.isEmpty():
+        raise ValueError(f"no row of {path} has the fields {', '.join(names)}; a corpus can also be read by position")
+
+
 def json_schema(table: str) -> str:
     """Give the schema for reading a table from JSON Lines; apply ``with_tweet_ids`` to the result."""
     return f"{SCHEMAS[table]}, id bigint, _corrupt_record string"
@@ -46,10 +54,25 @@ def write_json_lines(rows: DataFrame, folder: str, max_files: int | None = MAX_J
     limited.write.mode("errorifexists").json(folder)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or all under a folder, as ``file_name``, ``line_no`` and ``line_text``."""
-    lines = with_origin(spark.read.text(path, recursiveFileLookup=True))
-    return number_lines(lines, path, keep=partial(materialize, purpose="lines"))
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    check: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    join_parts: bool = False,
+) -> DataFrame:
+    """Read a text file, or all under a folder, as ``file_name``, ``line_no`` and ``line_text``.
+
+    ``check`` may add columns to the lines. Its result is stored once, and that copy is numbered. A
+    byte-order mark is dropped at the start of a file; on any other line it is part of the text.
+    """
+    lines = name_files(with_origin(spark.read.text(path, recursiveFileLookup=True)), path, join_parts)
+    return number_lines(check(lines), keep=partial(materialize, purpose="lines"))
+
+
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """List by ``file_name`` the data under a path that Spark does not read, since a name begins with ``_`` or ``.``."""
+    hidden = small_table(spark, [(uri,) for uri in hidden_entries(spark, path)], "path string")
+    return hidden.select(_file_name(F.col("path"), absolute_path(spark, path)).alias("file_name"))
 
 
 def with_origin(text_scan: DataFrame) -> DataFrame:
@@ -61,33 +84,35 @@ def with_origin(text_scan: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number the lines of ``with_origin`` from 1 within each file, and name files below ``root``.
+def name_files(lines: DataFrame, root: str, join_parts: bool = False) -> DataFrame:
+    """Give the lines of ``with_origin`` their ``file_name`` below ``root``, and a ``serial`` in reading order.
 
-    A subfolder of ``part-`` files, as Spark writes it, counts as one file. No task needs a whole
-    file: each split numbers its own lines, and a running total over the splits' line counts shifts
-    the numbers into place.
+    With ``join_parts``, a subfolder of ``part-`` files counts as one file. All its parts must then be read together.
+    """
+    name = _file_name(F.col("path"), absolute_path(lines.sparkSession, root))
+    if join_parts:
+        name = F.regexp_replace(name, r"/part-[^/]*$", "")
+    return lines.withColumns({"file_name": name, "serial": F.monotonically_increasing_id()})
+
+
+def number_lines(lines: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Number the lines of ``name_files`` from 1 within each file. Other columns pass through.
+
+    No task needs a whole file: each split has numbered its own lines, and a running total over the
+    splits' line counts shifts the numbers into place.
 
     ``keep`` stores or caches a DataFrame. Both steps then see the same serial numbers, and Spark knows the
     size of the shifts and broadcasts them only while that is under its threshold.
     """
-    serials = keep(lines.withColumn("serial", F.monotonically_increasing_id()))
-    splits = (
-        serials.groupBy("path", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .withColumn("file_name", _file_name(F.col("path"), absolute_path(lines.sparkSession, root)))
-    )
-    last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("path", "split_start"))
-    shifts = splits.select(
-        "path", "split_start", "file_name", (last_line - F.col("last_serial")).alias("shift")
-    )
-    return serials.join(keep(shifts), ["path", "split_start"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    serials, split = keep(lines), ["path", "split_start"]
+    splits = serials.groupBy("file_name", *split).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*split))
+    shifts = splits.select(*split, (last_line - F.col("last")).alias("shift"))
+    others = [name for name in lines.columns if name not in ("file_name", "serial", *split)]
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return serials.join(keep(shifts), split).select("file_name", line_no, *others)
 
 
 def _file_name(uri: Column, root: str) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    below_root = F.regexp_extract(path, rf"^[^/]*(?://[^/]*)?{re.escape(root.rstrip('/'))}/(.+)", 1)
-    name = F.when(below_root != "", below_root).otherwise(F.substring_index(path, "/", -1))
-    return F.regexp_replace(name, r"/part-[^/]*$", "")
+    return F.regexp_extract(path, rf"(?s)^(?:[^/]*(?://[^/]*)?{re.escape(root.rstrip('/'))}|.*)/(.+)", 1)

@@ -1,5 +1,7 @@
 """Streams that clean or label each arriving tweet on its own. They keep no state and drop no late row."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,27 +11,34 @@ from textsignal.operators.execution import cache_scope
 from textsignal.operators.json_records import accepted_records, check_tweet_lines, quarantined_lines
 from textsignal.operators.models import ClusterModel
 from textsignal.operators.validation import valid_rows
-from textsignal.sources.folders import exists, write_table_once
-from textsignal.sources.json_lines import number_lines, read_json_lines, with_origin
+from textsignal.sources.folders import exists, hidden_entries, write_table_once
+from textsignal.sources.json_lines import name_files, number_lines, read_json_lines, with_origin
 from textsignal.streaming.runner import start, watch_folder
 
 CLEANED_SCHEMA = "file_name string, line_no bigint, tweet_id bigint, cleaned string"
 LABELLED_SCHEMA = "tweet_id bigint, tweets string, label int"
 
+_LOG = logging.getLogger(__name__)
+
 
 def start_cleaning(
-    spark: SparkSession, inbox: str, folder: str, every: str | None = None
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, join_parts: bool = False
 ) -> StreamingQuery:
     """Clean the tweets of JSON Lines files as they arrive in ``inbox``.
 
     Rows go to ``<folder>/cleaned``, and refused lines with their reason to ``<folder>/quarantine``.
     Each batch is one partition of both tables and appears whole, so a batch that is run again after a
     stop adds nothing twice.
+
+    A name that begins with ``_`` or ``.`` marks a file as still arriving: it is read once it is renamed,
+    and each start warns of those that wait. ``join_parts`` is as in ``name_files``.
     """
+    for waiting in hidden_entries(spark, inbox):
+        _LOG.warning("%s is not read while its name begins with _ or .", waiting)
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
         with cache_scope() as cache:
-            checked = cache(check_tweet_lines(number_lines(lines, inbox, keep=cache)))
+            checked = number_lines(check_tweet_lines(name_files(lines, inbox, join_parts)), keep=cache)
             cleaned = accepted_records(checked).withColumn("cleaned", clean_text(F.col("tweets")))
             write_table_once(cleaned.drop("tweets"), f"{folder}/cleaned/batch={batch_id}")
             write_table_once(quarantined_lines(checked), f"{folder}/quarantine/batch={batch_id}")
