@@ -5,7 +5,9 @@ from functools import cache
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.sample_tables import read_rows
 
@@ -59,11 +61,35 @@ def tweet_vectors(data_dir: str) -> np.ndarray:
     return vectors([trigrams(clean(text)) for text in texts], 2_000)
 
 
-def corpus_examples(data_dir: str, width: int, label: str = "label_a") -> tuple[np.ndarray, np.ndarray]:
+def corpus_examples(
+    data_dir: str, width: int, label: str = "label_a", table: str = "labeled_tweets"
+) -> tuple[np.ndarray, np.ndarray]:
+    return examples(read_rows(data_dir, table), width, label)
+
+
+def examples(rows: list[dict], width: int, label: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = [row for row in rows if row["tweets"] is not None and row[label] in (0, 1, 2)]
+    return vectors([words(row["tweets"]) for row in rows], width), np.array([row[label] for row in rows])
+
+
+def independent_weights(spark: SparkSession, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Fit logistic regression to a random 80% of dense examples, with none of the library's code."""
+    chosen = np.random.default_rng(11).random(len(labels)) < 0.8
     rows = [
-        row for row in read_rows(data_dir, "labeled_tweets") if row["tweets"] is not None and row[label] in (0, 1, 2)
+        (float(label), SparseVector(len(point), np.flatnonzero(point), point[point > 0]))
+        for point, label in zip(points[chosen], labels[chosen])
     ]
-    return vectors([words(row["tweets"]) for row in rows], width), np.array([row[label] for row in rows])
+    frame = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
+    return LogisticRegression(family="multinomial", fitIntercept=False).fit(frame).coefficientMatrix.toArray()
+
+
+def assert_similar_confusion(report: dict, labels: np.ndarray, predictions: np.ndarray, tolerance: float) -> None:
+    """Check each count's share of its support against other predictions for the same rows."""
+    for scope, row in report.items():
+        theirs = predictions if scope == "all" else predictions[labels == int(scope)]
+        assert row.support == len(theirs)
+        counts = np.array([row.pred_0, row.pred_1, row.pred_2])
+        assert np.abs(counts - np.bincount(theirs, minlength=3)).max() <= tolerance * row.support
 
 
 def sq_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

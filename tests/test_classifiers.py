@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import assert_consistent_report, is_fair_share
-from tests.sample_tables import read_rows
+from tests.sample_tables import read_rows, write_tables
+from textsignal.functions.vectors import word_vectors
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.jobs.training import train
 from textsignal.operators.classifiers import fit_logistic, labeled_features
-from textsignal.operators.passes import VectorBlocks
+from textsignal.operators.passes import VectorBlocks, vector_blocks
 from textsignal.operators.penalised import fit_penalised, fit_svm
 from textsignal.plans import training
 from textsignal.sources.tables import read_table
@@ -56,9 +57,38 @@ def test_word_classifier_learns_the_clusters(spark, tables):
     assert all(row.recall >= row.fpr + 0.1 for row in report.values() if 0.1 <= row.support / overall.support <= 0.9)
 
 
-def test_cross_corpus_report_covers_the_whole_test_corpus(spark, tables):
+@pytest.fixture(scope="module")
+def independent_predictions(spark, tables):
+    """The second corpus's clusters, and what a separate fit to each corpus label predicts for its rows."""
+    points, clusters = brute_force.corpus_examples(tables, 2_000, "label", "clustered_tweets")
+    corpora = {label: brute_force.corpus_examples(tables, 2_000, label) for label in ("label_a", "label_b")}
+    weights = {label: brute_force.independent_weights(spark, *corpus) for label, corpus in corpora.items()}
+    return clusters, {label: (points @ own.T).argmax(axis=1) for label, own in weights.items()}
+
+
+def test_cross_corpus_report_agrees_with_an_independent_fit(spark, tables, independent_predictions):
+    clusters, predictions = independent_predictions
     report = assert_consistent_report(training.cross_corpus_report(spark, tables).collect())
     assert {scope: row.support for scope, row in report.items()} == class_sizes(tables, "clustered_tweets", "label")
+    brute_force.assert_similar_confusion(report, clusters, predictions["label_a"], 0.2)
+    with pytest.raises(AssertionError):
+        brute_force.assert_similar_confusion(report, clusters, np.zeros_like(clusters), 0.2)
+
+
+def test_cross_corpus_accuracy_agrees_with_an_independent_fit(spark, tables, independent_predictions):
+    clusters, predictions = independent_predictions
+    accuracy = training.cross_corpus_accuracy(spark, tables).first().accuracy
+    assert accuracy == pytest.approx((predictions["label_b"] == clusters).mean(), abs=0.07)
+
+
+def test_each_cross_corpus_query_learns_its_own_label(spark, tmp_path):
+    texts = ["bad awful", "plain old", "good lovely"]
+    corpus = [(no, no % 3, (no + 1) % 3, texts[no % 3]) for no in range(60)]
+    # Six test rows agree with label_a and three with label_b; a model without weights gets four of twelve right.
+    clustered = [(no, (no + shift) % 3, texts[no]) for no in range(3) for shift in (0, 0, 1, 2)]
+    folder = write_tables(tmp_path, labeled_tweets=corpus, clustered_tweets=clustered)
+    assert training.cross_corpus_report(spark, folder).where("scope = 'all'").first().accuracy == 0.5
+    assert training.cross_corpus_accuracy(spark, folder).first() == (12, 3, 0.25)
 
 
 def test_cross_corpus_accuracy(spark, awkward_tables, empty_tables):
@@ -113,16 +143,34 @@ def test_penalised_weights_are_at_the_optimum(spark, request, folder):
     assert table.count() == 3 * points.any(axis=0).sum()
 
 
-def test_svm_objective_is_as_low_as_that_of_pyspark_ml(spark, tables):
+def test_true_hinge_objective_of_every_class_is_as_low_as_that_of_pyspark_ml(spark, tables):
     points, labels = brute_force.corpus_examples(tables, 10_000)
 
-    def objective(weights):
-        return np.maximum(0, 1 - np.where(labels == 1, 1, -1) * (points @ weights)).mean() + 0.005 * weights @ weights
+    def objective(weights, class_no):
+        margins = np.where(labels == class_no, 1, -1) * (points @ weights)
+        return np.maximum(0, 1 - margins).mean() + 0.005 * weights @ weights
 
     rows = labelled_corpus(spark, read_table(spark, tables, "labeled_tweets"))
-    members = labeled_features(rows.withColumn("label", F.col("label") == 1), 10_000)
-    peer = LinearSVC(regParam=0.01, standardization=False, fitIntercept=False).fit(members)
-    assert objective(train(rows, fit=fit_svm).weights[1]) <= 1.001 * objective(peer.coefficients.toArray())
+    for class_no, weights in enumerate(train(rows, fit=fit_svm).weights):
+        members = labeled_features(rows.withColumn("label", F.col("label") == class_no), 10_000)
+        peer = LinearSVC(regParam=0.01, standardization=False, fitIntercept=False).fit(members)
+        assert objective(weights, class_no) <= 1.001 * objective(peer.coefficients.toArray(), class_no)
+
+
+def test_a_small_budget_still_trains_the_svm(spark):
+    rows = labelled(spark, [(0, "bad"), (1, "fine"), (2, "good")])
+    assert all(row.prediction == row.label for row in fit_svm(rows, 50, max_iterations=2).predict(rows).collect())
+
+
+def test_a_penalised_fit_that_does_not_converge_fails(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_penalised(labelled(spark, [(0, "bad day"), (1, "a day"), (2, "good day")]), 50, max_iterations=1)
+
+
+def test_rows_per_task_sets_the_tasks_of_a_pass(spark):
+    rows = spark.range(40, numPartitions=8).selectExpr("string(id) AS tweets")
+    with vector_blocks(rows, word_vectors(F.col("tweets"), 50), rows_per_task=10) as blocks:
+        assert blocks.n_partitions == 4
 
 
 @pytest.mark.parametrize("fit", [fit_penalised, fit_svm])

@@ -134,37 +134,12 @@ class Vectors:
         return map_vectors(self.column)
 
 
-def to_ml_vector(counts: Column, width: int) -> Column:
-    """Turn a struct of ``bucket_nos`` and ``tfs`` into a sparse ``pyspark.ml`` vector, without Python.
-
-    Spark has no cast to its vector type, but it reads one from JSON.
-    """
-    fields = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        F.lit(width).alias("size"),
-        counts["bucket_nos"].alias("indices"),
-        counts["tfs"].alias("values"),
-    )
-    return F.from_json(F.to_json(F.array(fields)), T.ArrayType(VectorUDT()))[0]
-
-
 def from_ml_vector(vector: Column) -> Column:
-    """Undo ``to_ml_vector``."""
+    """Give a vector of ``Vectors.as_ml_vector`` as a struct of ``bucket_nos`` and ``tfs``."""
     fields = F.unwrap_udt(vector)
     return F.struct(fields["indices"].alias("bucket_nos"), fields["values"].cast("array<int>").alias("tfs"))
 
 
-def ml_vectors(vector: Column, width: int) -> Vectors:
-    """Take the vectors from a column of ``to_ml_vector``."""
-
-    def read(counts: pa.StructArray) -> CountMatrix:
-        buckets, tfs = counts.flatten()
-        offsets = np.r_[0, _lengths(buckets).cumsum()]
-        return CountMatrix(offsets, buckets.flatten().to_numpy(), tfs.flatten().to_numpy())
-
-    return Vectors(from_ml_vector(vector), width, read)
-
-
 def word_vectors(text: Column, width: int) -> Vectors:
     """Give a text's hashed word counts. Spark hashes the words, and the task counts the buckets."""
 

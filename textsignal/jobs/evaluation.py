@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 from textsignal.defaults import NARROW_WIDTH, WIDE_WIDTH
 from textsignal.jobs.clustering import cluster_tweets
 from textsignal.jobs.inputs import Source, labelled_corpus, usable_rows
+from textsignal.jobs.intake import read_by_position
 from textsignal.jobs.training import Fit, train
-from textsignal.operators.classifiers import fit_logistic, labeled_features, tasks_per_pass
-from textsignal.operators.execution import cache_scope, map_concurrently, small_table
+from textsignal.operators.classifiers import fit_logistic, fit_logistic_to_examples, labeled_features, tasks_per_pass
+from textsignal.operators.execution import map_concurrently, small_table
+from textsignal.operators.json_records import CORPUS_POSITIONS, TEST_CORPUS_POSITIONS, Positions
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.models import LinearModel
 from textsignal.operators.penalised import fit_penalties
 from textsignal.operators.splitting import random_split, train_test_split
-from textsignal.sources.folders import materialize
+from textsignal.sources.folders import materialize, require_absent, scratch_path, scratch_scope, write_table
 
 TUNING_SCHEMA = "width int, penalty double, n_test bigint, n_correct bigint, accuracy double, best boolean"
 
 
 def holdout_report(rows: DataFrame, train_share: float, width: int, fit: Fit = fit_logistic) -> DataFrame:
     """Split labelled texts, train on one side and give the classification report of the other."""
-    training, test = _sides(rows, train_share)
+    training, test = _sides(rows, train_share, scratch_path(rows.sparkSession, "split"))
     return classification_report(train(training, width, fit).predict(test))
 
 
@@ -45,7 +47,10 @@ def pseudo_label_report(spark: SparkSession, tweets: Source, rejects: str | None
 
     The report says how well words reproduce the trigram clusters. It says nothing about sentiment.
     """
-    return holdout_report(cluster_tweets(spark, tweets, rejects), 0.8, NARROW_WIDTH)
+    path = scratch_path(spark, "split")
+    with scratch_scope(spark):
+        training, test = _sides(cluster_tweets(spark, tweets, rejects), 0.8, path)
+    return classification_report(train(training, NARROW_WIDTH).predict(test))
 
 
 def cross_corpus_predictions(
@@ -65,6 +70,34 @@ def cross_corpus_predictions(
     return train(sides.where("side = 'train'"), NARROW_WIDTH).predict(test)
 
 
+def evaluate_by_position(
+    spark: SparkSession,
+    corpus_files: str,
+    test_files: str,
+    quarantine: str,
+    corpus_positions: Positions = CORPUS_POSITIONS,
+    test_positions: Positions = TEST_CORPUS_POSITIONS,
+    join_parts: bool = False,
+) -> DataFrame:
+    """Read two corpora with unknown field names, train on each label of the first, and report on the second.
+
+    ``label_pos`` tells the reports apart, and ``n_corpus_lines`` counts the usable training lines. Refused
+    lines go to ``<quarantine>/corpus`` and ``<quarantine>/test``. Fails if an input has only such lines.
+    """
+    require_absent(spark, quarantine)
+    corpus = read_by_position(spark, corpus_files, corpus_positions, f"{quarantine}/corpus", join_parts)
+    test = read_by_position(spark, test_files, test_positions, f"{quarantine}/test", join_parts)
+    n_lines = corpus.count()
+
+    def predictions(label: str) -> DataFrame:
+        scored = cross_corpus_predictions(spark, corpus, test, label)
+        return scored.withColumn("label_pos", F.lit(corpus_positions[label]))
+
+    labels = [name for name in corpus_positions if name != "tweets"]
+    scored = reduce(DataFrame.unionByName, map_concurrently(spark, predictions, labels, tasks_per_pass(n_lines)))
+    return classification_report(scored, ["label_pos"]).withColumn("n_corpus_lines", F.lit(n_lines).cast("bigint"))
+
+
 def cross_validate(
     spark: SparkSession,
     corpus: Source,
@@ -76,11 +109,11 @@ def cross_validate(
     fold_nos = range(1, n_folds + 1)
     rows = labelled_corpus(spark, corpus, label, rejects)
     dealt = materialize(random_split(rows, dict.fromkeys(fold_nos, 1), "fold_no"), "folds")
-    with cache_scope() as cache:
-        examples = cache(labeled_features(dealt.drop("tweet_id"), WIDE_WIDTH))
+    with scratch_scope(spark):
+        examples = materialize(labeled_features(dealt.drop("tweet_id"), WIDE_WIDTH), "examples")
 
         def fit_without(fold_no: int) -> LinearModel:
-            return fit_logistic(examples.where(F.col("fold_no") != fold_no), WIDE_WIDTH)
+            return fit_logistic_to_examples(examples.where(F.col("fold_no") != fold_no), WIDE_WIDTH)
 
         models = map_concurrently(spark, fit_without, fold_nos, tasks_per_pass(dealt.count()))
     scored = [model.predict(dealt.where(F.col("fold_no") == no)) for no, model in zip(fold_nos, models)]
@@ -99,29 +132,27 @@ def tune_width_and_penalty(
 
     ``best`` marks the most right predictions; then the smaller width, then the larger penalty.
     """
-    training, test = _sides(labelled_corpus(spark, corpus, label, rejects), 0.7)
-    with cache_scope() as cache:
-        examples = {width: cache(labeled_features(training, width)) for width in widths}
+    training, test = _sides(labelled_corpus(spark, corpus, label, rejects), 0.7, scratch_path(spark, "split"))
 
-        def fit_unpenalised(width: int) -> dict[float, LinearModel]:
-            return {0.0: fit_logistic(examples[width], width)} if 0 in penalties else {}
+    def fit_unpenalised(width: int) -> dict[float, LinearModel]:
+        return {0.0: fit_logistic(training, width)} if 0 in penalties else {}
 
-        def fit_with_penalties(width: int) -> dict[float, LinearModel]:
-            return fit_penalties(examples[width], width, [penalty for penalty in penalties if penalty])
+    def fit_with_penalties(width: int) -> dict[float, LinearModel]:
+        return fit_penalties(training, width, [penalty for penalty in penalties if penalty])
 
-        def fit_and_test(trial: tuple[int, Callable]) -> dict[tuple[int, float], Row]:
-            width, fit = trial
-            scored = {penalty: model.predict(test) for penalty, model in fit(width).items()}
-            return {(width, penalty): accuracy_summary(rows).first() for penalty, rows in scored.items()}
+    def fit_and_test(trial: tuple[int, Callable]) -> dict[tuple[int, float], Row]:
+        width, fit = trial
+        scored = {penalty: model.predict(test) for penalty, model in fit(width).items()}
+        return {(width, penalty): accuracy_summary(rows).first() for penalty, rows in scored.items()}
 
-        trials = list(product(widths, [fit_unpenalised, fit_with_penalties]))
-        results = reduce(or_, map_concurrently(spark, fit_and_test, trials, tasks_per_pass(training.count())))
+    trials = list(product(widths, [fit_unpenalised, fit_with_penalties]))
+    results = reduce(or_, map_concurrently(spark, fit_and_test, trials, tasks_per_pass(training.count())))
     best = max(results, key=lambda setting: (results[setting].n_correct, -setting[0], setting[1]))
     rows = [(*setting, *results[setting], setting == best) for setting in sorted(results)]
     return small_table(spark, rows, TUNING_SCHEMA)
 
 
-def _sides(rows: DataFrame, train_share: float) -> tuple[DataFrame, DataFrame]:
-    """Split once, and give ``label`` and ``tweets`` of the training side and of the test side."""
-    sides = materialize(train_test_split(rows, train_share).select("side", "label", "tweets"), "split")
+def _sides(rows: DataFrame, train_share: float, path: str) -> tuple[DataFrame, DataFrame]:
+    """Split once into a new table, and give ``label`` and ``tweets`` of the training side and of the test side."""
+    sides = write_table(train_test_split(rows, train_share).select("side", "label", "tweets"), path)
     return sides.where("side = 'train'").drop("side"), sides.where("side = 'test'").drop("side")

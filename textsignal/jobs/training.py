@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import WIDE_WIDTH
 from textsignal.jobs.inputs import Source, cleaned_tweets, labelled_corpus
-from textsignal.operators.classifiers import fit_logistic, labeled_features
-from textsignal.operators.execution import persisted
+from textsignal.operators.classifiers import fit_logistic
 from textsignal.operators.models import LinearModel
 from textsignal.sources.folders import require_absent, write_table
 from textsignal.sources.json_lines import read_json_lines, write_json_lines
 
-# Fits a model to examples of the given width.
+# Fits a model of the given width to the columns label and tweets.
 Fit = Callable[[DataFrame, int], LinearModel]
 
 
 def train(rows: DataFrame, width: int = WIDE_WIDTH, fit: Fit = fit_logistic) -> LinearModel:
     """Fit a classifier to the ``label`` and the uncleaned words of ``tweets`` of all rows."""
-    with persisted(labeled_features(rows.select("label", "tweets"), width)) as examples:
-        return fit(examples, width)
+    return fit(rows.select("label", "tweets"), width)
 
 
 def score_tweets(

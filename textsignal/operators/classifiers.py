@@ -1,7 +1,4 @@
-"""Training examples, and three-class logistic regression on them by ``pyspark.ml``.
-
-Fits read their examples more than once, so callers keep them ``persisted``.
-"""
+"""Training examples, and three-class logistic regression on them by ``pyspark.ml``."""
 
 import logging
 
@@ -10,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
-from textsignal.functions.terms import hashed_counts, words
-from textsignal.functions.vectors import to_ml_vector
+from textsignal.functions.vectors import word_vectors
 from textsignal.operators.execution import small_table
 from textsignal.operators.models import LinearModel
+from textsignal.sources.folders import materialize, scratch_scope
 
 # Every task returns a whole gradient, which outweighs the work on fewer rows than this.
 MIN_EXAMPLES_PER_TASK = 80_000
@@ -27,13 +24,12 @@ def labeled_features(rows: DataFrame, width: int, label: str = "label") -> DataF
     Other columns pass through.
     """
     others = [column for column in rows.columns if column not in (label, "tweets")]
-    return rows.withColumn("counts", hashed_counts(words(F.col("tweets")), width)).select(
-        *others, F.col(label).cast("double").alias("label"), to_ml_vector(F.col("counts"), width).alias("features")
-    )
+    features = word_vectors(F.col("tweets"), width).as_ml_vector()
+    return rows.select(*others, F.col(label).cast("double").alias("label"), features.alias("features"))
 
 
 def check_examples(examples: DataFrame) -> int:
-    """Refuse training examples if any label is not a class, and give their number."""
+    """Refuse training rows or examples if any label is not a class, and give their number."""
     n_examples, n_valid = examples.agg(F.count("*"), F.count_if(F.col("label").isin(*CLASSES))).first()
     if n_valid < n_examples:
         raise ValueError(f"{n_examples - n_valid} training labels are not among {CLASSES}")
@@ -42,14 +38,25 @@ def check_examples(examples: DataFrame) -> int:
     return n_examples
 
 
-def tasks_per_pass(n_examples: int) -> int:
+def tasks_per_pass(n_examples: int, rows_per_task: int = MIN_EXAMPLES_PER_TASK) -> int:
     """Give the most tasks that a pass over so many examples is worth."""
-    return n_examples // MIN_EXAMPLES_PER_TASK + 1
+    return n_examples // rows_per_task + 1
+
+
+def fit_logistic(
+    rows: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS, rows_per_task: int = MIN_EXAMPLES_PER_TASK
+) -> LinearModel:
+    """Fit multinomial logistic regression, without intercept or penalty, to ``label`` and ``tweets``."""
+    with scratch_scope(rows.sparkSession):
+        examples = materialize(labeled_features(rows.select("label", "tweets"), width), "examples")
+        return fit_logistic_to_examples(examples, width, max_iterations, rows_per_task)
 
 
-def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LinearModel:
-    """Fit multinomial logistic regression without intercept or penalty."""
-    n_tasks = tasks_per_pass(check_examples(examples))
+def fit_logistic_to_examples(
+    examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS, rows_per_task: int = MIN_EXAMPLES_PER_TASK
+) -> LinearModel:
+    """Make the fit of ``fit_logistic`` on a stored table of examples. The estimator holds the only cached copy."""
+    n_tasks = tasks_per_pass(check_examples(examples), rows_per_task)
     # A row without words has the same loss under any weights. It makes the estimator fit every class even
     # if the last is missing, and keep words that it would drop for occurring equally often in every row.
     wordless = small_table(examples.sparkSession, [(max(CLASSES), " ")], "label int, tweets string")

@@ -6,6 +6,7 @@ empty cluster take their own passes over the rows.
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -73,23 +74,26 @@ def fit_kmeans(
     starts: Sequence[Start],
     width: int = NARROW_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
+    rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> list[ClusterModel]:
     """Cluster the column ``tweets`` by its ``trigram`` or ``word`` counts, once per start.
 
-    The fits share one set of vectors. Each ends with ``k`` clusters that have rows, unless fewer distinct
-    vectors exist.
+    Each fit ends with ``k`` clusters that have rows, unless fewer distinct vectors exist. A pass gets one task
+    per ``rows_per_task`` rows, and at most one per partition; the seeded start depends on that partitioning.
     """
+    n_rows = texts.count()
+    if n_rows == 0:
+        return [ClusterModel(terms, np.zeros((0, width))) for _ in starts]
+    n_tasks = n_rows // rows_per_task + 1
     features = VECTORS_BY_TERMS[terms](F.col("tweets"), width).as_ml_vector()
-    with persisted(texts.select(features.alias("features"))) as vectors:
-        n_rows = vectors.count()
-        if n_rows == 0:
-            return [ClusterModel(terms, np.zeros((0, width))) for _ in starts]
-        n_tasks = n_rows // MIN_ROWS_PER_TASK + 1
+    vectors = texts.select(features.alias("features")).coalesce(n_tasks)
+    # The estimator caches its input unless that very frame is cached. Either way, there is one copy.
+    with persisted(vectors) if len(starts) > 1 else nullcontext():
 
         def fit(start: Start) -> ClusterModel:
             # The block solver is slower on sparse rows, and fails on fewer than k distinct ones.
             estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
-            fitted = estimator.fit(vectors.coalesce(n_tasks))
+            fitted = estimator.fit(vectors)
             centres = [centre for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
             return fill_clusters(texts, ClusterModel(terms, np.array(centres)), start.k)
 

@@ -66,15 +66,20 @@ class VectorBlocks:
 
 
 @contextmanager
-def vector_blocks(rows: DataFrame, vectors: Vectors, label: str | None = None) -> Iterator[VectorBlocks]:
-    """Cache the rows' vectors, and the classes in the column ``label`` if named, for a block of work."""
+def vector_blocks(
+    rows: DataFrame, vectors: Vectors, label: str | None = None, rows_per_task: int = MIN_ROWS_PER_TASK
+) -> Iterator[VectorBlocks]:
+    """Cache the rows' vectors, and the classes in the column ``label`` if named, for a block of work.
+
+    A pass gets one task per ``rows_per_task`` rows, and at most one per partition.
+    """
     labels = [F.col(label).cast("int")] if label else []
     packed = rows.select(vectors.column.alias("vector"), *labels).mapInArrow(
         partial(_pack, vectors.read), "n_rows bigint, block binary"
     )
     with persisted(packed) as blocks:
         n_rows = blocks.agg(F.sum("n_rows")).first()[0] or 0
-        wanted = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        wanted = math.ceil(n_rows / rows_per_task)
         n_partitions = max(1, min(wanted, blocks.rdd.getNumPartitions()))
         yield VectorBlocks(blocks.select("block").coalesce(n_partitions), n_rows, n_partitions)
 

@@ -8,27 +8,29 @@ Wright, Numerical Optimization, chapter 7), and it can start from earlier weight
 
 import logging
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
-from textsignal.functions.vectors import CountMatrix, ml_vectors
+from textsignal.functions.vectors import CountMatrix, word_vectors
 from textsignal.operators.classifiers import check_examples
 from textsignal.operators.models import LinearModel
-from textsignal.operators.passes import VectorBlocks, vector_blocks
+from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, vector_blocks
 
 # A fit has converged once no partial derivative of the objective is larger than this.
 GRADIENT_TOLERANCE = 5e-5
-# The hinge's corner is smoothed over ever narrower bands of scores, each fit starting from the last.
-HINGE_BANDS = (1.0, 0.2, 0.04)
+ITERATIONS_TO_CONVERGE = 1_000
+# The hinge's corner is smoothed over ever narrower bands of scores, each fit starting from the last. In the
+# narrowest, the mean loss is that of the true hinge to within a hundred-thousandth.
+HINGE_BANDS = tuple(0.2**power for power in range(7))
 
-_ITERATIONS_TO_CONVERGE = 1_000
 _REMEMBERED_STEPS = 10
 _MAX_BACKTRACKS = 30
 _LOG = logging.getLogger(__name__)
@@ -90,20 +92,23 @@ class Objective:
         value = loss.item() + (pull * (weights - self.anchor)).sum() / 2
         return Evaluation(weights, value, gradient.reshape(weights.shape) + pull, curvature + self.penalty)
 
-    def minimize(self, start: np.ndarray, max_iterations: int, least_gain: float = 0.0) -> Evaluation:
-        """Descend until the gradient vanishes or a step lowers the objective by ``least_gain`` or less."""
+    def minimize(self, start: np.ndarray, max_iterations: int) -> Evaluation:
+        """Give the point that ``descent`` reaches within so many steps."""
+        return deque(islice(self.descent(start), 1 + max_iterations), maxlen=1).pop()
+
+    def descent(self, start: np.ndarray) -> Iterator[Evaluation]:
+        """Yield the start and then each step's result, until the gradient vanishes or no step is downhill."""
         if np.min(self.penalty) <= 0:
             raise ValueError("the penalty must be positive")
         current = self.evaluate(start)
         history = deque(maxlen=_REMEMBERED_STEPS)
-        for _ in range(max_iterations):
-            if current.is_optimal:
-                break
+        yield current
+        while not current.is_optimal:
             previous, current = current, self._backtrack(current, _direction(current, history))
-            if previous.value - current.value <= least_gain:
-                break
+            if current is previous:
+                return
             history.append((current.weights - previous.weights, current.gradient - previous.gradient))
-        return current
+            yield current
 
     def _backtrack(self, start: Evaluation, direction: np.ndarray) -> Evaluation:
         """Shorten the step to the low point of a fitted parabola until the objective falls enough."""
@@ -117,44 +122,69 @@ class Objective:
         return start
 
 
-def fit_penalised(examples: DataFrame, width: int, penalty: float = 0.01) -> LinearModel:
-    """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights."""
-    return fit_penalties(examples, width, [penalty], _ITERATIONS_TO_CONVERGE)[penalty]
+def fit_penalised(
+    rows: DataFrame,
+    width: int,
+    penalty: float = 0.01,
+    max_iterations: int = ITERATIONS_TO_CONVERGE,
+    rows_per_task: int = MIN_ROWS_PER_TASK,
+) -> LinearModel:
+    """Minimise the mean softmax loss plus ``penalty / 2`` times the sum of squared weights.
+
+    Like the other fits, it takes ``label`` and ``tweets``. It fails if it does not reach the optimum.
+    """
+    with _example_blocks(rows, width, rows_per_task) as blocks:
+        fitted = Objective(blocks, softmax_loss, penalty).minimize(np.zeros((len(CLASSES), width)), max_iterations)
+    if not fitted.is_optimal:
+        raise ArithmeticError(f"the fit with penalty {penalty} did not converge within {max_iterations} iterations")
+    return LinearModel(fitted.weights)
 
 
 def fit_penalties(
-    examples: DataFrame, width: int, penalties: Sequence[float], max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame,
+    width: int,
+    penalties: Sequence[float],
+    max_iterations: int = MAX_ITERATIONS,
+    rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> dict[float, LinearModel]:
-    """Make the fit of ``fit_penalised`` for several penalties, each starting from the next larger one's."""
+    """Try several penalties on an equal budget of iterations, each starting from the next larger one's fit."""
     weights, models = np.zeros((len(CLASSES), width)), {}
-    with _example_blocks(examples, width) as blocks:
+    with _example_blocks(rows, width, rows_per_task) as blocks:
         for penalty in sorted(penalties, reverse=True):
             fitted = Objective(blocks, softmax_loss, penalty).minimize(weights, max_iterations)
             if not fitted.is_optimal:
-                _LOG.warning("the fit with penalty %s stopped before it converged", penalty)
+                _LOG.warning("the trial with penalty %s used up its budget before it converged", penalty)
             weights = fitted.weights
             models[penalty] = LinearModel(weights)
     return models
 
 
 def fit_svm(
-    examples: DataFrame, width: int, penalty: float = 0.01, max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame,
+    width: int,
+    penalty: float = 0.01,
+    max_iterations: int = MAX_ITERATIONS,
+    rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> LinearModel:
     """Fit one linear support-vector scorer per class against the others, all in the same passes.
 
-    Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights.
+    Each minimises the mean hinge loss plus ``penalty / 2`` times the sum of its squared weights. The bands
+    share the iterations: the next one takes over once a step gains little compared with the band.
     """
-    weights = np.zeros((len(CLASSES), width))
-    with _example_blocks(examples, width) as blocks:
+    weights, n_left = np.zeros((len(CLASSES), width)), max_iterations
+    with _example_blocks(rows, width, rows_per_task) as blocks:
         for band in HINGE_BANDS:
-            objective = Objective(blocks, partial(hinge_loss, band=band), penalty)
-            weights = objective.minimize(weights, max_iterations // len(HINGE_BANDS), 1e-4 * band).weights
+            descent = Objective(blocks, partial(hinge_loss, band=band), penalty).descent(weights)
+            for before, after in islice(pairwise(descent), n_left):
+                weights, n_left = after.weights, n_left - 1
+                if before.value - after.value <= 1e-4 * band:
+                    break
     return LinearModel(weights)
 
 
-def _example_blocks(examples: DataFrame, width: int) -> AbstractContextManager[VectorBlocks]:
-    check_examples(examples)
-    return vector_blocks(examples, ml_vectors(F.col("features"), width), "label")
+def _example_blocks(rows: DataFrame, width: int, rows_per_task: int) -> AbstractContextManager[VectorBlocks]:
+    check_examples(rows)
+    return vector_blocks(rows, word_vectors(F.col("tweets"), width), "label", rows_per_task)
 
 
 def _loss_totals(loss: Loss, weights: np.ndarray, matrix: CountMatrix, labels: np.ndarray) -> np.ndarray:
