@@ -7,13 +7,15 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.comparison import run_sql
-from tests.sample_tables import read_rows
+from tests.comparison import assert_matches_sql, run_sql
+from tests.sample_tables import at, read_rows, write_tables
 from textsignal.functions import contingency
 from textsignal.functions.classes import log_loss, top_probability
+from textsignal.operators.execution import session_setting
 from textsignal.operators.metrics import classification_report
 from textsignal.operators.roc import roc_auc
-from textsignal.plans import run_metrics, vocabulary, vocabulary_sql
+from textsignal.operators.significance import block_pairs
+from textsignal.plans import run_metrics, run_metrics_sql, vocabulary, vocabulary_sql
 
 ORDINARY = [(0, 0), (0, 0), (1, 0), (1, 1), (1, 1), (2, 1), (2, 2), (0, 2), (2, 2), (2, 2)]
 
@@ -124,3 +126,19 @@ def test_vocabulary_estimates_are_close(spark, any_tables):
         assert estimate.n_rows == row["n_rows"]
         for name in ("n_words", "n_trigrams"):
             assert estimate[name] == pytest.approx(row[name] or 0, rel=0.05, abs=2)
+
+
+def test_many_runs_with_sparse_ids_are_all_compared(spark, tmp_path):
+    audits = [(tweet, (no - 99) * 10**9, 0, no * tweet % 3, at(0)) for no in range(300) for tweet in range(1 + no % 2)]
+    folder = write_tables(tmp_path, scored_tweets=audits)
+    assert_matches_sql(run_metrics.paired_run_comparison(spark, folder), run_metrics_sql.PAIRED_OUTCOMES, folder)
+
+
+def test_the_pairs_of_one_much_scored_tweet_spread_over_the_tasks(spark):
+    masks = spark.range(400).selectExpr("id DIV 400 AS tweet_id", "id AS block", "1 AS scored", "0 AS right")
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        sizes = [size for _, size in block_pairs(masks).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 401 / 2 and max(sizes) < sum(sizes) / 4

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.sample_tables import TWEET_LINES, at, read_rows, write_rows
+from textsignal.operators.execution import persisted, session_setting
 from textsignal.operators.models import LinearModel
 from textsignal.plans import views
 from textsignal.sources.folders import DocumentLog
@@ -67,6 +68,36 @@ def test_arriving_files_are_cleaned_once(spark, tmp_path):
     assert reasons == {"no_text": 3, "malformed": 7}
 
 
+def test_part_files_get_the_same_keys_in_one_batch_or_two(spark, tmp_path):
+    (tmp_path / "inbox/day1").mkdir(parents=True)
+    for part, streams in enumerate([["two"], ["two", "one"]]):
+        (tmp_path / f"inbox/day1/part-{part}.json").write_text(TWEET_LINES[0])
+        for name in streams:
+            labelling.start_cleaning(spark, str(tmp_path / "inbox"), str(tmp_path / name)).awaitTermination()
+    for name in ("one", "two"):
+        keys = sorted(row[:2] for row in labelling.read_cleaned(spark, str(tmp_path / name)).collect())
+        assert keys == [("day1/part-0.json", 1), ("day1/part-1.json", 1)]
+
+
+def test_a_days_pass_skips_the_cached_rows_of_other_days(spark):
+    tweets = spark.range(60_000).selectExpr("timestamp_seconds(id % 6 * 86400) AS collected_at", "'a' AS tweets")
+    with persisted(centres.cleaned_by_day(tweets, 1)) as cleaned:
+        cleaned.count()
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            day = cleaned.where("day = 3")
+            assert len(day.collect()) == 10_000
+        scan = day._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == 10_000
+
+
+def test_the_state_has_the_partitions_asked_for(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "scored_tweets")
+    inbox.deliver([(1, 7, 0, 0, at(4))])
+    stream = monitoring.start_daily_metrics(inbox.stream, inbox.folder, state_partitions=3)
+    stream.awaitTermination()
+    assert stream.recentProgress[0].stateOperators[0].numShufflePartitions == 3
+
+
 def test_stream_labels_equal_batch_labels(spark, tmp_path, awkward_tables):
     inbox = Inbox(spark, tmp_path, "raw_tweets")
     model = stored_cluster_model(spark, awkward_tables, "trigram")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from textsignal.jobs.clustering import cluster_label_table, upsert_cluster_labels
 from textsignal.plans.clustering_sql import LATEST_CLUSTER_LABELS
+from textsignal.sources import keyed_table
 from textsignal.sources.folders import DocumentLog
 from textsignal.sources.keyed_table import KeyedTable
 from textsignal.sources.model_store import stored_cluster_model
@@ -43,6 +44,28 @@ def test_files_without_changed_keys_are_left_alone(table):
     assert first_files < set(table.read().inputFiles())
 
 
+def test_a_load_reads_only_the_files_that_overlap_it(table, monkeypatch):
+    merge(table, (None, 1), (1, 1))
+    merge(table, (30, 1), (39, 1))
+    far_files = {name.rpartition("/")[2] for name in table.read().inputFiles()}
+    merge(table, (10, 1), (19, 1))
+    opened, read_files = set(), KeyedTable._read_files
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_read_files", lambda own, files: opened.update(files) or read_files(own, files))
+        merge(table, (19, 2), (20, 1))
+    assert opened and not far_files & {name.rpartition("/")[2] for name in opened}
+    merge(table, (None, 2))
+    assert dict(table.read().collect()) == {None: 2, 1: 1, 10: 1, 19: 2, 20: 1, 30: 1, 39: 1}
+    assert table.read().count() == 7
+
+
+def test_many_small_files_are_rewritten_together(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 3)
+    for key in range(4):
+        merge(table, (key, 1))
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 4)
+
+
 def test_a_merge_that_stops_changes_nothing_and_can_be_run_again(table, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.defaults import SEED
 from textsignal.functions import contingency
+from textsignal.operators.frames import attach
 from textsignal.operators.metrics import confusion_tables, valid_pairs
 from textsignal.operators.ranking import top_per_group
+from textsignal.sources.folders import materialize
 
-# Runs are packed by id into blocks of 2 ** 6, one bit each.
+# Runs are packed in order of id into blocks of 2 ** 6, one bit each.
 _BLOCK_BITS = 6
 _BLOCK_SIZE = 2**_BLOCK_BITS
 
@@ -30,17 +32,18 @@ def compare_runs(scored: DataFrame) -> DataFrame:
     equal masks are counted together, and only the distinct masks are unpacked into pairs of runs.
     However often a tweet is scored, it brings one row per block of runs to the join.
     """
+    valid = valid_pairs(scored)
+    # Serial numbers fill the blocks however sparse the ids are.
+    in_order = valid.where("run_id is not null").select("run_id").distinct().orderBy("run_id")
+    runs = materialize(in_order.withColumn("run_no", F.monotonically_increasing_id()), "runs")
     order = [F.desc("scored_at"), "prediction", "label"]
-    verdicts = top_per_group(valid_pairs(scored), ["tweet_id", "run_id"], order, limit=1)
-    bit = F.expr(f"shiftleft(1L, int(run_id & {_BLOCK_SIZE - 1}))")
-    masks = verdicts.groupBy("tweet_id", F.shiftright("run_id", _BLOCK_BITS).alias("block")).agg(
+    verdicts = top_per_group(valid.join(runs, "run_id"), ["tweet_id", "run_no"], order, limit=1)
+    bit = F.expr(f"shiftleft(1L, int(run_no & {_BLOCK_SIZE - 1}))")
+    masks = verdicts.groupBy("tweet_id", F.shiftright("run_no", _BLOCK_BITS).alias("block")).agg(
         F.bit_or(bit).alias("scored"),
         F.bit_or(F.when(F.col("label") == F.col("prediction"), bit).otherwise(0)).alias("right"),
     )
-    sides = [
-        masks.toDF("tweet_id", f"block_{side}", f"scored_{side}", f"right_{side}") for side in "ab"
-    ]
-    joined = sides[0].join(sides[1], "tweet_id").where("block_a <= block_b").drop("tweet_id")
+    joined = block_pairs(masks)
     patterns = joined.groupBy(*joined.columns).agg(F.count("*").alias("n_tweets"))
     pairs = _unpack_runs(_unpack_runs(patterns, "a"), "b").where("run_a < run_b")
 
@@ -54,10 +57,34 @@ def compare_runs(scored: DataFrame) -> DataFrame:
         tweets_where(~right_a & right_b).alias("only_b"),
         tweets_where(~right_a & ~right_b).alias("both_wrong"),
     )
+    for side in ("run_a", "run_b"):
+        ids = runs.select("run_no", F.col("run_id").alias(side))
+        counted = attach(counted, F.col(side), ids).select(counted.columns)
     only_a, only_b = F.col("only_a"), F.col("only_b")
     return counted.withColumn("mcnemar", F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b))
 
 
+def block_pairs(masks: DataFrame) -> DataFrame:
+    """Pair each of a tweet's ``block``, ``scored`` and ``right`` rows with itself and with every later one.
+
+    The blocks of a tweet that has n of them are dealt into about √n lanes, and the pair of lanes is part of
+    the join key. So its pairs are made by up to n tasks, while a tweet with few blocks is not copied at all.
+    """
+    n_lanes = F.floor(F.sqrt(F.count("*").over(Window.partitionBy("tweet_id"))))
+    laned = masks.withColumn("n_lanes", n_lanes).select(
+        "tweet_id",
+        F.pmod(F.xxhash64("block"), F.col("n_lanes")),
+        F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)),
+        *("block", "scored", "right"),
+    )
+    a, b = (
+        laned.toDF("tweet_id", f"lane_{own}", f"lane_{other}", f"block_{own}", f"scored_{own}", f"right_{own}")
+        for own, other in ("ab", "ba")
+    )
+    key = ["tweet_id", "lane_a", "lane_b"]
+    return a.join(b, key).where("block_a <= block_b").drop(*key)
+
+
 def f1_intervals(scored: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
     """Give each group's ``weighted_f1`` with a 95% bootstrap interval, ``f1_low`` to ``f1_high``.
 

@@ -1,17 +1,23 @@
 """A Parquet table with one row per key, kept current by merging changes into it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.operators.execution import persisted
+from textsignal.operators.execution import persisted, small_table
 from textsignal.operators.ranking import top_per_group
 from textsignal.sources.folders import DocumentLog, list_names
 
+# Once a table has this many small files, the next merge rewrites them together.
+SMALL_FILE_ROWS = 100_000
+MAX_SMALL_FILES = 32
+
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -19,8 +25,9 @@ class KeyedTable:
 
     The table consists of the files that its latest commit lists. A merge writes new files and
     commits last, so one that stops midway leaves the table as it was and can be run again. Files
-    hold ranges of keys, and a merge rewrites only those with a changed key. Replaced files stay for
-    readers that are still running. One writer at a time is assumed.
+    hold ranges of keys, which the commit records. A merge looks only into the files whose range overlaps
+    its own, and rewrites only those with a changed key. Replaced files stay for readers that are still
+    running. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -43,12 +50,16 @@ class KeyedTable:
         with persisted(changes):
             if changes.count() == 0:
                 return
-            touched = self._files_holding(changes, files)
+            touched = self._files_holding(changes, self._files_overlapping(changes, files))
+            small = {name for name, entry in files.items() if entry["n_rows"] < SMALL_FILE_ROWS}
+            if len(small) >= MAX_SMALL_FILES:
+                touched |= small
             rows = changes.unionByName(self._read_files(touched)) if touched else changes
             merged = self.newest_rows(rows.repartitionByRange(*self.keys))
             merged.write.parquet(f"{self.path}/data/{folder}")
-        written = {f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/data/{folder}")}
-        self._commits.append({"files": sorted((files - touched) | written)})
+        written = [f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/data/{folder}")]
+        kept = {name: entry for name, entry in files.items() if name not in touched}
+        self._commits.append({"files": kept | self._describe(written)})
 
     def newest_rows(self, rows: DataFrame) -> DataFrame:
         """Keep each key's newest row."""
@@ -59,18 +70,43 @@ class KeyedTable:
     def _commits(self) -> DocumentLog:
         return DocumentLog(self.spark, f"{self.path}/commits")
 
-    def _current_files(self) -> set[str]:
+    def _current_files(self) -> dict[str, dict]:
         commit = self._commits.latest()
-        return set(commit["files"]) if commit else set()
+        if commit and isinstance(commit["files"], list):
+            # Earlier versions listed only the names.
+            return self._describe(commit["files"])
+        return commit["files"] if commit else {}
 
-    def _read_files(self, files: set[str]) -> DataFrame:
+    def _read_files(self, files: Collection[str]) -> DataFrame:
         paths = [f"{self.path}/data/{name}" for name in sorted(files)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _files_holding(self, changes: DataFrame, files: set[str]) -> set[str]:
+    def _read_keys(self, files: Collection[str]) -> DataFrame:
+        name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
+        return self._read_files(files).select(*self.keys, name)
+
+    def _key_range(self) -> Column:
+        key = F.struct(*self.keys)
+        return F.struct(F.min(key).alias("low"), F.max(key).alias("high"))
+
+    def _describe(self, files: Collection[str]) -> dict[str, dict]:
+        described = self._read_keys(files).groupBy("name").agg(F.count("*"), F.to_json(self._key_range(), _EXACT_JSON))
+        return {name: {"n_rows": n_rows, "keys": keys} for name, n_rows, keys in described.collect()}
+
+    def _files_overlapping(self, changes: DataFrame, files: dict[str, dict]) -> list[str]:
+        if not files:
+            return []
+        changed = changes.agg(self._key_range().alias("keys"))
+        range_type = changed.schema["keys"].dataType
+        load = F.from_json(F.lit(changed.select(F.to_json("keys", _EXACT_JSON)).first()[0]), range_type, _EXACT_JSON)
+        stored = F.from_json("keys", range_type, _EXACT_JSON)
+        listed = small_table(self.spark, [(name, files[name]["keys"]) for name in files], "name string, keys string")
+        overlapping = listed.where((stored["low"] <= load["high"]) & (stored["high"] >= load["low"]))
+        return [row.name for row in overlapping.collect()]
+
+    def _files_holding(self, changes: DataFrame, files: Collection[str]) -> set[str]:
         if not files:
             return set()
-        name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
-        stored = self._read_files(files).select(*self.keys, name)
-        names = stored.join(changes, list(self.keys), "left_semi").select("name").distinct()
-        return {row.name for row in names.collect()}
+        stored = self._read_keys(files).select(F.struct(*self.keys).alias("key"), "name")
+        holding = stored.join(changes.select(F.struct(*self.keys).alias("key")), "key", "left_semi")
+        return {row.name for row in holding.select("name").distinct().collect()}

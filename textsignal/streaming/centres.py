@@ -65,11 +65,8 @@ def start_centre_updates(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state = _load_state(states, model)
-        day_no = F.coalesce(F.unix_date(utc_date("collected_at")), F.lit(0)).alias("day")
-        # A file holds few dates. Mixing the rows lets every date's pass use all tasks.
         n_partitions = max(batch.rdd.getNumPartitions(), batch.sparkSession.sparkContext.defaultParallelism)
-        cleaned = batch.repartition(n_partitions).select(day_no, clean_text(F.col("tweets")).alias("tweets"))
-        with persisted(cleaned):
+        with persisted(cleaned_by_day(batch, n_partitions)) as cleaned:
             days = sorted(row.day for row in cleaned.select("day").distinct().collect())
             for day in days:
                 if (batch_id, day) > state.applied:
@@ -81,6 +78,17 @@ def start_centre_updates(
     return start(rows.writeStream.foreachBatch(apply_batch), folder, every)
 
 
+def cleaned_by_day(tweets: DataFrame, n_partitions: int) -> DataFrame:
+    """Give ``day`` and the cleaned ``tweets``, laid out for one pass per day over their cache.
+
+    A file holds few dates, so the rows are mixed to let every pass use all tasks. Each partition is then
+    sorted by day, so that a pass skips the cached blocks of the other days.
+    """
+    day_no = F.coalesce(F.unix_date(utc_date("collected_at")), F.lit(0)).alias("day")
+    ordered = tweets.select(day_no, "tweets").repartition(n_partitions).sortWithinPartitions("day")
+    return ordered.withColumn("tweets", clean_text(F.col("tweets")))
+
+
 def current_centres(
     spark: SparkSession, folder: str, model: ClusterModel
 ) -> tuple[ClusterModel, np.ndarray]:

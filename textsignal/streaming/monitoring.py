@@ -1,7 +1,8 @@
 """Streams that keep a table of running figures current.
 
 There is no watermark, because a row must count however late it is. The state stays small all the
-same: a few numbers per hour and class, or per run and day, whatever the number of rows.
+same: a few numbers per hour and class, or per run and day, whatever the number of rows. A stream's
+first start fixes its ``state_partitions``, and each of them costs a file per batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,8 @@ from textsignal.operators.validation import valid_rows
 from textsignal.sources.keyed_table import KeyedTable
 from textsignal.streaming.runner import start
 
-# Tasks add up their rows before the shuffle, so only totals reach the state, and every partition of it
-# costs a file per batch.
-STATE_PARTITIONS = 4
+# The hourly state grows with time alone, by three rows an hour.
+HOURLY_STATE_PARTITIONS = 4
 
 
 def hourly_sentiment_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -29,7 +29,7 @@ def hourly_sentiment_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_hourly_sentiment(
-    tweets: DataFrame, model: LinearModel, folder: str, every: str | None = None
+    tweets: DataFrame, model: LinearModel, folder: str, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Count a stream of raw tweets by UTC hour of posting and predicted class.
 
@@ -43,7 +43,8 @@ def start_hourly_sentiment(
         F.count_if(delay > MICROS_PER_HOUR).alias("n_late"),
         F.avg("probability").alias("mean_probability"),
     )
-    return _keep_current(hours, hourly_sentiment_table(tweets.sparkSession, folder), folder, every)
+    table = hourly_sentiment_table(tweets.sparkSession, folder)
+    return _keep_current(hours, table, folder, every, state_partitions or HOURLY_STATE_PARTITIONS)
 
 
 def daily_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,10 +56,13 @@ def daily_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/days", schema, ["scored_on", "run_id"], ["n_valid", "n_invalid"])
 
 
-def start_daily_metrics(scored: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_daily_metrics(
+    scored: DataFrame, folder: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Track each run's accuracy and weighted F1 per UTC day from a stream of audited predictions.
 
-    Rows whose label or prediction is not a class count as ``n_invalid``.
+    Rows whose label or prediction is not a class count as ``n_invalid``. The state grows with the
+    number of runs, so by default it has a partition for every core.
     """
     counted = scored.groupBy("run_id", utc_date("scored_at").alias("scored_on")).agg(
         contingency.tabulate("label", "prediction").alias("table"), F.count("*").alias("n_rows")
@@ -72,11 +76,15 @@ def start_daily_metrics(scored: DataFrame, folder: str, every: str | None = None
         contingency.accuracy(table).alias("accuracy"),
         contingency.weighted_f1(table).alias("weighted_f1"),
     )
-    return _keep_current(days, daily_metrics_table(scored.sparkSession, folder), folder, every)
+    spark = scored.sparkSession
+    n_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return _keep_current(days, daily_metrics_table(spark, folder), folder, every, n_partitions)
 
 
-def _keep_current(totals: DataFrame, table: KeyedTable, folder: str, every: str | None) -> StreamingQuery:
+def _keep_current(
+    totals: DataFrame, table: KeyedTable, folder: str, every: str | None, state_partitions: int
+) -> StreamingQuery:
     """Merge each batch's changed totals. Counts only grow, so the larger count is the newer row."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
         return start(writer, folder, every)
