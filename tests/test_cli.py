@@ -36,9 +36,10 @@ def overall_row(report):
     return [cell.strip() for cell in line.strip("|").split("|")]
 
 
-def test_cluster_then_evaluate(run):
+def test_cluster_then_evaluate(run, scratch_purposes):
     run("cluster-tweets @tweets @clustered --max-files 0 --rejects @rejects")
     assert overall_row(run("cross-corpus-report @corpus @clustered"))[:5] == ["all", "30", "10", "10", "10"]
+    assert scratch_purposes() == []
 
 
 def test_sentiment_report(run):
@@ -49,6 +50,8 @@ def test_corpus_fields_can_be_taken_by_position(run, tmp_path):
     records = [{"first": no % 3, "second": 0, "text": text} for no, text in enumerate(TEXTS * 20)]
     (tmp_path / "unnamed.json").write_text("\n".join(map(json.dumps, records)))
     assert overall_row(run("sentiment-report @unnamed.json --by-position"))[-1] == "1.0"
+    with pytest.raises(SystemExit, match="no row .* has the fields label_a, tweets"):
+        run("sentiment-report @unnamed.json")
 
 
 def test_a_streamed_classifier_drives_the_hourly_counts(run):
@@ -62,6 +65,10 @@ def test_ingest_train_and_score(run, spark, tmp_path):
     run("score @tweets @model.json @scored")
     scored = spark.read.parquet(str(tmp_path / "scored")).collect()
     assert sorted(row[:2] for row in scored) == [(no, no % 3) for no in range(30)]
+    run("explain @tweets @model.json @explained")
+    explained = spark.read.parquet(str(tmp_path / "explained")).collect()
+    assert all(set(row.words) == set(row.tweets.split()) for row in explained)
+    assert "false|" in run("retrain @table @model.json @published --format parquet")
 
 
 def test_saved_centres_label_loads_and_streams_alike(run, spark, tmp_path):
@@ -73,6 +80,18 @@ def test_saved_centres_label_loads_and_streams_alike(run, spark, tmp_path):
     assert merged.select("label").distinct().count() == 3
 
 
+def test_an_export_holds_every_current_row_and_no_replaced_one(run, spark, tmp_path):
+    table = cluster_label_table(spark, str(tmp_path / "labels"))
+    for version in range(2):
+        columns = "id", f"timestamp_seconds({version})", "'Text'", "'text'", f"{version}"
+        table.merge(spark.range(100).selectExpr(*columns).toDF(*table.read().columns))
+    run("export labels @labels @exported")
+    exported = spark.read.json(str(tmp_path / "exported")).select("tweet_id", "label")
+    assert sorted(exported.collect()) == [(no, 1) for no in range(100)]
+    with pytest.raises(SystemExit, match="holds no rows"):
+        run("export metrics @labels @other")
+
+
 def test_reports_on_clusters(run, spark, tmp_path):
     assert overall_row(run("pseudo-label-report @tweets"))[-1] == "1.0"
     assert overall_row(run("files-to-cross-report @tweets @corpus @handover"))[-2:] == ["30", "60"]

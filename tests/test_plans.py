@@ -1,9 +1,17 @@
 """Properties of the query plans that keep them cheap on large tables."""
 
+import threading
+
 import pytest
+from pyspark.ml import Estimator
 
+from textsignal.jobs.inputs import labelled_corpus
+from textsignal.operators.classifiers import fit_logistic
+from textsignal.operators.kmeans import Start, fit_kmeans
+from textsignal.operators.passes import VectorBlocks
+from textsignal.operators.penalised import fit_svm
 from textsignal.plans.catalog import named_queries
-from textsignal.sources.tables import spread
+from textsignal.sources.tables import read_table, spread
 
 # Only the cleaner deletes unwanted tokens, so this counts how often a plan cleans the text.
 CLEANER = "ltrim(regexp_replace(concat"
@@ -11,13 +19,13 @@ CLEANER = "ltrim(regexp_replace(concat"
 CLEANING_QUERIES = """
     clean_tweets clean_tweets_keep_emoticons daily_intake_counts trigram_frequencies hashed_trigram_counts
     assign_nearest_centre cluster_profile cluster_exemplars approx_distance_quantiles daily_topic_sentiment
-    hashtag_sentiment emoticon_class_crosstab cluster_sentiment_mix
+    explain_predictions hashtag_sentiment emoticon_class_crosstab cluster_sentiment_mix
 """.split()
 
 BUILT_IN_QUERIES = """
     clean_tweets normalize_tweet_markup tag_emoticons cleaning_rule_effects tokenize_corpus word_counts_by_label
     hashed_word_counts train_test_split predict_corpus_labels stored_model_report roc_auc_by_class
-    author_sentiment classification_report paired_run_comparison
+    explain_predictions author_sentiment classification_report paired_run_comparison
 """.split()
 
 
@@ -76,3 +84,42 @@ def test_fits_release_their_caches(spark, small_tables):
     for name in ("fit_trigram_centres", "fit_penalised_weights"):
         named_queries()[name](spark, small_tables).collect()
     assert cached_ids() <= before
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows: fit_logistic(rows, 50, max_iterations=2),
+        lambda rows: fit_svm(rows, 50, max_iterations=2),
+        lambda rows: fit_kmeans(rows, "word", [Start()], max_iterations=2),
+        lambda rows: fit_kmeans(rows, "word", [Start(2), Start(3)], max_iterations=2),
+    ],
+    ids=["logistic", "support vectors", "one start", "several starts"],
+)
+def test_a_fit_keeps_one_cached_copy_of_its_vectors(spark, small_tables, monkeypatch, fit):
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, copies, one_at_a_time = cached_ids(), [], threading.Lock()
+    estimate, take_pass = Estimator.fit, VectorBlocks.sum
+
+    def counting_estimate(estimator, rows):
+        with one_at_a_time:
+            rows.count()
+            # An estimator caches a copy of its own unless its input is cached.
+            copies.append(len(cached_ids() - before) + (not rows.storageLevel.useMemory))
+            return estimate(estimator, rows)
+
+    def counting_pass(*args, **kwargs):
+        copies.append(len(cached_ids() - before))
+        return take_pass(*args, **kwargs)
+
+    monkeypatch.setattr(Estimator, "fit", counting_estimate)
+    monkeypatch.setattr(VectorBlocks, "sum", counting_pass)
+    fit(labelled_corpus(spark, read_table(spark, small_tables, "labeled_tweets")))
+    assert set(copies) == {1}
+
+
+def test_the_pseudo_label_job_keeps_one_scratch_copy_of_its_text(spark, small_tables, scratch_purposes):
+    named_queries()["pseudo_label_report"](spark, small_tables).collect()
+    assert scratch_purposes() == ["rejects", "split"]

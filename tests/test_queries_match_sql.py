@@ -73,6 +73,7 @@ QUERIES_AND_SQL = [
     (cluster_analysis.cluster_label_agreement, cluster_analysis_sql.LABEL_AGREEMENT_SCORES),
     (scoring.predict_corpus_labels, scoring_sql.CORPUS_PREDICTIONS),
     (scoring.score_raw_tweets, scoring_sql.TWEET_PREDICTIONS),
+    (scoring.explain_predictions, scoring_sql.EXPLAINED_PREDICTIONS),
     (scoring.stored_model_report, scoring_sql.MODEL_REPORTS),
     (scoring.probability_calibration, scoring_sql.CALIBRATION_BANDS),
     (scoring.cross_corpus_alignment, scoring_sql.CLUSTERS_ALIGNED_WITH_CLASSES),

@@ -8,18 +8,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal.defaults import CLUSTER_COUNT, MAX_JSON_FILES, SEED
-from textsignal.jobs import clustering, evaluation, handover, intake, training
-from textsignal.jobs.inputs import cleaned_tweets, labelled_corpus
+from textsignal.jobs import clustering, evaluation, handover, intake, selection, training
+from textsignal.jobs.inputs import ByPosition, Source, cleaned_tweets, labelled_corpus
 from textsignal.operators.classifiers import fit_logistic
 from textsignal.operators.kmeans import Start, fit_cluster_model
 from textsignal.operators.metrics import classification_report
 from textsignal.operators.penalised import fit_penalised, fit_svm
-from textsignal.operators.validation import select_corpus
+from textsignal.operators.validation import select_corpus, select_labeled
 from textsignal.plans.catalog import named_queries
 from textsignal.plans.views import CORPUS_LABELS
 from textsignal.sources import model_store
-from textsignal.sources.folders import materialize, require_absent, write_table
-from textsignal.sources.json_lines import json_schema, read_json_table, with_tweet_ids
+from textsignal.sources.folders import materialize, require_absent, scratch_scope, write_table
+from textsignal.sources.json_lines import json_schema, read_json_table, require_fields, with_tweet_ids, write_json_lines
 from textsignal.sources.tables import SCHEMAS, spread
 from textsignal.streaming import centres, labelling, monitoring
 from textsignal.streaming.runner import watch_folder
@@ -29,6 +29,11 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 CLASSIFIERS = {"logistic": fit_logistic, "penalised": fit_penalised, "svm": fit_svm}
+KEYED_TABLES = {
+    "labels": clustering.cluster_label_table,
+    "sentiment": monitoring.hourly_sentiment_table,
+    "metrics": monitoring.daily_metrics_table,
+}
 SHOWN_ROWS = 40
 
 ARGUMENTS = {
@@ -41,12 +46,13 @@ ARGUMENTS = {
     "output": {"help": "new folder for the result"},
     "quarantine": {"help": "new folder for the refused lines"},
     "folder": {"help": "folder for results and progress; name it again to go on"},
+    "table": {"choices": list(KEYED_TABLES), "help": "that of upsert-labels, stream-sentiment or stream-metrics"},
     "name": {"help": "query name; the command queries lists them"},
     "data_dir": {"help": "folder of Parquet tables"},
-    "--format": {"choices": ["json", "parquet"], "default": "json", "help": "input format (default: json)"},
+    "--format": {"choices": ["json", "parquet"], "default": "json", "help": "file format (default: json)"},
     "--by-position": {
         "action": "store_true",
-        "help": "infer the corpus's schema and take its first three fields as the two labels and the text",
+        "help": "whatever their names, take a corpus's first fields as its labels and the next as its text",
     },
     "--label": {"choices": CORPUS_LABELS, "default": "label_a", "help": "label to learn (default: label_a)"},
     "--classifier": {"choices": list(CLASSIFIERS), "default": "logistic", "help": "(default: logistic)"},
@@ -59,6 +65,7 @@ ARGUMENTS = {
     },
     "--rejects": {"help": "new folder for unusable rows and their reasons"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: stop when caught up)"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
     "--save": {"help": "new file for the model as it stands when the stream stops"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
@@ -76,12 +83,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in names:
             command.add_argument(name, **ARGUMENTS[name])
     args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("textsignal").getOrCreate()
     try:
-        report = args.run(SparkSession.builder.appName("textsignal").getOrCreate(), args)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+        with scratch_scope(spark):
+            report = args.run(spark, args)
+            if report is not None:
+                report.show(SHOWN_ROWS, truncate=80)
+    except (AnalysisException, ArithmeticError, FileExistsError, ValueError) as error:
         raise SystemExit(f"textsignal: {error}") from error
-    if report is not None:
-        report.show(SHOWN_ROWS, truncate=80)
 
 
 def _command(*argument_names: str) -> Callable[[Command], Command]:
@@ -124,11 +133,31 @@ def sentiment_report(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("corpus", "clustered", "--format", "--by-position", "--rejects", "--label")
 def cross_corpus_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the corpus, and report against the cluster numbers of a second one."""
-    corpus, clustered = _corpus(spark, args), _read(spark, args, args.clustered, "clustered_tweets")
+    corpus, clustered = _corpus(spark, args), _test_corpus(spark, args)
     scored = evaluation.cross_corpus_predictions(spark, corpus, clustered, args.label, args.rejects)
     return classification_report(scored).orderBy("scope")
 
 
+@_command("corpus", "clustered", "quarantine")
+def evaluate_by_position(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read both corpora strictly by position, and report a classifier for each label of the first."""
+    report = evaluation.evaluate_by_position(spark, args.corpus, args.clustered, args.quarantine)
+    return report.orderBy("label_pos", "scope")
+
+
+@_command("corpus", "--format", "--by-position", "--rejects")
+def compare_label_sources(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report how well annotators, a word list and clusters each teach a classifier."""
+    return selection.compare_label_sources(spark, _corpus(spark, args), args.rejects)
+
+
+@_command("corpus", "model", "folder", "--format", "--by-position", "--rejects", "--label")
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train a rival to a saved classifier, and publish the better one as the next model file of a folder."""
+    stored = {args.label: model_store.load_linear_model(spark, args.model)}
+    return selection.retrain_and_promote(spark, _corpus(spark, args), stored, args.folder, args.rejects)
+
+
 @_command("tweets", "corpus", "folder", "--max-files")
 def files_to_cross_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take in both inputs strictly, cluster the tweets, and report the corpus's classifier on them."""
@@ -179,6 +208,27 @@ def score(spark: SparkSession, args: Arguments) -> None:
     training.score_tweets(spark, tweets, model, args.output, args.rejects)
 
 
+@_command("tweets", "model", "output", "--format", "--rejects")
+def explain(spark: SparkSession, args: Arguments) -> None:
+    """Write each raw tweet's class with the words that speak for and against it."""
+    require_absent(spark, args.output)
+    cleaned = cleaned_tweets(spark, _read(spark, args, args.tweets, "raw_tweets"), args.rejects)
+    write_table(model_store.load_linear_model(spark, args.model).explain(cleaned), args.output)
+
+
+@_command("table", "folder", "output", "--format")
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write all current rows of a table that loads or a stream keep up to date."""
+    require_absent(spark, args.output)
+    rows = KEYED_TABLES[args.table](spark, args.folder).read()
+    if not rows.inputFiles():
+        raise ValueError(f"{args.folder} holds no rows of the {args.table} table")
+    if args.format == "json":
+        write_json_lines(rows, args.output, max_files=None)
+    else:
+        write_table(rows, args.output)
+
+
 @_command("inbox", "folder", "--every")
 def stream_clean(spark: SparkSession, args: Arguments) -> None:
     """Clean the tweets of arriving JSON Lines files, and quarantine the bad lines."""
@@ -202,18 +252,19 @@ def stream_centres(spark: SparkSession, args: Arguments) -> None:
         model_store.save_cluster_model(spark, moved, args.save)
 
 
-@_command("inbox", "model", "folder", "--format", "--every")
+@_command("inbox", "model", "folder", "--format", "--every", "--state-partitions")
 def stream_sentiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep hourly sentiment counts of arriving raw tweets under a saved classifier."""
     tweets, model = _watch(spark, args, "raw_tweets"), model_store.load_linear_model(spark, args.model)
-    monitoring.start_hourly_sentiment(tweets, model, args.folder, args.every).awaitTermination()
+    monitoring.start_hourly_sentiment(tweets, model, args.folder, args.every, args.state_partitions).awaitTermination()
     return monitoring.hourly_sentiment_table(spark, args.folder).read().orderBy("hour_start", ascending=False)
 
 
-@_command("inbox", "folder", "--format", "--every")
+@_command("inbox", "folder", "--format", "--every", "--state-partitions")
 def stream_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each classifier run's daily metrics as audited predictions arrive."""
-    monitoring.start_daily_metrics(_watch(spark, args, "scored_tweets"), args.folder, args.every).awaitTermination()
+    audits = _watch(spark, args, "scored_tweets")
+    monitoring.start_daily_metrics(audits, args.folder, args.every, args.state_partitions).awaitTermination()
     return monitoring.daily_metrics_table(spark, args.folder).read().orderBy("scored_on", ascending=False)
 
 
@@ -246,16 +297,24 @@ def queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name}: {inspect.getdoc(run).splitlines()[0]}")
 
 
-def _read(spark: SparkSession, args: Arguments, path: str, table: str) -> DataFrame:
-    if args.format == "json":
-        return spread(read_json_table(spark, path, table))
-    return spread(spark.read.schema(SCHEMAS[table]).parquet(path))
+def _read(spark: SparkSession, args: Arguments, path: str, table: str, labels: Sequence[str] = ()) -> DataFrame:
+    is_json = args.format == "json"
+    rows = read_json_table(spark, path, table) if is_json else spark.read.schema(SCHEMAS[table]).parquet(path)
+    require_fields(rows, [*labels, "tweets"], path)
+    return spread(rows)
+
+
+def _corpus(spark: SparkSession, args: Arguments) -> Source:
+    if not args.by_position:
+        return _read(spark, args, args.corpus, "labeled_tweets", [getattr(args, "label", "label_a")])
+    return ByPosition(args.corpus) if args.format == "json" else select_corpus(spread(spark.read.parquet(args.corpus)))
 
 
-def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
-    if args.by_position:
-        return select_corpus(spread(spark.read.load(args.corpus, format=args.format)))
-    return _read(spark, args, args.corpus, "labeled_tweets")
+def _test_corpus(spark: SparkSession, args: Arguments) -> Source:
+    path = args.clustered
+    if not args.by_position:
+        return _read(spark, args, path, "clustered_tweets", ["label"])
+    return ByPosition(path) if args.format == "json" else select_labeled(spread(spark.read.parquet(path)), 0, 1)
 
 
 def _watch(spark: SparkSession, args: Arguments, table: str) -> DataFrame:

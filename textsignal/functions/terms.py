@@ -6,6 +6,8 @@ These expressions read their argument more than once. Pass a named column, not a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textsignal.functions.lambdas import once
+
 
 def words(text: Column) -> Column:
     """Split a text at single spaces into the words that the models see.
@@ -42,17 +44,20 @@ def bucket(term: Column, width: int | Column) -> Column:
 
 def hashed_counts(terms: Column, width: int) -> Column:
     """Count terms per bucket, as a struct of ascending ``bucket_nos`` and their raw ``tfs``."""
-    ordered = F.sort_array(F.transform(terms, lambda term: bucket(term, width)))
-    # The one-element array names the sorted buckets, so they are computed once per row.
-    return F.transform(F.array(ordered), _run_lengths)[0]
+    counted = occurrences(F.transform(terms, lambda term: bucket(term, width)))
+    return counted.cast("struct<bucket_nos: array<int>, tfs: array<int>>")
+
+
+def occurrences(items: Column) -> Column:
+    """Give an array's distinct ``items`` in ascending order, and their ``counts``."""
+    return once(F.sort_array(items), _run_lengths)
 
 
 def _run_lengths(ordered: Column) -> Column:
     run_ends = F.array_compact(
         F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i + 1))
     )
-    lengths = F.transform(F.array(run_ends), _differences)[0]
-    return F.struct(F.array_distinct(ordered).alias("bucket_nos"), lengths.alias("tfs"))
+    return F.struct(F.array_distinct(ordered).alias("items"), once(run_ends, _differences).alias("counts"))
 
 
 def _differences(ends: Column) -> Column:

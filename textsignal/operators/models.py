@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES
 from textsignal.functions.classes import argmax, top_probability
-from textsignal.functions.terms import bucket, words
+from textsignal.functions.lambdas import once
+from textsignal.functions.terms import bucket, occurrences, words
 from textsignal.functions.trigrams import trigram_vectors
 from textsignal.functions.vectors import Vectors, word_vectors
 
@@ -77,6 +78,32 @@ class LinearModel:
         """Add ``scores``, the best class as ``prediction`` (lowest on ties) and its ``probability``."""
         return _with_verdict(rows.withColumn("scores", self.scores(text)))
 
+    def explain(self, rows: DataFrame, text: str = "tweets") -> DataFrame:
+        """Add ``prediction``, the next best class as ``runner_up``, their ``margin``, and what it is made of.
+
+        ``words`` are the text's distinct words that favour one of the two, from the strongest for the
+        prediction to the strongest against it. Their ``contributions`` add up to the margin.
+        """
+
+        def lead(per_class: Column) -> Column:
+            return per_class[F.col("prediction")] - per_class[F.col("runner_up")]
+
+        def against(word: Column, count: Column) -> Column:
+            return F.struct((-once(self.word_weights(word), lead) * count).alias("against"), word.alias("word"))
+
+        others = F.transform("scores", lambda score, class_no: F.when(class_no != F.col("prediction"), score))
+        pulls = once(occurrences(words(F.col(text))), lambda seen: F.zip_with(seen["items"], seen["counts"], against))
+        ranked = F.sort_array(F.filter(pulls, lambda pull: pull["against"] != 0))
+        compared = self.predict(rows, text).withColumn("runner_up", argmax(others)).withColumn("ranked", ranked)
+        return compared.select(
+            *rows.columns,
+            "prediction",
+            "runner_up",
+            lead(F.col("scores")).alias("margin"),
+            F.col("ranked.word").alias("words"),
+            F.transform("ranked", lambda pull: -pull["against"]).alias("contributions"),
+        )
+
 
 def predict_with_each(models: Mapping[str, LinearModel], rows: DataFrame, text: str = "tweets") -> DataFrame:
     """Give each row once per model, with ``model_name`` and the columns of ``LinearModel.predict``.

@@ -12,7 +12,7 @@ from textsignal.operators.ranking import top_per_group
 from textsignal.operators.roc import roc_auc
 from textsignal.operators.term_counts import word_uses
 from textsignal.operators.validation import valid_rows
-from textsignal.plans.views import CORPUS_LABELS
+from textsignal.plans.views import CORPUS_LABELS, cleaned
 from textsignal.sources.folders import scratch_path
 from textsignal.sources.model_store import stored_linear_model
 from textsignal.sources.tables import read_texts
@@ -32,6 +32,12 @@ def score_raw_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_tweets(spark, tweets, model, scratch_path(spark, "scored"))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each raw tweet's predicted class by the words that speak for and against it."""
+    tweets = cleaned(spark, data_dir).select("tweet_id", "tweets")
+    return stored_linear_model(spark, data_dir).explain(tweets).drop("tweets")
+
+
 def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report both stored classifiers on the whole corpus, with their log loss."""
     scored = valid_rows(_scored_corpus(spark, data_dir), ["label"])

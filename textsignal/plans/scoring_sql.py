@@ -1,7 +1,7 @@
 """DuckDB statements of the queries about the stored classifiers."""
 
 from textsignal.plans.run_metrics_sql import alignment, report
-from textsignal.plans.views_sql import CORPUS, PREDICTED, bucket, scored
+from textsignal.plans.views_sql import CORPUS, PREDICTED, bucket, hashed, scored, words
 from textsignal.plans.vocabulary_sql import HASHED_VOCABULARY
 
 _SCORED_CORPUS = f"""{CORPUS}, scored AS MATERIALIZED (
@@ -20,6 +20,25 @@ FROM scored"""
 
 TWEET_PREDICTIONS = f"WITH {PREDICTED} SELECT tweet_id, prediction, probability FROM predicted"
 
+_WORD_USES = hashed(f"SELECT row_no, prediction, runner_up, unnest({words('text')}) AS term FROM compared")
+
+EXPLAINED_PREDICTIONS = f"""
+WITH {PREDICTED},
+compared AS MATERIALIZED (
+    SELECT predicted.*, class_no AS runner_up FROM predicted, (VALUES (0), (1), (2)) classes(class_no)
+    WHERE class_no <> prediction
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY scores[class_no + 1] DESC, class_no) = 1),
+pulls AS (
+    SELECT row_no, term, sum(weight * ((class_no = prediction)::INT - (class_no = runner_up)::INT)) AS pull
+    FROM {_WORD_USES} JOIN class_weights ON bucket_no = {bucket(10000)} AND model_name = 'label_a'
+    GROUP BY ALL),
+lists AS (
+    SELECT row_no, list(term ORDER BY pull DESC, term) AS terms, list(pull ORDER BY pull DESC) AS pulls
+    FROM pulls WHERE pull <> 0 GROUP BY ALL)
+SELECT tweet_id, prediction, runner_up, scores[prediction + 1] - scores[runner_up + 1] AS margin,
+    coalesce(terms, []) AS words, coalesce(pulls, []) AS contributions
+FROM compared LEFT JOIN lists USING (row_no)"""
+
 MODEL_REPORTS = f"""
 WITH {_SCORED_CORPUS},
 known AS (SELECT * FROM scored WHERE label BETWEEN 0 AND 2),

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.functions.terms import bucket, words
-from textsignal.jobs import evaluation
+from textsignal.jobs import evaluation, selection
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.jobs.training import train, train_and_label
 from textsignal.operators.metrics import accuracy_summary, classification_report
 from textsignal.operators.penalised import fit_penalised, fit_svm
+from textsignal.plans.views import CORPUS_LABELS
 from textsignal.sources.folders import scratch_path
-from textsignal.sources.model_store import load_linear_model, save_linear_model, weight_table
+from textsignal.sources.model_store import load_linear_model, save_linear_model, stored_linear_model, weight_table
 from textsignal.sources.tables import read_table, spread
 
 
@@ -55,6 +56,18 @@ def tune_width_and_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tune_width_and_penalty(spark, _corpus(spark, data_dir))
 
 
+def compare_label_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn whether word-list labels or clusters can replace annotators, on the same held-out annotations."""
+    return selection.compare_label_sources(spark, _corpus(spark, data_dir), _rejects(spark))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain both stored classifiers, and publish the better of old and new for each."""
+    stored = {label: stored_linear_model(spark, data_dir, label) for label in CORPUS_LABELS}
+    folder = scratch_path(spark, "published")
+    return selection.retrain_and_promote(spark, _corpus(spark, data_dir), stored, folder, _rejects(spark))
+
+
 def fit_sentiment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole corpus, save the model for later scoring, and list its non-zero weights."""
     rows = labelled_corpus(spark, spread(_corpus(spark, data_dir)), rejects=_rejects(spark))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, CLUSTER_COUNT, NARROW_WIDTH, WIDE_WIDTH
 from textsignal.operators.models import ClusterModel, LinearModel
-from textsignal.sources.folders import read_document, write_document
+from textsignal.sources.folders import DocumentLog, read_document, write_document
 from textsignal.sources.tables import read_table
 
 
@@ -28,13 +28,25 @@ def load_cluster_model(spark: SparkSession, path: str) -> ClusterModel:
 
 def save_linear_model(spark: SparkSession, model: LinearModel, path: str) -> None:
     """Save class weights with their width to a new file."""
-    write_document(spark, path, {"width": model.width, "weights": model.weights.tolist()})
+    write_document(spark, path, _weights_document(model))
 
 
 def load_linear_model(spark: SparkSession, path: str) -> LinearModel:
     """Load a file of ``save_linear_model``."""
-    document = _read_model(spark, path, "weights")
-    return LinearModel(np.reshape(document["weights"], (-1, document["width"])))
+    return _linear_model(_read_model(spark, path, "weights"))
+
+
+def publish_linear_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
+    """Make a classifier a folder's current one. It appears whole, and the earlier ones stay as numbered files."""
+    DocumentLog(spark, folder).append(_weights_document(model))
+
+
+def published_linear_model(spark: SparkSession, folder: str) -> LinearModel:
+    """Load the classifier that was last published to a folder."""
+    document = DocumentLog(spark, folder).latest()
+    if document is None:
+        raise ValueError(f"no model has been published to {folder}")
+    return _linear_model(document)
 
 
 def stored_cluster_model(spark: SparkSession, data_dir: str, terms: str) -> ClusterModel:
@@ -72,6 +84,14 @@ def weight_table(spark: SparkSession, model: LinearModel, keep_zeros: bool = Fal
     return spark.createDataFrame(pa.table(columns))
 
 
+def _weights_document(model: LinearModel) -> dict:
+    return {"width": model.width, "weights": model.weights.tolist()}
+
+
+def _linear_model(document: dict) -> LinearModel:
+    return LinearModel(np.reshape(document["weights"], (-1, document["width"])))
+
+
 def _read_model(spark: SparkSession, path: str, numbers: str) -> dict:
     document = read_document(spark, path)
     if numbers not in document:
