@@ -73,6 +73,12 @@ def test_the_tree_merges_what_small_groups_leave_underfull(spark):
     assert len(sequence_loads(packed, 100)) <= 1.15 * sum(lengths) / 100
 
 
+def test_bins_that_cannot_merge_climb_the_tree_and_are_all_kept(spark):
+    pieces = spark.range(1500).selectExpr("if(id % 5 = 0, 7, 60) AS length")
+    packed = pack_pieces(pieces, capacity=100, group_size=100).collect()
+    assert len(packed) == 1500 and len(sequence_loads(packed, 100)) == 1200
+
+
 def test_rows_that_cannot_be_packed_get_nulls(spark):
     packed = pack_pieces(small_table(spark, [(None,), (0,), (11,), (10,), (3,)], "length int"), capacity=10)
     assert {row.length: row.offset for row in packed.collect()} == {None: None, 0: None, 11: None, 10: 0, 3: 0}

@@ -21,7 +21,7 @@ CAPACITY = 1024
 END_ID = 2
 # The pieces in one group. Best fit wastes less the more it can choose from.
 GROUP_SIZE = 32_768
-FAN_IN = 8
+MIN_FAN_IN = 8
 NEARLY_FULL = 0.99
 # Token ids are stored as little-endian unsigned 32-bit numbers, as data loaders read them.
 ID_TYPE = np.dtype("<u4")
@@ -114,15 +114,17 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _pack_level(items: DataFrame, n_groups: int, capacity: int, group_size: int) -> DataFrame:
     """Give ``(item, sequence_id, offset)`` after the round at this level of the tree and those above."""
-    most_passed_up = max(FAN_IN**2, group_size // FAN_IN)
+    most_passed_up = max(MIN_FAN_IN**2, group_size // MIN_FAN_IN)
     placed = items.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity, most_passed_up), _PLACEMENT)
     placed = store_narrow(placed, "bins")
     if n_groups == 1:
         return placed.select("item", "sequence_id", "offset")
-    open_bins = placed.where("open_load is not null").select(
-        "item", F.col("open_load").alias("length"), F.floor(F.col("group") / FAN_IN).alias("group")
-    )
-    merged = _pack_level(open_bins, math.ceil(n_groups / FAN_IN), capacity, group_size)
+    open_bins = placed.where("open_load is not null").select("item", F.col("open_load").alias("length"), "group")
+    # A parent takes as many children as it has room for, since a merged bin is never taken apart again.
+    most_open = open_bins.groupBy("group").count().agg(F.max("count")).first()[0] or 1
+    fan_in = MIN_FAN_IN * most_passed_up // most_open
+    parents = open_bins.withColumn("group", F.floor(F.col("group") / fan_in))
+    merged = _pack_level(parents, math.ceil(n_groups / fan_in), capacity, group_size)
     return attach(placed, F.col("sequence_id"), merged.toDF("bin", "merged_id", "bin_offset")).select(
         "item",
         F.coalesce("merged_id", "sequence_id").alias("sequence_id"),
