@@ -28,8 +28,8 @@ from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, vector_
 GRADIENT_TOLERANCE = 5e-5
 ITERATIONS_TO_CONVERGE = 1_000
 # The hinge's corner is smoothed over ever narrower bands of scores, each fit starting from the last. In the
-# narrowest, the mean loss is that of the true hinge to within a hundred-thousandth.
-HINGE_BANDS = tuple(0.2**power for power in range(7))
+# narrowest, no row's loss is more than 0.00004 above that of the true hinge.
+HINGE_BANDS = tuple(0.2**power for power in range(6))
 
 _REMEMBERED_STEPS = 10
 _MAX_BACKTRACKS = 30
