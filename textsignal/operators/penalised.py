@@ -101,25 +101,27 @@ class Objective:
         if np.min(self.penalty) <= 0:
             raise ValueError("the penalty must be positive")
         current = self.evaluate(start)
-        history = deque(maxlen=_REMEMBERED_STEPS)
+        history, length = deque(maxlen=_REMEMBERED_STEPS), 1.0
         yield current
         while not current.is_optimal:
-            previous, current = current, self._backtrack(current, _direction(current, history))
+            previous = current
+            # After a shortened step, a full one would most likely cost a pass for nothing.
+            current, length = self._backtrack(current, _direction(current, history), min(1.0, 2 * length))
             if current is previous:
                 return
             history.append((current.weights - previous.weights, current.gradient - previous.gradient))
             yield current
 
-    def _backtrack(self, start: Evaluation, direction: np.ndarray) -> Evaluation:
+    def _backtrack(self, start: Evaluation, direction: np.ndarray, length: float) -> tuple[Evaluation, float]:
         """Shorten the step to the low point of a fitted parabola until the objective falls enough."""
-        slope, length = (start.gradient * direction).sum(), 1.0
+        slope = (start.gradient * direction).sum()
         for _ in range(_MAX_BACKTRACKS):
             candidate = self.evaluate(start.weights + length * direction)
             gained_share = (candidate.value - start.value) / (length * slope)
             if gained_share > 1e-4:
-                return candidate
+                return candidate, length
             length *= max(0.1, 0.5 / (1 - gained_share))
-        return start
+        return start, length
 
 
 def fit_penalised(
