@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from textsignal.sources.folders import materialize, scratch_root
 
+PARTITIONS_PER_NARROW_FILE = 16
+
 
 def spare_name(name: str, *frames: DataFrame) -> str:
     """Give a name for a working column that none of the frames uses."""
@@ -24,12 +26,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def store_narrow(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a scratch table that is small beside its corpus, in one file per core.
+    """Store a scratch table that is small beside its corpus, in fewer files than it has partitions.
 
     Shuffle partitions are sized for whole texts. For a few numbers per row, a file for each partition
-    would cost more to write, list and open than its rows do.
+    would cost more to write, list and open than its rows do. Every core still gets a task.
     """
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+    spark = rows.sparkSession
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_NARROW_FILE
+    return materialize(rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism)), purpose)
 
 
 def numbered(rows: DataFrame) -> tuple[DataFrame, str]:
