@@ -33,7 +33,8 @@ ORDINARY_BYTES = 1 << 20
 
 # JSON's grammar as Java patterns, less the escapes of half a surrogate pair. Nothing in them backtracks.
 _SPACE = r"[ \t\r\n]*+"
-_PLAIN = r'[^"\\\x00-\x1f]*+'
+# Java scans a class that spells out its characters faster than one with a range.
+_PLAIN = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(ord(" "))) + "]*+"
 _ESCAPE = r'\\(?:["\\/bfnrt]|u(?i:(?!d[89a-f])[0-9a-f]{4}|d[89ab][0-9a-f]{2}\\(?-i:u)d[c-f][0-9a-f]{2}))'
 _STRING = f'"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"'
 _SCALAR = rf"{_STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
@@ -64,15 +65,15 @@ _KINDS = {
 def ordinary_fields(line: Column, values_of: Collection[str] | None = None) -> Column:
     """Give the fields of an ordinary line, with built-in expressions only; null for any other line.
 
-    An ordinary line is one well-formed object whose names are distinct and free of escapes. With
-    ``values_of``, other fields are checked and listed, but their values are null.
+    An ordinary line is one well-formed object whose names are distinct, free of escapes and directly
+    followed by their colon. With ``values_of``, other fields are checked and listed, but their values are null.
     """
-    member = f'{_SPACE}"({_PLAIN}"{_SPACE}:{_SPACE}{_value_pattern(ORDINARY_DEPTH)}){_SPACE}'
+    member = f'{_SPACE}"({_PLAIN}": *+{_value_pattern(ORDINARY_DEPTH)}){_SPACE}'
     # Each match starts where the last one ended. The closing brace gives an empty one, which shows that all fit.
     pattern = rf"\G(?:(?:\A{_SPACE}\{{|(?!\A),){member}|(?!\A)\}}{_SPACE}\z)"
 
     def value(name: Column, member: Column) -> Column:
-        decoded = once(F.ltrim(F.substr(member, F.length(name) + 2), F.lit(" \t\r\n:")), _decoded)
+        decoded = once(F.ltrim(F.substr(member.cast("binary"), F.octet_length(name) + 3).cast("string")), _decoded)
         return decoded if values_of is None else F.when(name.isin(*values_of), decoded)
 
     def fields(members: Column) -> Column:
@@ -123,13 +124,14 @@ def _decoded(written: Column) -> Column:
     def value(kind: str, text: Column = written) -> Column:
         return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
 
-    unescaped = F.when(written.contains("\\"), F.parse_json(written).cast("string"))
+    unescaped = F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>")[0]
+    text = F.when(written.contains("\\"), unescaped).otherwise(F.replace(written, F.lit('"')))
     return (
-        F.when(written.startswith('"'), value("string", unescaped.otherwise(F.btrim(written, F.lit('"')))))
+        F.when(written.startswith('"'), value("string", text))
         .when(written.startswith("["), value("array"))
         .when(written.startswith("{"), value("struct"))
         .when(written.isin("true", "false"), value("boolean"))
-        .when(written.rlike("[.eE]"), value("fraction"))
+        .when(written.contains(".") | written.contains("e") | written.contains("E"), value("fraction"))
         .when(written != "null", value("integer"))
     )
 
