@@ -11,7 +11,7 @@ from textsignal.plans import training
 from textsignal.sources.model_store import published_linear_model, stored_linear_model
 
 
-def test_label_sources_are_judged_on_the_same_annotations(spark, tables):
+def test_label_sources_are_tested_on_the_same_annotations(spark, tables):
     corpus = read_rows(tables, "labeled_tweets")
     usable = [row for row in corpus if row["tweets"] is not None and {row["label_a"], row["label_b"]} <= {0, 1, 2}]
     annotators, word_list, clusters = rows = training.compare_label_sources(spark, tables).collect()

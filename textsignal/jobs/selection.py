@@ -39,13 +39,13 @@ def compare_label_sources(spark: SparkSession, corpus: Source, rejects: str | No
         test = sides.where("side = 'test'").withColumnRenamed("label_a", "label")
         n_rows = sides.count()
 
-        def judge(source: str) -> tuple:
+        def assess(source: str) -> tuple:
             labelled = training.withColumn("label", F.col(source))
             agreement = accuracy_summary(labelled.withColumnRenamed("label_a", "prediction")).first().accuracy
             n_test, n_correct, accuracy = accuracy_summary(train(labelled).predict(test)).first()
             return source, n_rows, n_test, agreement, n_correct, accuracy
 
-        results = map_concurrently(spark, judge, LABEL_SOURCES, tasks_per_pass(n_rows))
+        results = map_concurrently(spark, assess, LABEL_SOURCES, tasks_per_pass(n_rows))
     return small_table(spark, results, COMPARISON_SCHEMA)
 
 
