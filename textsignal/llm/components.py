@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.operators.frames import attach
-from textsignal.sources.folders import materialize
+from textsignal.operators.frames import attach, store_narrow
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,9 +14,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where("node != root").distinct(), "links")
+    edges = store_narrow(edges.where("node != root").distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "links")
+        edges = store_narrow(_small_star(_large_star(edges)).distinct(), "links")
     return edges
 
 
@@ -33,7 +32,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
+    return store_narrow(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textsignal.llm.components import component_roots
 from textsignal.llm.texts import Texts, map_texts, text_key
-from textsignal.operators.frames import attach, spare_name
+from textsignal.operators.frames import attach, spare_name, store_narrow
 from textsignal.sources.folders import materialize, scratch_path, scratch_scope, write_table
 
 SHINGLE_WORDS = 3
@@ -95,8 +95,8 @@ def fingerprint_links(
     postings = _postings(fingerprints, max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     lists = postings.groupBy("anchor", "position", "bytes").agg(F.count("*").alias("length"), varying.alias("varying"))
-    shared_lists = materialize(lists.where("length > 1"), "lists")
-    shared = materialize(postings.join(shared_lists, ["anchor", "position", "bytes"]), "postings")
+    shared_lists = store_narrow(lists.where("length > 1"), "lists")
+    shared = store_narrow(postings.join(shared_lists, ["anchor", "position", "bytes"]), "postings")
 
     # A pair either shares a crowded list, or its tally over the other lists is complete.
     crowded = F.col("length") > longest_joined_list
@@ -109,10 +109,10 @@ def _least_of_component(prints: DataFrame, value: Column, max_distance: int) ->
     spark = prints.sparkSession
     path = scratch_path(spark, "components")
     with scratch_scope(spark):
-        distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("least")), "distinct")
+        distinct = store_narrow(prints.groupBy("fingerprint").agg(F.min(value).alias("least")), "distinct")
         roots = component_roots(fingerprint_links(distinct.select("fingerprint"), max_distance))
         members = attach(distinct, F.col("fingerprint"), roots).withColumn("root", F.coalesce("root", "fingerprint"))
-        least = materialize(members.groupBy("root").agg(F.min("least").alias("least")), "least")
+        least = store_narrow(members.groupBy("root").agg(F.min("least").alias("least")), "least")
         return write_table(attach(members, F.col("root"), least).select("fingerprint", "least"), path)
 
 
