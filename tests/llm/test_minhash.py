@@ -39,7 +39,7 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark, minhash, n_wo
 def test_a_filled_bin_stores_the_low_bits_of_its_smallest_hash(spark):
     text = F.lit(prose(0, 200))
     hashes, digits = spark.range(1).select(shingle_hashes(text), as_hex(MinHash().fingerprint(text))).first()
-    minima = {value % 2**64 >> 57: value for value in sorted(hashes, reverse=True)}
+    minima = {(value + 2**63) >> 57: value for value in sorted(hashes, reverse=True)}
     assert len(hashes) == 196 and len(digits) == 128 and len(minima) < 128
     assert all(int(digits[bin_no], 16) == value & 15 for bin_no, value in minima.items())
 

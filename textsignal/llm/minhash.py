@@ -15,14 +15,15 @@ from textsignal.functions.lambdas import once
 from textsignal.llm.texts import WORD, or_empty
 
 SHINGLE_WORDS = 5
+_SINGLE_PROBES = 8
 
 
 def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Give the sorted hashes of a text's lower-case word shingles. Too few words, or none, make one shingle."""
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (shingle_words - 1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, shingle_words)))
+        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - shingle_words))
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + shift) for shift in range(shingle_words))))
 
     return F.sort_array(once(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0), hashes))
 
@@ -48,7 +49,8 @@ class MinHash:
 
         Texts with the same shingles have the same fingerprint. So do null, empty and blank texts.
         """
-        return once(shingle_hashes(text, self.shingle_words), lambda hashes: once(self._minima(hashes), self._pack))
+        minima = once(shingle_hashes(text, self.shingle_words), self._minima)
+        return once(minima, lambda filled: once(self._by_bin(filled), lambda bins: self._pack(bins, filled)))
 
     def likeness(self, one: Column, other: Column) -> Column:
         """Estimate the Jaccard similarity of two texts' shingles from their fingerprints; null if one is null."""
@@ -66,19 +68,35 @@ class MinHash:
         return once(1 - n_differing / (self.n_bins * detected), lambda share: F.when(share < 0, 0.0).otherwise(share))
 
     def _bin(self, hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 65 - self.n_bins.bit_length()).cast("int")
+        """Number the bins in the order of their hashes."""
+        return F.shiftright(hashed, 65 - self.n_bins.bit_length()).cast("int") + self.n_bins // 2
 
     def _minima(self, hashes: Column) -> Column:
-        """Map each filled bin to its smallest hash. In sorted hashes, that is the first of the bin's run."""
-        firsts = F.filter(hashes, lambda hashed, at: (at == 0) | (self._bin(hashed) != self._bin(hashes[at - 1])))
-        return F.map_from_entries(F.transform(firsts, lambda hashed: F.struct(self._bin(hashed), hashed)))
+        """Give each filled bin's smallest hash. In sorted hashes, that is the first of the bin's run."""
+        shift = 65 - self.n_bins.bit_length()
+        return F.filter(hashes, lambda own, at: (at == 0) | (F.shiftright(own.bitwiseXOR(hashes[at - 1]), shift) != 0))
+
+    def _by_bin(self, minima: Column) -> Column:
+        """Put each minimum at the place of its bin, with nulls for the empty bins before it."""
+
+        def after_gap(hashed: Column, at: Column) -> Column:
+            n_empty = self._bin(hashed) - F.coalesce(self._bin(F.get(minima, at - 1)) + 1, F.lit(0))
+            return F.concat(F.array_repeat(F.lit(None).cast("long"), n_empty), F.array(hashed))
+
+        return F.flatten(F.transform(minima, after_gap))
+
+    def _pack(self, bins: Column, minima: Column) -> Column:
+        def donor(bin_no: Column) -> Column:
+            last_bin = self.n_bins - 1
+            probes = [F.xxhash64(bin_no, F.lit(-attempt)) for attempt in range(1, _SINGLE_PROBES + 1)]
+            # Probing on would end at a filled bin chosen evenly, so that bin is drawn directly.
+            turns = F.transform(minima, lambda hashed: F.xxhash64(bin_no, self._bin(hashed)))
+            drawn = once(turns, lambda order: minima[F.array_position(order, F.array_min(order)) - 1])
+            return F.coalesce(*(F.get(bins, probe.bitwiseAND(last_bin).cast("int")) for probe in probes), drawn)
 
-    def _pack(self, minima: Column) -> Column:
         def low_bits(bin_no: Column) -> Column:
-            probes = F.transform(F.map_keys(minima), lambda filled: F.struct(F.xxhash64(bin_no, filled), filled))
-            donor = F.array_min(probes).cast("struct<turn: bigint, bin: int>")["bin"]
             # Hashing again keeps bins with the same donor from all matching by one chance.
-            value = F.coalesce(F.try_element_at(minima, bin_no), F.xxhash64(minima[donor], bin_no))
+            value = F.coalesce(F.get(bins, bin_no), F.xxhash64(donor(bin_no), bin_no))
             return value.bitwiseAND((1 << self.bits_per_bin) - 1)
 
         def append(bits: Column, bin_no: Column) -> Column:
