@@ -13,7 +13,7 @@ from textsignal.llm import queries
 from textsignal.llm.components import component_roots
 from textsignal.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from textsignal.llm.tables import read_table
-from textsignal.operators.execution import small_table
+from textsignal.operators.execution import session_setting, small_table
 
 ALL_BITS = 2**64 - 1
 
@@ -94,8 +94,12 @@ def test_groups_of_odd_rows_and_near_copies(spark):
     assert len({row.fingerprint for row in found if row.component_id == 100}) > 1
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, capsys):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, odd_documents() + near_copies())))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept.explain()
+    # One shuffle of the texts serves both the search for repeats and the join; the other is of the keys that stay.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
     copies = {group for _, _, group in plain_groups(near_copies())}
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 6, 6, None, -(2**63), 7, 8, *copies])
     assert_keeps_other_columns(kept, set())

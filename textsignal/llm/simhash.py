@@ -69,18 +69,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    It is the row with the smallest id. Null ids come last, and a digest of the text breaks ties.
+    It is the row with the smallest id. Null ids come last; a digest of the text, and then the other
+    columns, break ties.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text_key(F.col("text")).alias("digest"))
+    digest = text_key(F.format_string("%s %s", F.col("doc_id").cast("string"), F.hex(text_key(F.col("text")))))
+    identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", digest.alias("digest"))
     prints = docs.select(identity.alias("identity"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
     firsts = _least_of_component(materialize(prints, "fingerprints"), F.col("identity"), max_distance)
 
     key, copy_no = spare_name("identity", docs), spare_name("copy_no", docs)
     # Spark applies this limit in every task before the shuffle, so a much repeated row is no burden.
-    first_copy = F.row_number().over(Window.partitionBy(key).orderBy(F.col("text").isNull()))
-    single = docs.withColumn(key, identity).withColumn(copy_no, first_copy).where(F.col(copy_no) == 1)
-    keepers = firsts.select(F.col("least").alias(key)).distinct()
-    return single.join(keepers, key, "left_semi").drop(key, copy_no)
+    first_copy = F.row_number().over(Window.partitionBy(key).orderBy(copy_no))
+    keyed = docs.select("*", digest.alias(key), F.struct("*").dropFields("text").cast("string").alias(copy_no))
+    single = keyed.withColumn(copy_no, first_copy).where(F.col(copy_no) == 1)
+    keepers = firsts.select(F.col("least.digest").alias(key)).distinct()
+    return single.join(keepers, key).drop(key, copy_no)
 
 
 def fingerprint_links(
