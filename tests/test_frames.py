@@ -1,17 +1,39 @@
-"""Running totals over groups that span tasks."""
+"""Row numbers, and running totals over groups that span tasks."""
 
 import itertools
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from textsignal.operators.frames import running_totals
 from textsignal.operators.execution import session_setting, small_table
+from textsignal.operators.frames import numbered, running_totals
+from textsignal.sources.folders import scratch_scope
 
 
-def test_a_large_group_is_summed_across_ranges(spark):
+def test_numbered_rows_keep_odd_columns_and_are_released(spark, scratch_purposes):
+    rows = [("same", 1)] * 5 + [(None, None)]
+    names = ["row_no", "a.b c", "twice", "TWICE"]
+    table = small_table(spark, rows, "text string, size bigint").selectExpr("*", "null", "map(1, text)")
+    with scratch_scope(spark):
+        stored, row_no = numbered(table.toDF(*names))
+        result = stored.collect()
+        assert scratch_purposes() == ["numbered"]
+    assert scratch_purposes() == []
+    assert stored.columns == [*names, row_no] and row_no not in names
+    assert Counter(row[:2] for row in result) == Counter(rows)
+    assert all(row[2:4] == (None, {1: row[0]}) for row in result)
+    assert len({row[row_no] for row in result}) == len(rows)
+
+
+@pytest.mark.parametrize("n_ranges", [8, 50])
+def test_a_large_group_is_summed_across_ranges(spark, n_ranges):
     rows = [("hot" if no % 3 else [None, "cold"][no % 2], no, no % 7) for no in range(600)]
     table = small_table(spark, rows, "span string, carried bigint, value bigint")
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(n_ranges)),
+    ):
         summed = running_totals(table, ["span"], ["carried"], F.col("value"), "total").orderBy("carried").collect()
     for key in ("hot", "cold", None):
         expected = itertools.accumulate(value for own, _, value in rows if own == key)

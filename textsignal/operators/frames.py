@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.sources.folders import materialize, scratch_root
+from textsignal.sources.folders import materialize
 
 PARTITIONS_PER_NARROW_FILE = 16
 
@@ -39,13 +39,14 @@ def store_narrow(rows: DataFrame, purpose: str) -> DataFrame:
 def numbered(rows: DataFrame) -> tuple[DataFrame, str]:
     """Give every row, repeated or not, a number of its own; return the rows and that column's name.
 
-    The rows are checkpointed, since a task that ran again could number them differently.
+    The rows go into a scratch table, since a task that ran again could number them differently. Later
+    passes read only the columns that they need, and a ``scratch_scope`` releases the table.
     """
-    spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
     row_no = spare_name("row_no", rows)
-    return rows.withColumn(row_no, F.monotonically_increasing_id()).checkpoint(), row_no
+    # Columns are stored by position, as Parquet refuses names that repeat or differ only in case.
+    by_position = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    stored = materialize(by_position.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    return stored.toDF(*rows.columns, row_no), row_no
 
 
 def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
