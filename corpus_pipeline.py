@@ -5,6 +5,8 @@ on all that the stage before it kept. Nulls, empty and long texts, ties, repeate
 are treated as each operator describes. Columns other than those of the documents table are dropped.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from textsignal.llm.queries import CONTEXT_TOKENS, MIX, TOXICITY_THRESHOLD, toxi
 from textsignal.llm.secret_scan import redact_secrets
 from textsignal.llm.simhash import drop_near_duplicates
 from textsignal.llm.tables import read_table
-from textsignal.sources.folders import scratch_path, scratch_scope, write_table
+from textsignal.sources.folders import exists, scratch_path, scratch_scope, write_table, write_table_once
 from textsignal.sources.tables import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -57,14 +59,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is stored, and its working tables are released."""
+    """Apply all stages to the documents. A stage's table is released as soon as the next one is stored."""
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result as the table ``<output>/<stage name>``.
+
+    A table appears only when it is whole, and a stage whose table exists is skipped. So a job that was
+    stopped goes on where it was if it is called again, and other documents need another ``output``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), path)
+        path = posixpath.join(output, name)
+        if not exists(spark, path):
+            with scratch_scope(spark):
+                write_table_once(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _run_stages(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        return write_table(stage(spark, _run_stages(spark, sf_dir, earlier), sf_dir), path)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*DOCUMENT_COLUMNS))

@@ -49,7 +49,41 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
 
     before = Counter(scratch_purposes())
     assert Counter(row[:5] for row in corpus_pipeline.run(spark, folder).collect()) == Counter(r[:5] for r in packed)
-    assert Counter(scratch_purposes()) - before == Counter(name for name, _ in corpus_pipeline.STAGES)
+    assert Counter(scratch_purposes()) - before == Counter(["best_fit_packing"])
+
+
+def test_a_stage_is_released_once_the_next_is_stored(spark, tmp_path, scratch_purposes, monkeypatch):
+    stored = []
+
+    def stage(spark, docs, folder):
+        stored.append(scratch_purposes())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in ("first", "second", "third")])
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=CLEAN)).count() == len(CLEAN)
+    assert [*stored, scratch_purposes()] == [[], ["first"], ["second"], ["third"]]
+
+
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    folder, output, started = write_corpus(tmp_path, documents=CLEAN), tmp_path / "output", []
+
+    def run_filters(**conditions):
+        def keeping(name):
+            def stage(spark, docs, folder):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return sorted(row.doc_id for row in corpus_pipeline.run_into(spark, folder, str(output)).collect())
+
+    with pytest.raises(Exception, match="stopped here"):
+        run_filters(even="doc_id % 2 = 0", low="assert_true(doc_id < 110, 'stopped here') IS NULL")
+    assert not (output / "low").exists()
+    assert run_filters(even="doc_id % 2 = 0", low="doc_id < 110") == [100, 102, 104, 106, 108]
+    assert run_filters(even="doc_id % 2 = 0", low="doc_id < 110", none="false") == []
+    assert started == ["even", "low", "low", "none"]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
