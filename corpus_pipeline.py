@@ -15,17 +15,17 @@ from textsignal.llm.packing import cut_into_pieces, pack_pieces
 from textsignal.llm.queries import CONTEXT_TOKENS, MIX, TOXICITY_THRESHOLD, toxicity_model
 from textsignal.llm.secret_scan import redact_secrets
 from textsignal.llm.simhash import drop_near_duplicates
-from textsignal.llm.tables import read_table
+from textsignal.llm.tables import for_text_work, read_table
 from textsignal.sources.folders import exists, scratch_path, scratch_scope, write_table, write_table_once
-from textsignal.sources.tables import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a toxicity model, fitted to the corpus's labelled documents, rejects."""
+    docs = _documents(docs)
     model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return model.keep_clean(_documents(docs), TOXICITY_THRESHOLD)
+    return model.keep_clean(docs, TOXICITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def _run_stages(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*DOCUMENT_COLUMNS))
+    return for_text_work(docs.select(*DOCUMENT_COLUMNS))

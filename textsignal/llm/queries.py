@@ -68,8 +68,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, from a model that never saw the held-out labels."""
+    docs = read_documents(spark, data_dir)
     model = toxicity_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return _verdicts(model.score(read_documents(spark, data_dir)), is_held_out(*TOXICITY_HOLD_OUT), TOXICITY_THRESHOLD)
+    return _verdicts(model.score(docs), is_held_out(*TOXICITY_HOLD_OUT), TOXICITY_THRESHOLD)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

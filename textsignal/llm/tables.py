@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.llm.texts import BATCH_BYTES
 from textsignal.sources.tables import spread
 
 SCHEMAS = {
@@ -10,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,5 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all documents, spread out for work on their texts."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """Read all documents, ready for work on their texts."""
+    return for_text_work(read_table(spark, data_dir, "documents"))
+
+
+def for_text_work(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cores, and give their session small Arrow batches unless it has chosen a size.
+
+    Spark's own limit suits short rows. Of whole documents it sends tens of megabytes at once, and each
+    task holds several copies of such a batch outside the heap. Results are lazy, so the setting stays.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, BATCH_BYTES)
+    return spread(docs)
