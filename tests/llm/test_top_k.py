@@ -53,6 +53,23 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     assert sorted(map(tuple, found)) == sorted(row for query in usable for row in plain_top(*query, usable, 4))
 
 
+def test_a_search_broadcasts_nothing_and_more_rows_make_more_tasks(spark, monkeypatch, capsys):
+    table = small_table(spark, [(no, [no, 1]) for no in range(40)], SCHEMA)
+    searched, map_in_arrow = [], type(table).mapInArrow
+
+    def noting(visits, *args):
+        searched.append(visits)
+        return map_in_arrow(visits, *args)
+
+    monkeypatch.setattr(type(table), "mapInArrow", noting)
+    build_index(table, max_k=1, shard_vectors=20).search(table, 1, block_queries=1).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    [visits] = searched
+    tasks = visits.select("shard", "block").rdd.glom().collect()
+    assert len(tasks) == 2 * 3
+    assert all(len({visit.shard for visit in task}) == 1 and len(task) <= 16 for task in tasks)
+
+
 def test_few_or_no_vectors(spark):
     two, none = small_table(spark, [(1, [2]), (2, [-3])], SCHEMA), small_table(spark, [], SCHEMA)
     index = build_index(two, max_k=5)

@@ -1,6 +1,7 @@
 """Exact top-k search by inner product, over an impact-ordered index cut into shards.
 
-Every block of queries visits every shard (see ``impact_shard``), and the shards' best are merged.
+Every block of queries visits every shard (see ``impact_shard``), and the shards' best are merged. A task
+takes one shard and a bounded number of blocks, so more vectors or queries make more tasks, not larger ones.
 """
 
 import math
@@ -20,6 +21,7 @@ SCALE = 256
 # Together these bound a task's accumulators.
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 256
+BLOCKS_PER_TASK = 16
 
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -60,11 +62,14 @@ class ImpactIndex:
                         yield pa.record_batch({"query_id": ids[query_nos], "vec_id": found, "score": scores})
 
         queries = store_narrow(_usable(queries), "queries")
-        blocks = queries.groupBy(_part(queries.count(), block_queries).alias("block")).agg(
+        n_queries = queries.count()
+        blocks = queries.groupBy(_part(n_queries, block_queries).alias("block")).agg(
             F.collect_list(F.struct("vec_id", "vector")).alias("queries")
         )
-        visits = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))).alias("shard"), "queries")
-        found = visits.join(self.shards, "shard").mapInArrow(search_blocks, _FOUND)
+        bundles = blocks.repartitionById(_n_parts(n_queries, block_queries * BLOCKS_PER_TASK), "block")
+        # Without the hint, Spark may gather a whole side in one process to broadcast it.
+        visits = self.shards.repartitionById(self.n_shards, "shard").crossJoin(bundles.hint("shuffle_replicate_nl"))
+        found = visits.mapInArrow(search_blocks, _FOUND)
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
