@@ -33,9 +33,9 @@ def random_texts():
     return ["".join(dice.choices(PIECES, k=dice.randint(0, 25))) for _ in range(1500)]
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -119,8 +119,14 @@ def test_query_counts_and_digests_the_strong_spans(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
     rows = queries.secret_spans(spark, folder).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole_matches=True)
         written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(kind == own for own, _, _ in spans) for kind in STRONG)
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.split(":")[0] in STRONG] == written
+
+
+def test_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, '😀 Token = "0123456789abcdef" user=bob')])
+    digest = hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert queries.secret_spans(spark, folder).collect() == [(1, 1, 0, 1, digest, "assign:2:27,hex:11:27,user:34:37")]
