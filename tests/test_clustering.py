@@ -5,15 +5,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 
 from tests import brute_force
 from tests.sample_tables import read_rows, write_tables
 from textsignal.jobs import clustering as jobs
 from textsignal.operators import kmeans, passes
 from textsignal.operators.kmeans import (
+    Start,
     continue_kmeans,
     fill_clusters,
     fit_cluster_model,
+    fit_kmeans,
     gather_clusters,
     measure_clusters,
 )
@@ -117,6 +120,29 @@ def test_best_of_restarts(spark, data_dir):
     assert [row.attempt for row in rows if row.best] == [cheapest.attempt] * 3
 
 
+def test_a_large_table_is_fitted_whole_without_caching_its_wide_vectors(spark, small_tables, monkeypatch):
+    estimated_rows, estimate = [], Estimator.fit
+
+    def counting_estimate(estimator, rows):
+        estimated_rows.append(rows.count())
+        return estimate(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", counting_estimate)
+    texts = views.cleaned(spark, small_tables)
+    models = fit_kmeans(texts, "trigram", [Start(3, 1), Start(4, 2)], start_rows=100)
+    assert len(estimated_rows) == 2 and max(estimated_rows) < 150
+    assert [len(model.centres) for model in models] == [3, 4]
+    for fit in measure_clusters(texts, models):
+        assert_converged(brute_force.tweet_vectors(small_tables), fit.centres, fit.sizes, fit.costs)
+
+
+@pytest.mark.parametrize("start_rows", [1, 20])
+def test_rare_texts_that_the_start_missed_get_their_clusters(spark, start_rows):
+    rows = texts_frame(spark, ["a"] * 3_000 + ["b", " "])
+    [fit] = measure_clusters(rows, fit_kmeans(rows, "word", [Start()], start_rows=start_rows))
+    assert sorted(fit.sizes) == [1, 1, 3_000]
+
+
 def test_missing_clusters_are_filled_and_converge(spark, small_tables):
     texts = views.cleaned(spark, small_tables)
     filled = fill_clusters(texts, ClusterModel("trigram", np.zeros((1, 2_000))), k=3)

@@ -1,7 +1,8 @@
 """Euclidean k-means over hashed term counts.
 
-``pyspark.ml`` makes the fits. It cannot go on from given centres, so refreshing a model and refilling an
-empty cluster take their own passes over the rows.
+``pyspark.ml`` fits small tables, and finds the start for large ones. Its cached vectors are ten times the
+size of their texts, and it cannot go on from given centres. So the rounds over a large table, refreshing a
+model and refilling an empty cluster take their own passes over compact blocks of all rows.
 """
 
 import math
@@ -16,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.defaults import CLUSTER_COUNT, MAX_ITERATIONS, NARROW_WIDTH, SEED
-from textsignal.functions.vectors import CountMatrix
+from textsignal.functions.vectors import CountMatrix, Vectors
 from textsignal.operators.execution import map_concurrently, persisted
 from textsignal.operators.models import VECTORS_BY_TERMS, ClusterModel
 from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, vector_blocks
+from textsignal.sources.folders import materialize, scratch_scope
 
 # A fit has converged once no centre moves farther than this.
 TOLERANCE = 1e-4
+# A larger table's starting centres come from about this many of its rows.
+START_ROWS = 100_000
 
 
 class Start(NamedTuple):
@@ -52,6 +56,11 @@ class Clusters:
         sizes = self.sizes[:, None]
         return np.where(sizes > 0, self.sums / np.maximum(sizes, 1), self.centres)
 
+    @property
+    def converged(self) -> bool:
+        """Whether every centre is within the tolerance of its cluster's mean."""
+        return np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE
+
     @property
     def costs(self) -> np.ndarray:
         """Each cluster's sum of squared distances to its centre."""
@@ -75,29 +84,28 @@ def fit_kmeans(
     width: int = NARROW_WIDTH,
     max_iterations: int = MAX_ITERATIONS,
     rows_per_task: int = MIN_ROWS_PER_TASK,
+    start_rows: int = START_ROWS,
 ) -> list[ClusterModel]:
     """Cluster the column ``tweets`` by its ``trigram`` or ``word`` counts, once per start.
 
-    Each fit ends with ``k`` clusters that have rows, unless fewer distinct vectors exist. A pass gets one task
-    per ``rows_per_task`` rows, and at most one per partition; the seeded start depends on that partitioning.
+    Each fit ends with ``k`` clusters that have rows, unless fewer distinct vectors exist. With over ``start_rows``
+    rows, it starts from the centres of about that many random ones, and then runs its rounds on all rows.
+    A pass gets at most one task per ``rows_per_task`` rows; the seeded start depends on the partitioning.
     """
     n_rows = texts.count()
     if n_rows == 0:
         return [ClusterModel(terms, np.zeros((0, width))) for _ in starts]
-    n_tasks = n_rows // rows_per_task + 1
-    features = VECTORS_BY_TERMS[terms](F.col("tweets"), width).as_ml_vector()
-    vectors = texts.select(features.alias("features")).coalesce(n_tasks)
-    # The estimator caches its input unless that very frame is cached. Either way, there is one copy.
-    with persisted(vectors) if len(starts) > 1 else nullcontext():
-
-        def fit(start: Start) -> ClusterModel:
-            # The block solver is slower on sparse rows, and fails on fewer than k distinct ones.
-            estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
-            fitted = estimator.fit(vectors)
-            centres = [centre for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
-            return fill_clusters(texts, ClusterModel(terms, np.array(centres)), start.k)
-
-        return map_concurrently(texts.sparkSession, fit, starts, n_tasks)
+    vectors = VECTORS_BY_TERMS[terms](F.col("tweets"), width)
+    if n_rows <= start_rows:
+        fitted = _estimate(texts, vectors, starts, max_iterations, n_rows // rows_per_task + 1)
+    else:
+        n_tasks = math.ceil(start_rows / rows_per_task)
+        with scratch_scope(texts.sparkSession):
+            drawn = _draw(texts.select("tweets"), start_rows / n_rows, n_tasks)
+            first = _estimate(drawn, vectors, starts, max_iterations, n_tasks)
+        with vector_blocks(texts, vectors, rows_per_task=rows_per_task) as blocks:
+            fitted = [fit.centres[fit.sizes > 0] for fit in converge(blocks, first, max_iterations)]
+    return [fill_clusters(texts, ClusterModel(terms, centres), start.k) for centres, start in zip(fitted, starts)]
 
 
 def fit_cluster_model(texts: DataFrame, terms: str, start: Start = Start()) -> ClusterModel:
@@ -105,6 +113,18 @@ def fit_cluster_model(texts: DataFrame, terms: str, start: Start = Start()) -> C
     return fit_kmeans(texts, terms, [start])[0]
 
 
+def converge(blocks: VectorBlocks, starts: Sequence[np.ndarray], max_iterations: int) -> list[Clusters]:
+    """Run k-means from each start until no centre would move. The fits that go on share each round's pass."""
+    fits = gather_clusters(blocks, starts)
+    for _ in range(max_iterations - 1):
+        moving = [no for no, fit in enumerate(fits) if not fit.converged]
+        if not moving:
+            break
+        for no, fit in zip(moving, gather_clusters(blocks, [fits[no].means for no in moving])):
+            fits[no] = fit
+    return fits
+
+
 def continue_kmeans(texts: DataFrame, model: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> Clusters:
     """Run k-means on from a model's centres, so that cluster numbers keep their meaning.
 
@@ -113,7 +133,7 @@ def continue_kmeans(texts: DataFrame, model: ClusterModel, max_iterations: int =
     with vector_blocks(texts, model.vectors()) as blocks:
         [clusters] = gather_clusters(blocks, [model.centres])
         for _ in range(max_iterations - 1):
-            if np.linalg.norm(clusters.means - clusters.centres, axis=1).max() <= TOLERANCE:
+            if clusters.converged:
                 break
             [clusters] = gather_clusters(blocks, [clusters.means])
         return clusters
@@ -159,3 +179,27 @@ def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[
         shape=(ends[-1], models[0].shape[1] + 2),
     )
     return list(map(Clusters.from_totals, models, np.split(totals, ends[:-1])))
+
+
+def _draw(texts: DataFrame, share: float, n_files: int) -> DataFrame:
+    """Store a random share of the texts, and at least one, in an order that reruns repeat."""
+    drawn = materialize(texts.sample(share, SEED).repartition(n_files).sortWithinPartitions("tweets"), "start")
+    return materialize(texts.orderBy("tweets").limit(1), "start") if drawn.isEmpty() else drawn
+
+
+def _estimate(
+    texts: DataFrame, vectors: Vectors, starts: Sequence[Start], max_iterations: int, n_tasks: int
+) -> list[np.ndarray]:
+    """Fit a small table by ``pyspark.ml``, and give each start's centres that have rows."""
+    features = texts.select(vectors.as_ml_vector().alias("features")).coalesce(n_tasks)
+    # The estimator caches its input unless that very frame is cached. Either way, there is one copy.
+    with persisted(features) if len(starts) > 1 else nullcontext():
+
+        def fit(start: Start) -> np.ndarray:
+            # The block solver is slower on sparse rows, and fails on fewer than k distinct ones.
+            estimator = KMeans(k=start.k, seed=start.seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
+            fitted = estimator.fit(features)
+            centres = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+            return np.array([centre for centre, size in centres if size])
+
+        return map_concurrently(texts.sparkSession, fit, starts, n_tasks)
