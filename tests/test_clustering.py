@@ -143,6 +143,27 @@ def test_rare_texts_that_the_start_missed_get_their_clusters(spark, start_rows):
     assert sorted(fit.sizes) == [1, 1, 3_000]
 
 
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda texts: measure_clusters(texts, fit_kmeans(texts, "trigram", [Start()], max_iterations=2, start_rows=99)),
+        lambda texts: continue_kmeans(texts, ClusterModel("trigram", np.eye(3, 2_000)), max_iterations=2),
+    ],
+    ids=["new fit", "continued fit"],
+)
+def test_one_large_partition_is_cut_into_bounded_tasks(spark, monkeypatch, fit):
+    task_rows, take_pass = [], passes.VectorBlocks.sum
+
+    def counting_pass(blocks, *args, **kwargs):
+        task_rows.append(blocks.n_rows / blocks.blocks.rdd.getNumPartitions())
+        return take_pass(blocks, *args, **kwargs)
+
+    monkeypatch.setattr(passes.VectorBlocks, "sum", counting_pass)
+    monkeypatch.setattr(kmeans, "MAX_ROWS_PER_TASK", 30_000)
+    fit(spark.range(90_000, numPartitions=1).selectExpr("concat('text ', id) AS tweets"))
+    assert task_rows and max(task_rows) <= 30_000
+
+
 def test_missing_clusters_are_filled_and_converge(spark, small_tables):
     texts = views.cleaned(spark, small_tables)
     filled = fill_clusters(texts, ClusterModel("trigram", np.zeros((1, 2_000))), k=3)

@@ -60,6 +60,17 @@ def cache_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield cache
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, max_rows_per_task: int) -> DataFrame:
+    """Deal rows that are too many for one task evenly over enough tasks, the same number for every core.
+
+    Spark cuts a scan by compressed bytes, which says little about the size of the vectors made from them.
+    """
+    if n_rows <= max_rows_per_task:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(n_rows / (cores * max_rows_per_task)))
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], tasks_each: int = 1
 ) -> list[Result]:

@@ -6,9 +6,10 @@ model and refilling an empty cluster take their own passes over compact blocks o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +19,17 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLUSTER_COUNT, MAX_ITERATIONS, NARROW_WIDTH, SEED
 from textsignal.functions.vectors import CountMatrix, Vectors
-from textsignal.operators.execution import map_concurrently, persisted
+from textsignal.operators.execution import in_bounded_tasks, map_concurrently, persisted
 from textsignal.operators.models import VECTORS_BY_TERMS, ClusterModel
-from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, vector_blocks
+from textsignal.operators.passes import MIN_ROWS_PER_TASK, VectorBlocks, sum_over_vectors, vector_blocks
 from textsignal.sources.folders import materialize, scratch_scope
 
 # A fit has converged once no centre moves farther than this.
 TOLERANCE = 1e-4
 # A larger table's starting centres come from about this many of its rows.
 START_ROWS = 100_000
+# The cached trigram counts of this many tweets take about 50 MB.
+MAX_ROWS_PER_TASK = 250_000
 
 
 class Start(NamedTuple):
@@ -90,7 +93,8 @@ def fit_kmeans(
 
     Each fit ends with ``k`` clusters that have rows, unless fewer distinct vectors exist. With over ``start_rows``
     rows, it starts from the centres of about that many random ones, and then runs its rounds on all rows.
-    A pass gets at most one task per ``rows_per_task`` rows; the seeded start depends on the partitioning.
+    A pass gets at most one task per ``rows_per_task`` rows, and at least one per ``MAX_ROWS_PER_TASK``.
+    The seeded start depends on the partitioning.
     """
     n_rows = texts.count()
     if n_rows == 0:
@@ -103,7 +107,8 @@ def fit_kmeans(
         with scratch_scope(texts.sparkSession):
             drawn = _draw(texts.select("tweets"), start_rows / n_rows, n_tasks)
             first = _estimate(drawn, vectors, starts, max_iterations, n_tasks)
-        with vector_blocks(texts, vectors, rows_per_task=rows_per_task) as blocks:
+        dealt = in_bounded_tasks(texts, n_rows, MAX_ROWS_PER_TASK)
+        with vector_blocks(dealt, vectors, rows_per_task=min(rows_per_task, MAX_ROWS_PER_TASK)) as blocks:
             fitted = [fit.centres[fit.sizes > 0] for fit in converge(blocks, first, max_iterations)]
     return [fill_clusters(texts, ClusterModel(terms, centres), start.k) for centres, start in zip(fitted, starts)]
 
@@ -130,7 +135,7 @@ def continue_kmeans(texts: DataFrame, model: ClusterModel, max_iterations: int =
 
     Gives the last iteration's clusters, whose ``means`` are the new centres.
     """
-    with vector_blocks(texts, model.vectors()) as blocks:
+    with vector_blocks(in_bounded_tasks(texts, texts.count(), MAX_ROWS_PER_TASK), model.vectors()) as blocks:
         [clusters] = gather_clusters(blocks, [model.centres])
         for _ in range(max_iterations - 1):
             if clusters.converged:
@@ -157,9 +162,8 @@ def fill_clusters(texts: DataFrame, model: ClusterModel, k: int) -> ClusterModel
 
 
 def measure_clusters(texts: DataFrame, models: Sequence[ClusterModel]) -> list[Clusters]:
-    """Give the clusters that models of the same terms and width make of the texts."""
-    with vector_blocks(texts, models[0].vectors()) as blocks:
-        return gather_clusters(blocks, [model.centres for model in models])
+    """Give the clusters that models of the same terms and width make of the texts, in one pass without a cache."""
+    return _gather(partial(sum_over_vectors, texts, models[0].vectors()), [model.centres for model in models])
 
 
 def cluster_totals(matrix: CountMatrix, centres: np.ndarray) -> np.ndarray:
@@ -173,8 +177,12 @@ def cluster_totals(matrix: CountMatrix, centres: np.ndarray) -> np.ndarray:
 
 def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[Clusters]:
     """Send every row to its nearest centre of each model, all in one pass."""
+    return _gather(blocks.sum, models)
+
+
+def _gather(add_up: Callable[..., np.ndarray], models: Sequence[np.ndarray]) -> list[Clusters]:
     ends = np.cumsum([len(centres) for centres in models])
-    totals = blocks.sum(
+    totals = add_up(
         lambda matrix, _: np.vstack([cluster_totals(matrix, centres) for centres in models]),
         shape=(ends[-1], models[0].shape[1] + 2),
     )

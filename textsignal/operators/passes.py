@@ -48,6 +48,18 @@ def sum_over_batches(
     return _add_arrays([row.partial for row in partials.collect()], shape)
 
 
+def sum_over_vectors(rows: DataFrame, vectors: Vectors, summarize: BlockSummary, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up ``summarize(matrix, None)``, an array of ``shape``, over vectors that are needed only once."""
+    read = vectors.read
+
+    def summarize_batch(batch: pa.RecordBatch) -> np.ndarray:
+        starts = range(0, batch.num_rows, ROWS_PER_BLOCK)
+        return sum(summarize(read(batch["vector"].slice(start, ROWS_PER_BLOCK)), None) for start in starts)
+
+    column = rows.select(vectors.column.alias("vector"))
+    return sum_over_batches(column, summarize_batch, shape, column.rdd.getNumPartitions())
+
+
 @dataclass(frozen=True)
 class VectorBlocks:
     """Count vectors, and their labels if they have any, cached compactly for repeated passes."""
