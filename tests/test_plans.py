@@ -4,6 +4,7 @@ import threading
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import DataFrameWriter
 
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.operators.classifiers import fit_logistic
@@ -11,6 +12,7 @@ from textsignal.operators.kmeans import Start, fit_kmeans
 from textsignal.operators.passes import VectorBlocks
 from textsignal.operators.penalised import fit_svm
 from textsignal.plans.catalog import named_queries
+from textsignal.sources.json_lines import write_json_lines
 from textsignal.sources.tables import read_table, spread
 
 # Only the cleaner deletes unwanted tokens, so this counts how often a plan cleans the text.
@@ -123,3 +125,22 @@ def test_a_fit_keeps_one_cached_copy_of_its_vectors(spark, small_tables, monkeyp
 def test_the_pseudo_label_job_keeps_one_scratch_copy_of_its_text(spark, small_tables, scratch_purposes):
     named_queries()["pseudo_label_report"](spark, small_tables).collect()
     assert scratch_purposes() == ["rejects", "split"]
+
+
+def test_the_few_json_writers_only_stream_rows_that_all_tasks_computed(
+    spark, tmp_path, scratch_purposes, monkeypatch, capsys
+):
+    write = DataFrameWriter.json
+
+    def explaining_write(writer, *args):
+        writer._df.explain()
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "json", explaining_write)
+    rows = spark.range(60, numPartitions=6).selectExpr("id", "spark_partition_id() AS task")
+    write_json_lines(rows, str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+    assert len(list((tmp_path / "out").glob("*.json"))) == 2
+    assert sorted(spark.read.json(str(tmp_path / "out")).collect()) == [(no, no // 10) for no in range(60)]
+    assert scratch_purposes() == []

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import MAX_JSON_FILES
 from textsignal.operators.execution import small_table
-from textsignal.sources.folders import absolute_path, hidden_entries, materialize, require_absent
+from textsignal.sources.folders import (
+    absolute_path,
+    hidden_entries,
+    materialize,
+    require_absent,
+    scratch_path,
+    scratch_scope,
+)
 from textsignal.sources.tables import SCHEMAS
 
 
@@ -46,12 +53,18 @@ def with_tweet_ids(records: DataFrame) -> DataFrame:
 def write_json_lines(rows: DataFrame, folder: str, max_files: int | None = MAX_JSON_FILES) -> None:
     """Write one UTF-8 JSON object per row to a new folder. Fails without changes if it exists.
 
-    The file limit costs a shuffle, which keeps the work before the write parallel. Pass
-    ``max_files=None`` for large outputs, so that every task writes a file of its own.
+    Each file has one writer. So under a file limit, all tasks first compute the rows into a tightly
+    compressed scratch table, which the few writers only stream. Pass ``max_files=None`` for large
+    outputs, so that every task writes a file of its own.
     """
-    require_absent(rows.sparkSession, folder)
-    limited = rows if max_files is None else rows.repartition(max_files)
-    limited.write.mode("errorifexists").json(folder)
+    spark = rows.sparkSession
+    require_absent(spark, folder)
+    with scratch_scope(spark):
+        if max_files is not None:
+            staged = scratch_path(spark, "json-rows")
+            rows.write.parquet(staged, compression="zstd")
+            rows = spark.read.schema(rows.schema).parquet(staged).coalesce(max_files)
+        rows.write.mode("errorifexists").json(folder)
 
 
 def read_lines(
