@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.ml import Estimator
 
 from tests import brute_force
 from tests.sample_tables import read_rows, write_tables
+from textsignal.functions.vectors import CountMatrix
 from textsignal.jobs import clustering as jobs
 from textsignal.operators import kmeans, passes
 from textsignal.operators.kmeans import (
@@ -164,6 +166,36 @@ def test_one_large_partition_is_cut_into_bounded_tasks(spark, monkeypatch, fit):
     assert task_rows and max(task_rows) <= 30_000
 
 
+def test_creeping_centres_converge_in_few_shared_passes():
+    # With one word that occurs 1 to 2,000 times, plain rounds move the centres by ever smaller steps.
+    counts, n_passes = np.arange(1.0, 2_001), 0
+    matrix = CountMatrix(np.arange(2_001), np.zeros(2_000, int), counts)
+
+    def take_pass(summarize, shape):
+        nonlocal n_passes
+        n_passes += 1
+        return summarize(matrix, None)
+
+    blocks, starts = SimpleNamespace(sum=take_pass), [counts[:k, None] for k in (2, 4, 6)]
+    fits = kmeans.converge(blocks, starts, max_iterations=100)
+    for fit in fits:
+        assert_converged(counts[:, None], fit.centres, fit.sizes, fit.costs)
+
+    [plain] = gather_clusters(blocks, starts[-1:])
+    for _ in range(2 * n_passes):
+        [plain] = gather_clusters(blocks, [plain.means])
+    assert not plain.converged and fits[-1].total_cost < plain.total_cost
+
+
+@pytest.mark.parametrize("lengths", [[], [0, 0], [0, 3, 0, 40_000, 0, *[70] * 900, 0]])
+def test_products_of_long_and_empty_rows_equal_dense_ones(lengths):
+    dice, width = np.random.default_rng(0), 30_000
+    buckets, vectors = dice.integers(0, width, sum(lengths)), dice.random((3, width))
+    expected = np.zeros((len(lengths), 3))
+    np.add.at(expected, np.repeat(np.arange(len(lengths)), lengths), vectors.T[buckets])
+    np.testing.assert_allclose(CountMatrix.tally(np.array(lengths, int), buckets, width).dot(vectors), expected.T)
+
+
 def test_missing_clusters_are_filled_and_converge(spark, small_tables):
     texts = views.cleaned(spark, small_tables)
     filled = fill_clusters(texts, ClusterModel("trigram", np.zeros((1, 2_000))), k=3)

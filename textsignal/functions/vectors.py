@@ -28,6 +28,8 @@ NEAREST_TYPE = T.StructType(
 )
 # The tag by which ``pyspark.ml`` tells a stored sparse vector from a dense one.
 _SPARSE = 0
+# This many entries stay in the processor's cache while they meet one dense vector after the other.
+_ENTRIES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,15 @@ class CountMatrix:
 
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """Multiply by dense vectors; the result has shape (vectors, rows)."""
-        return np.stack([self.row_sums(vector.take(self.buckets) * self.tfs) for vector in vectors])
+        products = np.zeros((len(vectors), len(self.offsets) - 1))
+        filled = np.flatnonzero(np.diff(self.offsets))
+        _, firsts = np.unique(self.offsets[filled] // _ENTRIES_AT_ONCE, return_index=True)
+        for rows in np.split(filled, firsts)[1:]:
+            first, end = self.offsets[rows[0]], self.offsets[rows[-1] + 1]
+            buckets, tfs, starts = self.buckets[first:end], self.tfs[first:end], self.offsets[rows] - first
+            # Buckets are always in range, and clipping them costs less than checking them.
+            products[:, rows] = [np.add.reduceat(vector.take(buckets, mode="clip") * tfs, starts) for vector in vectors]
+        return products
 
     def distance_offsets(self, centres: np.ndarray) -> np.ndarray:
         """Give squared distances less the rows' squared lengths, which suffices to rank centres."""

@@ -30,6 +30,8 @@ TOLERANCE = 1e-4
 START_ROWS = 100_000
 # The cached trigram counts of this many tweets take about 50 MB.
 MAX_ROWS_PER_TASK = 250_000
+# The next centres are extrapolated from at most this many rounds.
+REMEMBERED_ROUNDS = 6
 
 
 class Start(NamedTuple):
@@ -59,10 +61,15 @@ class Clusters:
         sizes = self.sizes[:, None]
         return np.where(sizes > 0, self.sums / np.maximum(sizes, 1), self.centres)
 
+    @property
+    def shift(self) -> float:
+        """The farthest that a centre lies from its cluster's mean."""
+        return np.linalg.norm(self.means - self.centres, axis=1).max()
+
     @property
     def converged(self) -> bool:
         """Whether every centre is within the tolerance of its cluster's mean."""
-        return np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE
+        return self.shift <= TOLERANCE
 
     @property
     def costs(self) -> np.ndarray:
@@ -119,15 +126,26 @@ def fit_cluster_model(texts: DataFrame, terms: str, start: Start = Start()) -> C
 
 
 def converge(blocks: VectorBlocks, starts: Sequence[np.ndarray], max_iterations: int) -> list[Clusters]:
-    """Run k-means from each start until no centre would move. The fits that go on share each round's pass."""
-    fits = gather_clusters(blocks, starts)
+    """Run k-means from each start until no centre would move. The fits that go on share each round's pass.
+
+    Centres creep towards their end for dozens of plain rounds, so a round tries those that the last ones point
+    to. If that raises the cost or empties a cluster, the fit goes on from the means that it had before.
+    """
+    trails = [[fit] for fit in gather_clusters(blocks, starts)]
     for _ in range(max_iterations - 1):
-        moving = [no for no, fit in enumerate(fits) if not fit.converged]
+        moving = [trail for trail in trails if not trail[-1].converged]
         if not moving:
             break
-        for no, fit in zip(moving, gather_clusters(blocks, [fits[no].means for no in moving])):
-            fits[no] = fit
-    return fits
+        for trail, fit in zip(moving, gather_clusters(blocks, [_extrapolate(trail) for trail in moving])):
+            last = trail[-1]
+            if len(trail) == 1:
+                # Moves that grow point to no end, so plain rounds go on until they shrink.
+                trail[:] = [last, fit] if fit.shift < last.shift else [fit]
+            elif fit.total_cost < last.total_cost and fit.sizes[last.sizes > 0].all():
+                trail[:] = [*trail, fit][-REMEMBERED_ROUNDS:]
+            else:
+                trail[:] = [last]
+    return [trail[-1] for trail in trails]
 
 
 def continue_kmeans(texts: DataFrame, model: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> Clusters:
@@ -166,13 +184,16 @@ def measure_clusters(texts: DataFrame, models: Sequence[ClusterModel]) -> list[C
     return _gather(partial(sum_over_vectors, texts, models[0].vectors()), [model.centres for model in models])
 
 
-def cluster_totals(matrix: CountMatrix, centres: np.ndarray) -> np.ndarray:
-    """Per centre, give the nearest rows' number, summed squared length and vector sum in one row."""
-    k, width = centres.shape
-    nearest = matrix.distance_offsets(centres).argmin(axis=0)
-    sizes = np.bincount(nearest, minlength=k)
-    sq_norms = np.bincount(nearest, matrix.sq_norms(), k)
-    return np.column_stack([sizes, sq_norms, matrix.group_sums(nearest, k, width)])
+def cluster_totals(matrix: CountMatrix, *models: np.ndarray) -> np.ndarray:
+    """Per centre of each model, give the nearest rows' number, summed squared length and vector sum in one row."""
+    offsets, row_sq_norms = matrix.distance_offsets(np.vstack(models)), matrix.sq_norms()
+    totals = []
+    for k, width in (centres.shape for centres in models):
+        nearest, offsets = offsets[:k].argmin(axis=0), offsets[k:]
+        sizes = np.bincount(nearest, minlength=k)
+        sq_norms = np.bincount(nearest, row_sq_norms, k)
+        totals.append(np.column_stack([sizes, sq_norms, matrix.group_sums(nearest, k, width)]))
+    return np.vstack(totals)
 
 
 def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[Clusters]:
@@ -182,13 +203,18 @@ def gather_clusters(blocks: VectorBlocks, models: Sequence[np.ndarray]) -> list[
 
 def _gather(add_up: Callable[..., np.ndarray], models: Sequence[np.ndarray]) -> list[Clusters]:
     ends = np.cumsum([len(centres) for centres in models])
-    totals = add_up(
-        lambda matrix, _: np.vstack([cluster_totals(matrix, centres) for centres in models]),
-        shape=(ends[-1], models[0].shape[1] + 2),
-    )
+    totals = add_up(lambda matrix, _: cluster_totals(matrix, *models), shape=(ends[-1], models[0].shape[1] + 2))
     return list(map(Clusters.from_totals, models, np.split(totals, ends[:-1])))
 
 
+def _extrapolate(trail: Sequence[Clusters]) -> np.ndarray:
+    """Mix the rounds' means with the weights under which their moves best cancel out (Anderson acceleration)."""
+    means = np.array([fit.means for fit in trail])
+    moves = (means - [fit.centres for fit in trail]).reshape(len(trail), -1)
+    weights = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1])[0]
+    return means[-1] - np.tensordot(weights, np.diff(means, axis=0), 1)
+
+
 def _draw(texts: DataFrame, share: float, n_files: int) -> DataFrame:
     """Store a random share of the texts, and at least one, in an order that reruns repeat."""
     drawn = materialize(texts.sample(share, SEED).repartition(n_files).sortWithinPartitions("tweets"), "start")
