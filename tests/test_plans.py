@@ -5,6 +5,7 @@ import threading
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from textsignal.jobs.inputs import labelled_corpus
 from textsignal.operators.classifiers import fit_logistic
@@ -144,3 +145,17 @@ def test_the_few_json_writers_only_stream_rows_that_all_tasks_computed(
     assert len(list((tmp_path / "out").glob("*.json"))) == 2
     assert sorted(spark.read.json(str(tmp_path / "out")).collect()) == [(no, no // 10) for no in range(60)]
     assert scratch_purposes() == []
+
+
+def test_a_logistic_fit_cuts_one_large_partition_into_bounded_tasks(spark, monkeypatch):
+    task_rows, estimate = [], Estimator.fit
+
+    def counting_estimate(estimator, rows):
+        task_rows.extend(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+        return estimate(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", counting_estimate)
+    monkeypatch.setattr("textsignal.operators.classifiers.MAX_EXAMPLES_PER_TASK", 100)
+    rows = spark.range(950, numPartitions=1).selectExpr("id % 3 AS label", "concat('word', id % 3) AS tweets")
+    fit_logistic(rows, 50, max_iterations=2, rows_per_task=10)
+    assert sum(task_rows) == 950 + 1 and max(task_rows) <= 100

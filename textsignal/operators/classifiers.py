@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from textsignal.defaults import CLASSES, MAX_ITERATIONS
 from textsignal.functions.vectors import word_vectors
-from textsignal.operators.execution import small_table
+from textsignal.operators.execution import in_bounded_tasks, small_table
 from textsignal.operators.models import LinearModel
 from textsignal.sources.folders import materialize, scratch_scope
 
 # Every task returns a whole gradient, which outweighs the work on fewer rows than this.
 MIN_EXAMPLES_PER_TASK = 80_000
+# The estimator's cached copy of this many examples takes about 100 MB.
+MAX_EXAMPLES_PER_TASK = 500_000
 
 _LOG = logging.getLogger(__name__)
 
@@ -56,10 +58,12 @@ def fit_logistic_to_examples(
     examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS, rows_per_task: int = MIN_EXAMPLES_PER_TASK
 ) -> LinearModel:
     """Make the fit of ``fit_logistic`` on a stored table of examples. The estimator holds the only cached copy."""
-    n_tasks = tasks_per_pass(check_examples(examples), rows_per_task)
+    n_examples = check_examples(examples)
+    n_tasks = tasks_per_pass(n_examples, min(rows_per_task, MAX_EXAMPLES_PER_TASK))
     # A row without words has the same loss under any weights. It makes the estimator fit every class even
     # if the last is missing, and keep words that it would drop for occurring equally often in every row.
     wordless = small_table(examples.sparkSession, [(max(CLASSES), " ")], "label int, tweets string")
     rows = examples.select("label", "features").unionByName(labeled_features(wordless, width))
+    dealt = in_bounded_tasks(rows, n_examples, MAX_EXAMPLES_PER_TASK).coalesce(n_tasks)
     estimator = LogisticRegression(family="multinomial", fitIntercept=False, maxIter=max_iterations)
-    return LinearModel(estimator.fit(rows.coalesce(n_tasks)).coefficientMatrix.toArray())
+    return LinearModel(estimator.fit(dealt).coefficientMatrix.toArray())
