@@ -1,13 +1,16 @@
 """Merging loads into the table of cluster labels."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from textsignal.jobs.clustering import cluster_label_table, upsert_cluster_labels
+from textsignal.operators.execution import session_setting
 from textsignal.plans.clustering_sql import LATEST_CLUSTER_LABELS
 from textsignal.sources import keyed_table
-from textsignal.sources.folders import DocumentLog
+from textsignal.sources.folders import DocumentLog, footer_range, list_names
 from textsignal.sources.keyed_table import KeyedTable
 from textsignal.sources.model_store import stored_cluster_model
 from textsignal.sources.tables import read_table
@@ -59,6 +62,61 @@ def test_a_load_reads_only_the_files_that_overlap_it(table, monkeypatch):
     assert table.read().count() == 7
 
 
+def test_a_merge_does_not_scan_the_files_that_it_wrote(table, monkeypatch):
+    opened, read_files = set(), KeyedTable._read_files
+    monkeypatch.setattr(KeyedTable, "_read_files", lambda own, files: opened.update(files) or read_files(own, files))
+    merge(table, (None, 1), (1, 1))
+    merge(table, (2, 1), (3, 1))
+    assert not opened
+
+
+def test_a_load_is_counted_in_the_pass_that_finds_its_key_range(spark, table):
+    def count_jobs(key):
+        context, group = spark.sparkContext, f"{table.path}-{key}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        merge(table, (key, 1))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Only the second load needs its range, as the first has no files to compare it with.
+    assert count_jobs(1) == count_jobs(2) > 0
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [
+        ([5, 2**63 - 1, -(2**63), 5, 0], (5, -(2**63), 2**63 - 1)),
+        ([-7, -3, None, None, -5], (5, None, -3)),
+        ([None, None, None], (3, None, None)),
+        ([], None),
+    ],
+)
+def test_a_footer_gives_the_range_of_all_row_groups(spark, tmp_path, keys, expected):
+    rows = pa.table({"version": pa.array([1] * len(keys), pa.int32()), "key": pa.array(keys, pa.int64())})
+    pq.write_table(rows, tmp_path / "with.parquet", row_group_size=2)
+    pq.write_table(rows, tmp_path / "without.parquet", write_statistics=False)
+    assert footer_range(spark, str(tmp_path / "with.parquet"), "key") == expected
+    assert footer_range(spark, str(tmp_path / "without.parquet"), "key") is None
+
+
+@pytest.mark.parametrize("statistics", ["true", "false"])
+def test_null_keys_repeated_keys_and_empty_loads_with_and_without_statistics(spark, table, statistics):
+    with session_setting(spark, "parquet.column.statistics.enabled", statistics):
+        merge(table)
+        merge(table, (None, 1), (None, 2))
+        merge(table, (None, 3), (-4, 2), (-4, 2), (-4, 1))
+        merge(table)
+    assert table.read().orderBy("key").collect() == [(None, 3), (-4, 2)]
+    assert len(list_names(spark, f"{table.path}/commits")) == 2
+
+
+def test_a_load_with_keys_of_another_type_is_not_committed(spark, table):
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        table.merge(spark.createDataFrame([(2**40, 1)], "key bigint, version int"))
+    assert table.read().collect() == []
+
+
 def test_many_small_files_are_rewritten_together(table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 3)
     for key in range(4):

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +77,25 @@ def write_table_once(rows: DataFrame, path: str) -> None:
         rename(spark, pending, path)
 
 
+def footer_range(spark: SparkSession, path: str, column: str) -> tuple[int, int | None, int | None] | None:
+    """Give a Parquet file's number of rows, and an integer column's lowest and highest value, from its footer.
+
+    Null is lower than any number. Gives ``None`` if the footer has no statistics of the column.
+    """
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file_system, location = _locate(spark, path)
+    with closing(readers.open(inputs.fromPath(location, file_system.getConf()))) as reader:
+        n_rows = reader.getRecordCount()
+        chunks = (chunk for row_group in reader.getRowGroups() for chunk in row_group.getColumns())
+        statistics = [chunk.getStatistics() for chunk in chunks if chunk.getPath().toDotString() == column]
+    if not statistics or not all(part.isNumNullsSet() for part in statistics):
+        return None
+    ends = [end for part in statistics if part.hasNonNullValue() for end in (part.getMin(), part.getMax())]
+    has_nulls = any(part.getNumNulls() for part in statistics)
+    return n_rows, None if has_nulls else min(ends), max(ends, default=None)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """A Parquet table with one row per key, kept current by merging changes into it."""
 
+import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textsignal.operators.execution import persisted, small_table
 from textsignal.operators.ranking import top_per_group
-from textsignal.sources.folders import DocumentLog, list_names
+from textsignal.sources.folders import DocumentLog, footer_range, list_names
 
 # Once a table has this many small files, the next merge rewrites them together.
 SMALL_FILE_ROWS = 100_000
@@ -48,9 +49,11 @@ class KeyedTable:
         files = self._current_files()
         folder = uuid.uuid4().hex
         with persisted(changes):
-            if changes.count() == 0:
+            key_range = F.to_json(self._key_range(), _EXACT_JSON) if files else F.lit(None)
+            n_changes, changed_range = changes.agg(F.count("*"), key_range).first()
+            if n_changes == 0:
                 return
-            touched = self._files_holding(changes, self._files_overlapping(changes, files))
+            touched = self._files_holding(changes, self._files_overlapping(changes, changed_range, files))
             small = {name for name, entry in files.items() if entry["n_rows"] < SMALL_FILE_ROWS}
             if len(small) >= MAX_SMALL_FILES:
                 touched |= small
@@ -59,7 +62,7 @@ class KeyedTable:
             merged.write.parquet(f"{self.path}/data/{folder}")
         written = [f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/data/{folder}")]
         kept = {name: entry for name, entry in files.items() if name not in touched}
-        self._commits.append({"files": kept | self._describe(written)})
+        self._commits.append({"files": kept | self._describe(written, use_footers=self._has_integer_key(merged))})
 
     def newest_rows(self, rows: DataFrame) -> DataFrame:
         """Keep each key's newest row."""
@@ -89,16 +92,32 @@ class KeyedTable:
         key = F.struct(*self.keys)
         return F.struct(F.min(key).alias("low"), F.max(key).alias("high"))
 
-    def _describe(self, files: Collection[str]) -> dict[str, dict]:
-        described = self._read_keys(files).groupBy("name").agg(F.count("*"), F.to_json(self._key_range(), _EXACT_JSON))
-        return {name: {"n_rows": n_rows, "keys": keys} for name, n_rows, keys in described.collect()}
-
-    def _files_overlapping(self, changes: DataFrame, files: dict[str, dict]) -> list[str]:
+    def _has_integer_key(self, rows: DataFrame) -> bool:
+        """Tell whether the key is one integer column, which the rows hold in the table's own type."""
+        given, declared = (frame.select(*self.keys).dtypes for frame in (rows, self._read_files([])))
+        return given == declared and [kind for _, kind in declared] in (["int"], ["bigint"])
+
+    def _describe(self, files: Collection[str], use_footers: bool = False) -> dict[str, dict]:
+        """Give each file's size and key range. Footers state these exactly for an integer key; others need a scan."""
+        entries = {name: entry for name in files if use_footers and (entry := self._footer_entry(name))}
+        if unknown := [name for name in files if name not in entries]:
+            key_range = F.to_json(self._key_range(), _EXACT_JSON)
+            described = self._read_keys(unknown).groupBy("name").agg(F.count("*"), key_range)
+            entries |= {name: {"n_rows": n_rows, "keys": keys} for name, n_rows, keys in described.collect()}
+        return entries
+
+    def _footer_entry(self, name: str) -> dict | None:
+        [key] = self.keys
+        if (stated := footer_range(self.spark, f"{self.path}/data/{name}", key)) is None:
+            return None
+        n_rows, low, high = stated
+        return {"n_rows": n_rows, "keys": json.dumps({"low": {key: low}, "high": {key: high}})}
+
+    def _files_overlapping(self, changes: DataFrame, changed_range: str | None, files: dict[str, dict]) -> list[str]:
         if not files:
             return []
-        changed = changes.agg(self._key_range().alias("keys"))
-        range_type = changed.schema["keys"].dataType
-        load = F.from_json(F.lit(changed.select(F.to_json("keys", _EXACT_JSON)).first()[0]), range_type, _EXACT_JSON)
+        range_type = changes.agg(self._key_range().alias("keys")).schema["keys"].dataType
+        load = F.from_json(F.lit(changed_range), range_type, _EXACT_JSON)
         stored = F.from_json("keys", range_type, _EXACT_JSON)
         listed = small_table(self.spark, [(name, files[name]["keys"]) for name in files], "name string, keys string")
         overlapping = listed.where((stored["low"] <= load["high"]) & (stored["high"] >= load["low"]))
