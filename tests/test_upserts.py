@@ -1,13 +1,16 @@
 """Merging loads into the table of cluster labels."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from textsignal.jobs.clustering import cluster_label_table, upsert_cluster_labels
-from textsignal.operators.execution import session_setting
+from textsignal.operators.execution import session_setting, small_table
+from textsignal.operators.models import ClusterModel
 from textsignal.plans.clustering_sql import LATEST_CLUSTER_LABELS
 from textsignal.sources import keyed_table
 from textsignal.sources.folders import DocumentLog, footer_range, list_names
@@ -27,6 +30,16 @@ def merge(table, *rows):
     table.merge(table.spark.createDataFrame(list(rows), SCHEMA))
 
 
+def deliveries(spark, *rows):
+    load = small_table(spark, rows, "tweet_id bigint, second int, tweets string")
+    return load.withColumn("collected_at", F.timestamp_seconds("second"))
+
+
+def always(label):
+    """A model that gives every short text this label."""
+    return ClusterModel("trigram", np.outer(np.arange(3) != label, np.ones(2_000)))
+
+
 def test_loads_may_overlap_repeat_and_come_in_any_order(spark, awkward_tables, tmp_path):
     tweets = read_table(spark, awkward_tables, "raw_tweets")
     model = stored_cluster_model(spark, awkward_tables, "trigram")
@@ -37,6 +50,47 @@ def test_loads_may_overlap_repeat_and_come_in_any_order(spark, awkward_tables, t
     assert_matches_sql(labels.read().drop("raw_text"), LATEST_CLUSTER_LABELS, awkward_tables)
 
 
+def test_a_load_is_shuffled_ranked_and_cleaned_once(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    load = deliveries(spark, (1, 1, "a"), (1, 2, "b"), (2, 1, "c"))
+    upsert_cluster_labels(cluster_label_table(spark, str(tmp_path)), load, always(0))
+    [plan] = plans
+    assert [plan.count(step) for step in ("Exchange ", "Window [", "lower(", "ArrowEvalPython")] == [1, 1, 1, 1]
+
+
+def test_odd_deliveries_are_merged_and_stored_rows_keep_their_labels(spark, tmp_path):
+    # Tweets made up for the test.
+    first = [(None, 1, "No id"), (1, 5, "Kept!"), (2, 1, "?!"), (3, 1, "Old"), (3, 1, "Old"), (4, 1, "Stays")]
+    second = [(None, 2, "None"), (1, 4, "Late"), (3, 2, "Tie a"), (3, 2, "Tie b"), (4, 2, None), (5, None, "")]
+    labels = cluster_label_table(spark, str(tmp_path))
+    for label, rows in enumerate([[(6, 1, None)], first, second]):
+        upsert_cluster_labels(labels, deliveries(spark, *rows), always(label))
+    stored = labels.read().select("tweet_id", "tweets", "label").orderBy("tweet_id").collect()
+    assert stored == [(None, "none", 2), (1, "kept", 1), (2, "", 1), (3, "tie b", 2), (4, "stays", 1), (5, "", 2)]
+
+
+@pytest.mark.parametrize("frequent", [-1, None])
+def test_a_frequent_key_is_thinned_out_before_the_shuffle_by_range(spark, table, monkeypatch, frequent):
+    key = F.when(F.col("id") % 5 == 0, frequent).otherwise(F.col("id"))
+    changes = spark.range(10_000).select(key.cast("int").alias("key"), F.col("id").cast("int").alias("version"))
+    shuffled, by_range = [], type(changes).repartitionByRange
+
+    def counting_shuffle(rows, *keys):
+        shuffled.append(rows.count())
+        return by_range(rows, *keys)
+
+    monkeypatch.setattr(type(changes), "repartitionByRange", counting_shuffle)
+    table.merge(changes)
+    assert shuffled == [8_001]
+    assert dict(table.read().collect()) == {no: no for no in range(10_000) if no % 5} | {frequent: 9_995}
+
+
 def test_files_without_changed_keys_are_left_alone(table):
     assert table.read().collect() == []
     merge(table, (1, 1), (2, 1))

upsert_cluster_labels: shuffle and rank each load once

Symptom: Every load was shuffled and ranked twice, first by id and then by id range, the second time with its cleaned text beside the raw one.
Evidence: On 1,000,000 tweets the query ran 24 stages, shuffled 212 MB, read 3,797,486 rows and took 471 JVM CPU s/GB; its largest task held 57 MB.
Fix: Raw deliveries go straight into the merge's range shuffle and the winners are cleaned and labelled as they are written; frequent keys are thinned out first, and stored keys are looked up as plain columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 662 s, shuffle 2.18 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.02 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 2392 -> 1946 s, shuffle 12.87 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 51.28 -> 34.56 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 610 -> 613 s, shuffle 2.18 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.08 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -66,5 +66,18 @@ def upsert_cluster_labels(table: KeyedTable, load: DataFrame, model: ClusterMode
     Loads may overlap, repeat and come in any order. A delivery without text deletes nothing.
     """
     deliveries = valid_rows(load).select("tweet_id", "collected_at", F.col("tweets").alias("raw_text"))
-    cleaned = table.newest_rows(deliveries).withColumn("tweets", clean_text(F.col("raw_text")))
-    table.merge(model.label(cleaned))
+    unlabelled = deliveries.withColumns({"tweets": F.lit(None).cast("string"), "label": F.lit(None).cast("int")})
+    table.merge(unlabelled, complete=lambda rows: _label_new_rows(rows, model))
+
+
+def _label_new_rows(rows: DataFrame, model: ClusterModel) -> DataFrame:
+    """Clean and label the rows that have no label yet. Stored rows keep their text and label."""
+    new_text = F.when(F.isnull("label"), clean_text(F.col("raw_text")))
+    cleaned = rows.withColumn("new_text", new_text).withColumnRenamed("label", "stored_label")
+    return model.label(cleaned, "new_text").select(
+        "tweet_id",
+        "collected_at",
+        "raw_text",
+        F.coalesce("tweets", "new_text").alias("tweets"),
+        F.coalesce("stored_label", "label").alias("label"),
+    )

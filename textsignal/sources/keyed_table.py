@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +16,9 @@ from textsignal.sources.folders import DocumentLog, footer_range, list_names
 # Once a table has this many small files, the next merge rewrites them together.
 SMALL_FILE_ROWS = 100_000
 MAX_SMALL_FILES = 32
+# A key with more rows than this in one load is frequent. A sketch of this many keys finds such keys.
+MAX_KEY_REPEATS = 1_000
+SKETCHED_KEYS = 1_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -41,24 +44,26 @@ class KeyedTable:
         """Give the table as last committed; it is empty before the first merge."""
         return self._read_files(self._current_files())
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Insert the rows with new keys, and replace the stored rows that a change is newer than.
 
-        ``changes`` has one row per key; ``newest_rows`` makes it so.
+        Keys may repeat in ``changes``. ``complete`` gets the rows that are about to be written, new and stored
+        ones, and may fill in derived columns, so that these need not be cached and shuffled with the changes.
         """
         files = self._current_files()
         folder = uuid.uuid4().hex
         with persisted(changes):
             key_range = F.to_json(self._key_range(), _EXACT_JSON) if files else F.lit(None)
-            n_changes, changed_range = changes.agg(F.count("*"), key_range).first()
+            n_changes, changed_range, frequent = changes.agg(F.count("*"), key_range, self._frequent_hashes()).first()
             if n_changes == 0:
                 return
-            touched = self._files_holding(changes, self._files_overlapping(changes, changed_range, files))
+            thinned = self._thin_out(changes, frequent)
+            touched = self._files_holding(thinned, self._files_overlapping(changes, changed_range, files))
             small = {name for name, entry in files.items() if entry["n_rows"] < SMALL_FILE_ROWS}
             if len(small) >= MAX_SMALL_FILES:
                 touched |= small
-            rows = changes.unionByName(self._read_files(touched)) if touched else changes
-            merged = self.newest_rows(rows.repartitionByRange(*self.keys))
+            rows = thinned.unionByName(self._read_files(touched)) if touched else thinned
+            merged = complete(self.newest_rows(rows.repartitionByRange(*self.keys)))
             merged.write.parquet(f"{self.path}/data/{folder}")
         written = [f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/data/{folder}")]
         kept = {name: entry for name, entry in files.items() if name not in touched}
@@ -92,6 +97,17 @@ class KeyedTable:
         key = F.struct(*self.keys)
         return F.struct(F.min(key).alias("low"), F.max(key).alias("high"))
 
+    def _frequent_hashes(self) -> Column:
+        counted = F.call_function("approx_top_k", F.xxhash64(*self.keys), F.lit(SKETCHED_KEYS), F.lit(SKETCHED_KEYS))
+        return F.filter(counted, lambda key: key["count"] > MAX_KEY_REPEATS)["item"]
+
+    def _thin_out(self, changes: DataFrame, key_hashes: list[int]) -> DataFrame:
+        """Keep only the newest row of these keys, since a shuffle by range sends all rows of a key to one task."""
+        if not key_hashes:
+            return changes
+        is_frequent = F.xxhash64(*self.keys).isin(key_hashes)
+        return changes.where(~is_frequent).unionByName(self.newest_rows(changes.where(is_frequent)))
+
     def _has_integer_key(self, rows: DataFrame) -> bool:
         """Tell whether the key is one integer column, which the rows hold in the table's own type."""
         given, declared = (frame.select(*self.keys).dtypes for frame in (rows, self._read_files([])))
@@ -126,6 +142,6 @@ class KeyedTable:
     def _files_holding(self, changes: DataFrame, files: Collection[str]) -> set[str]:
         if not files:
             return set()
-        stored = self._read_keys(files).select(F.struct(*self.keys).alias("key"), "name")
-        holding = stored.join(changes.select(F.struct(*self.keys).alias("key")), "key", "left_semi")
+        stored = self._read_keys(files)
+        holding = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self.keys], "left_semi")
         return {row.name for row in holding.select("name").distinct().collect()}
