@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_keeps_other_columns, documents, odd_documents, prose, with_clashing_columns
-from textsignal.llm import queries
+from textsignal.llm import quality, queries
 from textsignal.llm.attention import Bags, Forward, initial_weights
 from textsignal.llm.labelled import labelled_sample
 from textsignal.llm.quality import encode_passages, fit_quality_model
@@ -53,6 +53,29 @@ def test_a_texts_passages_do_not_depend_on_its_batch():
     assert np.array_equal(together.features, np.vstack(alone))
 
 
+def test_repeats_are_sought_in_small_groups_of_whole_texts(monkeypatch):
+    texts = Texts.from_arrow(pa.array(["one two " * 500] * 300))
+    n_words, is_repeat = [], quality._is_repeat
+    monkeypatch.setattr(quality, "_is_repeat", lambda runs, scope: n_words.append(len(runs)) or is_repeat(runs, scope))
+    encode_passages(texts)
+    assert max(n_words) < 100_000 and all(count % 1_000 == 0 for count in n_words)
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), [(1, None), (1, None)], []], ids=["odd", "null", "none"])
+def test_passages_do_not_depend_on_the_size_of_groups(monkeypatch, rows):
+    def encoded(group_bytes):
+        monkeypatch.setattr(quality, "GROUP_BYTES", group_bytes)
+        bags, cuts = encode_passages(Texts.from_arrow(pa.array([text or "" for _, text in rows], pa.string())))
+        return bags.features, bags.offsets, cuts
+
+    np.testing.assert_equal(encoded(4), encoded(1 << 40))
+
+
+def test_a_value_repeats_only_within_its_scope():
+    hashes = np.array([2**64 - 1, 50, 2**64 - 1, 50, 2**64 - 1, 50], np.uint64)
+    assert np.flatnonzero(quality._is_repeat(hashes, np.array([0, 0, 0, 1, 1, 1]))).tolist() == [2, 5]
+
+
 def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model):
     rows = [(0, with_junk(500, 64 * 40, 0)), (1, prose(500, 64 * 41))]
     bad, good = model.score(documents(spark, rows)).orderBy("doc_id").collect()

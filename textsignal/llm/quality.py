quality_scores: find repeated word runs with smaller, cheaper hash tables

Symptom: Scoring documents spent nearly all of its CPU in Python, building the features of passages.
Evidence: On 0.51 GB it took 431 Python, 28 JVM and 2 GC s/GB, with 1,910 MB in an executor; most of the profile was six dictionary encodings of every word in each batch.
Fix: Mark repeats with pandas' duplicated, which builds no dictionary, over groups of whole texts of about 256 KB; the features are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 529 -> 316 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3157 -> 1241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 304 -> 192 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -6,8 +6,10 @@ also tells which parts of a document its score rests on.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ LENGTH_BUCKETS = 16
 # Repeats are measured for runs of this many words.
 REPEAT_RUNS = (1, 2, 4)
 N_FEATURES = 256 + WORD_BUCKETS + LENGTH_BUCKETS + 2 * len(REPEAT_RUNS) + 1
+# Whole texts are encoded in groups of about this size, whose hash tables stay in the processor's cache.
+GROUP_BYTES = 256 << 10
 
 # An odd multiplier that spreads hash values over 64 bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -102,6 +106,15 @@ def encode_passages(texts: Texts) -> tuple[Bags, np.ndarray]:
     The features are the shares of each byte value, hashed word and word length, the shares of word runs
     that repeat within the passage and within its document, and the passage's length.
     """
+    bounds = [0, *np.flatnonzero(np.diff(texts.offsets[:-1] // GROUP_BYTES)) + 1, len(texts)]
+    groups = [_encode_group(Texts.from_arrow(texts.to_arrow()[first:end])) for first, end in pairwise(bounds)]
+    features = np.vstack([bags.features for bags, _ in groups])
+    n_passages = np.concatenate([np.diff(bags.offsets) for bags, _ in groups])
+    n_bytes = np.concatenate([np.diff(cuts) for _, cuts in groups])
+    return Bags(features, offsets_of(n_passages)), offsets_of(n_bytes)
+
+
+def _encode_group(texts: Texts) -> tuple[Bags, np.ndarray]:
     data = texts.data
     starts, ends = runs_of((data != 0x20) & ((data < 0x09) | (data > 0x0D)), texts.offsets)
     n_words = np.diff(np.searchsorted(starts, texts.offsets))
@@ -144,6 +157,5 @@ def _word_hashes(words: Texts) -> np.ndarray:
 
 
 def _is_repeat(hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-    """Tell which values occurred before in their scope. Dictionary codes rise at each first occurrence."""
-    codes = pa.array(hashes + scopes.astype(np.uint64)).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+    """Tell which values occurred before in their scope."""
+    return pd.Series(hashes + scopes.astype(np.uint64), copy=False).duplicated().to_numpy()
