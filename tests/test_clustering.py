@@ -281,6 +281,28 @@ def test_lone_rows_and_lone_clusters_have_no_silhouette(spark):
     ]
 
 
+def test_silhouettes_take_two_passes_and_no_count(spark, tmp_path):
+    model = ClusterModel("word", brute_force.vectors([["a"], ["b"]], 2_000))
+    texts, context = texts_frame(spark, ["a", "a a", "b"]), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        silhouettes(texts, model)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 2
+
+
+def test_silhouettes_of_null_empty_repeated_and_no_texts(spark):
+    model = ClusterModel("word", brute_force.vectors([["a"], ["b"]], 2_000))
+    # A null text has no words and scores 0; an empty one has the empty word and scores 0.5.
+    assert silhouettes(texts_frame(spark, [None, "", "b", "b"]), model).collect() == [
+        (0, 2, 0.25, 0.625),
+        (1, 2, 1.0, 0.625),
+    ]
+    assert silhouettes(texts_frame(spark, []), model).collect() == []
+
+
 def test_distance_quantiles_are_within_their_rank_error(spark, data_dir):
     centres = stored_cluster_model(spark, data_dir, "trigram").centres
     distances = brute_force.sq_distances(brute_force.tweet_vectors(data_dir), centres)

@@ -65,9 +65,14 @@ class VectorBlocks:
     """Count vectors, and their labels if they have any, cached compactly for repeated passes."""
 
     blocks: DataFrame
-    n_rows: int
+    n_rows: int | None
     n_partitions: int
 
+    def sized(self, n_rows: int, rows_per_task: int = MIN_ROWS_PER_TASK) -> "VectorBlocks":
+        """Give the same blocks, now known to hold ``n_rows``, in at most one task per ``rows_per_task`` rows."""
+        n_partitions = max(1, min(math.ceil(n_rows / rows_per_task), self.n_partitions))
+        return VectorBlocks(self.blocks.coalesce(n_partitions), n_rows, n_partitions)
+
     def sum(self, summarize: BlockSummary, shape: tuple[int, ...]) -> np.ndarray:
         """Add up ``summarize(matrix, labels)``, an array of ``shape``, over all blocks."""
 
@@ -79,21 +84,21 @@ class VectorBlocks:
 
 @contextmanager
 def vector_blocks(
-    rows: DataFrame, vectors: Vectors, label: str | None = None, rows_per_task: int = MIN_ROWS_PER_TASK
+    rows: DataFrame, vectors: Vectors, label: str | None = None, rows_per_task: int | None = MIN_ROWS_PER_TASK
 ) -> Iterator[VectorBlocks]:
     """Cache the rows' vectors, and the classes in the column ``label`` if named, for a block of work.
 
-    A pass gets one task per ``rows_per_task`` rows, and at most one per partition.
+    A pass gets one task per ``rows_per_task`` rows, and at most one per partition. With ``None`` the rows
+    are not counted, which saves a scan: ``n_rows`` is unknown, and a pass gets one task per partition.
     """
     labels = [F.col(label).cast("int")] if label else []
     packed = rows.select(vectors.column.alias("vector"), *labels).mapInArrow(
         partial(_pack, vectors.read), "n_rows bigint, block binary"
     )
-    with persisted(packed) as blocks:
-        n_rows = blocks.agg(F.sum("n_rows")).first()[0] or 0
-        wanted = math.ceil(n_rows / rows_per_task)
-        n_partitions = max(1, min(wanted, blocks.rdd.getNumPartitions()))
-        yield VectorBlocks(blocks.select("block").coalesce(n_partitions), n_rows, n_partitions)
+    with persisted(packed) as cached:
+        n_rows = None if rows_per_task is None else (cached.agg(F.sum("n_rows")).first()[0] or 0)
+        blocks = VectorBlocks(cached.select("block"), n_rows, cached.rdd.getNumPartitions())
+        yield blocks if n_rows is None else blocks.sized(n_rows, rows_per_task)
 
 
 def _sum_partitions(rows: DataFrame, summarize: BatchSummary) -> DataFrame:

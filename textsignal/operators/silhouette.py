@@ -22,7 +22,7 @@ def silhouettes(texts: DataFrame, model: ClusterModel) -> DataFrame:
     A row scores 0 if it is alone in its cluster or no other cluster has rows.
     """
     centres = model.centres
-    with vector_blocks(texts, model.vectors()) as blocks:
+    with vector_blocks(texts, model.vectors(), rows_per_task=None) as blocks:
         [clusters] = gather_clusters(blocks, [centres])
         sizes, means = clusters.sizes, clusters.means
         variances = np.where(sizes > 0, clusters.scatter(means) / np.maximum(sizes, 1), np.inf)
@@ -38,7 +38,7 @@ def silhouettes(texts: DataFrame, model: ClusterModel) -> DataFrame:
             to_own = to_own[scored] * sizes[own] / (sizes[own] - 1)
             return np.bincount(own, (to_other - to_own) / np.maximum(to_own, to_other), len(centres))
 
-        sums = blocks.sum(sum_silhouettes, shape=(len(centres),))
+        sums = blocks.sized(int(sizes.sum())).sum(sum_silhouettes, shape=(len(centres),))
     rows = [
         (cluster_no, int(size), float(total / size), float(sums.sum() / sizes.sum()))
         for cluster_no, (size, total) in enumerate(zip(sizes, sums))
